@@ -35,7 +35,8 @@ def monthly_order_metrics(orders: DataFrame, booked: Sequence[str] = BOOKED) ->
             .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("total_amount").alias("total_revenue"),
                  F.count_distinct("customer_id").alias("unique_customers"),
-                 F.avg("total_amount").cast("double").alias("avg_order_value")))
+                 F.try_divide(F.sum("total_amount"), F.count("total_amount")).cast("double")
+                 .alias("avg_order_value")))
 
 
 def basket_size(fact: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def customer_value(spend: DataFrame) -> DataFrame:
     """
     rates = spend.agg(percent(F.count_if(F.col("orders") > 1), F.count(F.lit(1)), 2)
                       .alias("repeat_purchase_rate"),
-                      F.avg("spend").cast("double").alias("_avg"))
+                      F.try_divide(F.sum("spend"), F.count("spend")).cast("double").alias("_avg"))
     median = lower_median(spend, "spend")
     return rates.crossJoin(median).select(
         "repeat_purchase_rate",
