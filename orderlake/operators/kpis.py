@@ -40,7 +40,11 @@ def monthly_order_metrics(orders: DataFrame, booked: Sequence[str] = BOOKED) ->
 
 
 def basket_size(fact: DataFrame) -> DataFrame:
-    """Mean units and lines per order per month, over fact lines of any status."""
+    """Mean units and lines per order per month, over fact lines of any status.
+
+    Needs only ``order_year, order_month, order_id, quantity`` of the fact, so callers may pass
+    order lines inner-joined to their orders (the fact's row set) without the dimension joins.
+    """
     per_order = (fact.groupBy("order_year", "order_month", "order_id")
                  .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
     return (per_order.groupBy("order_year", "order_month")
@@ -70,11 +74,19 @@ def customer_value(spend: DataFrame) -> DataFrame:
         F.coalesce(F.col("median").cast("double"), F.lit(0.0)).alias("median_customer_ltv"))
 
 
+def fact_grain(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The sales fact's rows (valid lines that have an order) with the columns basket sizes
+    need."""
+    return lines.select("order_id", "quantity").join(
+        orders.select("order_id", "order_year", "order_month"), "order_id")
+
+
 def monthly_kpis(orders: DataFrame, fact: DataFrame, booked: Sequence[str] = BOOKED,
                  fulfilled: Sequence[str] = FULFILLED) -> DataFrame:
     """Monthly booked-order KPIs with basket sizes; all-time customer value on every row.
 
-    Months without a booked order have no row. The one-row customer value table is broadcast.
+    ``fact`` is the sales fact or ``fact_grain(lines, orders)``. Months without a booked order
+    have no row. The one-row customer value table is broadcast.
     """
     value = customer_value(customer_spend(orders, fulfilled))
     return (monthly_order_metrics(orders, booked)
@@ -94,7 +106,8 @@ def customer_ltv_approx(orders: DataFrame, fulfilled: Sequence[str] = FULFILLED,
     spend = customer_spend(orders, fulfilled).where(F.col("spend").isNotNull())
     return spend.agg(
         F.count(F.lit(1)).alias("customers"),
-        F.coalesce(F.avg("spend").cast("double"), F.lit(0.0)).alias("avg_customer_ltv"),
+        F.coalesce(F.try_divide(F.sum("spend"), F.count("spend")).cast("double"), F.lit(0.0))
+        .alias("avg_customer_ltv"),
         F.coalesce(approx_quantiles(spend, "spend", [0.5], accuracy)[0].cast("double"),
                    F.lit(0.0)).alias("median_customer_ltv"))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cohorts, kpis, rfm, star
 from orderlake.plans.common import REPORT_AS_OF, JobContext, store_snapshot
-from orderlake.plans.customers import current_customers_after_loads
 from orderlake.plans.silver import SilverFrames
 
 GOLD = "gold"
@@ -28,7 +27,14 @@ class GoldFrames:
         self.silver = SilverFrames(ctx)
 
     def current_customers(self) -> DataFrame:
-        return current_customers_after_loads(self.ctx)
+        """Current customer versions.
+
+        After any sequence of loads that together cover the whole feed in change order, the
+        current type 2 version of a customer carries the values of its newest row, so the
+        newest cleaned version per customer is used directly (one window instead of replaying
+        the merges).
+        """
+        return self.silver.customers()
 
     def fact_sales(self) -> DataFrame:
         return star.fact_sales(self.silver.order_lines(), self.silver.orders(),
@@ -38,7 +44,8 @@ class GoldFrames:
         return kpis.with_status(self.silver.orders(), kpis.BOOKED)
 
     def monthly_kpis(self) -> DataFrame:
-        return kpis.monthly_kpis(self.silver.orders(), self.fact_sales())
+        orders = self.silver.orders()
+        return kpis.monthly_kpis(orders, kpis.fact_grain(self.silver.order_lines(), orders))
 
     def cohort_retention(self) -> DataFrame:
         return cohorts.cohort_retention(self.booked_orders())
@@ -50,10 +57,17 @@ class GoldFrames:
         return rfm.rfm_segments(self.rfm_metrics())
 
 
-def _gold_table(ctx: JobContext, table: str, rows: DataFrame, stamped: bool) -> DataFrame:
+def _gold_table(ctx: JobContext, table: str, rows: DataFrame, stamped: bool,
+                partition_by: list[str] | None = None) -> DataFrame:
     columns = rows.columns
     if stamped:
         rows = rows.withColumns(ctx.gold_stamp())
+    if partition_by:
+        # Rebalance lets adaptive execution split a heavy month and merge light ones, so each
+        # partition folder gets a few well-sized files instead of one file per task.
+        rows = rows.hint("rebalance", *partition_by)
+        ctx.lake.write_snapshot(rows, GOLD, table, partition_by=partition_by)
+        return ctx.lake.read_snapshot(GOLD, table).select(*columns)
     return store_snapshot(ctx, GOLD, table, rows).select(*columns)
 
 
@@ -98,7 +112,8 @@ def gold_fact_sales(spark: SparkSession, source_dir: str, lake_root: str | None
                     as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Sales fact at order-line grain, written as a full snapshot partitioned by order month."""
     ctx = JobContext.create(spark, source_dir, lake_root, as_of=as_of)
-    return _gold_table(ctx, "fact_sales", GoldFrames(ctx).fact_sales(), stamped=False)
+    return _gold_table(ctx, "fact_sales", GoldFrames(ctx).fact_sales(), stamped=False,
+                       partition_by=["order_year", "order_month"])
 
 
 def gold_monthly_kpis(spark: SparkSession, source_dir: str, lake_root: str | None = None,
