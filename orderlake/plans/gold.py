@@ -199,3 +199,10 @@ def top_margin_products(spark: SparkSession, source_dir: str, k: int = 10) -> Da
                                               F.col("product_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "product_id", "product_code",
                       "product_name", "category", "margin_pct")
+
+
+def cohort_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort retention rows in cohort and offset order, for the cohort page."""
+    ctx = JobContext.create(spark, source_dir)
+    return (GoldFrames(ctx).cohort_retention()
+            .orderBy("cohort_year", "cohort_month", "order_period_months"))
