@@ -3,8 +3,9 @@
 An exact median through ``percentile_disc`` or a global ``Window.orderBy`` funnels every value
 through one task. ``lower_median`` instead narrows the search with an approximate quantile
 sketch (merged from per-partition partial aggregates), counts the values below the bracket in
-one distributed aggregate, and ranks only the distinct values inside the bracket. The bracket
-holds about ``4 / accuracy`` of the values, so the ranked set is tiny next to the input.
+the same grouped aggregate that counts each distinct value inside the bracket, and ranks only
+that small set. The bracket holds about ``6 / accuracy`` of the values, so the ranked set is
+tiny next to the input.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ def kth_smallest(values: DataFrame, column: str, k_of_n, fraction: float,
                  accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """One row ``(n, median)`` holding the exact ``k_of_n(n)``-th smallest non-NULL value.
 
-    ``fraction`` is where ``k`` lies in ``[0, 1]``; it centres the bracket.
+    ``fraction`` is where ``k`` lies in ``[0, 1]``; it centres the bracket. Two passes over the
+    values: one sketch aggregate, then one grouped aggregate that counts the values below the
+    bracket and counts each distinct value inside it.
     """
     v = values.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     margin = 3.0 / accuracy
@@ -43,15 +46,17 @@ def kth_smallest(values: DataFrame, column: str, k_of_n, fraction: float,
         (F.col("vmin") if lo_p == 0.0 else F.col("b")[0]).alias("lo"),
         (F.col("vmax") if hi_p == 1.0 else F.col("b")[1]).alias("hi"),
         k_of_n(F.col("n")).cast("bigint").alias("k"))
-    tagged = v.crossJoin(F.broadcast(bounds))
-    below = tagged.agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = (tagged.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-              .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    # The bracket is a small slice of the data: ranking it in one partition is cheap.
-    running = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (inside.crossJoin(F.broadcast(below)).crossJoin(F.broadcast(bounds.select("k")))
-              .withColumn("upto", F.col("below") + F.sum("c").over(running)))
-    picked = ranked.where(F.col("upto") >= F.col("k")).agg(F.min("v").alias("median"))
+    side = (F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0))
+    grouped = (v.crossJoin(F.broadcast(bounds))
+               .groupBy(side.alias("side"), F.when(side == 0, F.col("v")).alias("value"))
+               .agg(F.count(F.lit(1)).alias("c"), F.first("k").alias("k")))
+    # Below-bracket count plus the in-bracket values: a small set, ranked in one partition.
+    running = Window.orderBy("side", "value").rowsBetween(Window.unboundedPreceding,
+                                                          Window.currentRow)
+    ranked = (grouped.where(F.col("side") <= 0)
+              .withColumn("upto", F.sum("c").over(running)))
+    picked = (ranked.where((F.col("side") == 0) & (F.col("upto") >= F.col("k")))
+              .agg(F.min("value").alias("median")))
     return bounds.select("n").crossJoin(F.broadcast(picked))
 
 

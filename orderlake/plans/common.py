@@ -51,6 +51,16 @@ class JobContext:
         return {"_gold_created_at": ts_literal(self.started_at)}
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the session's checkpoint folder.
+
+    Used when a job reads the same derived table several times (for example current orders in
+    the KPI job): later reads scan the saved rows instead of repeating the newest-version
+    shuffle, and the saved copy survives the loss of an executor.
+    """
+    return df.checkpoint(eager=True)
+
+
 def store_upsert(ctx: JobContext, layer: str, table: str, rows: DataFrame,
                  keys: Sequence[str], version_order: Sequence[str] | None = None) -> DataFrame:
     """Merge ``rows`` into a stored snapshot table by key and return the new stored state."""

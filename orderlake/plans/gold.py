@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators import cohorts, kpis, rfm, star
-from orderlake.plans.common import REPORT_AS_OF, JobContext, store_snapshot
+from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized, store_snapshot
 from orderlake.plans.silver import SilverFrames
 
 GOLD = "gold"
@@ -44,7 +44,7 @@ class GoldFrames:
         return kpis.with_status(self.silver.orders(), kpis.BOOKED)
 
     def monthly_kpis(self) -> DataFrame:
-        orders = self.silver.orders()
+        orders = materialized(self.silver.orders())
         return kpis.monthly_kpis(orders, kpis.fact_grain(self.silver.order_lines(), orders))
 
     def cohort_retention(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import reconcile
-from orderlake.plans.common import JobContext
+from orderlake.plans.common import JobContext, materialized
 from orderlake.plans.silver import SilverFrames
 from orderlake.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, STORES
 
@@ -21,7 +21,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     version of the parent feed contains."""
     ctx = JobContext.create(spark, source_dir)
     frames = SilverFrames(ctx)
-    orders, lines = frames.orders(), frames.order_lines()
+    orders, lines = materialized(frames.orders()), materialized(frames.order_lines())
     return reconcile.union_all([
         reconcile.missing_references(orders, "order_id", "customer_id", ctx.feed(CUSTOMERS.name),
                                      CUSTOMERS.key, "order_headers.customer_id"),

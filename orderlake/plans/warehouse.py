@@ -32,14 +32,22 @@ STAGE_SCHEMA = ("stage string, status string, rows bigint, message string, "
 
 
 def _landed(ctx: JobContext, feed) -> DataFrame | None:
+    """The rows this run landed in bronze: the extraction month's partition, this run id."""
     if not ctx.lake.has_table(BRONZE, feed.name):
         return None
-    bronze = ctx.lake.read(BRONZE, feed.name)
+    at = ctx.started_at
+    bronze = ctx.lake.read(BRONZE, feed.name).where(
+        (F.col("_year") == at.year) & (F.col("_month") == at.month)
+        & (F.col("_run_id") == ctx.run_id))
     return bronze.drop(*[c for c in bronze.columns if c.startswith("_")])
 
 
 def silver_stage(ctx: JobContext) -> int:
-    """Merge everything landed in bronze into the silver tables (newest version wins)."""
+    """Merge this run's landed rows into the silver tables.
+
+    The merge keeps the newest version per key whether stored or incoming, so feeding only the
+    new batch gives the same state as re-reading all of bronze, at the cost of the batch.
+    """
     written = 0
     plans = [
         (PRODUCTS, lambda df: clean_product_rows(df.where(F.col("unit_price") > 0)),
