@@ -47,17 +47,25 @@ def audit_stamp(df: DataFrame, feed_name: str, run_id: str, extracted_at: dateti
     })
 
 
-def stored_marks(ctx: JobContext) -> DataFrame:
-    """The lake's mark history, seeded from the source folder's marks on first use."""
+def stored_marks(ctx: JobContext, seed: bool = True) -> DataFrame:
+    """The lake's mark history.
+
+    On first use it is seeded from the source folder's marks (``seed``), or started empty so
+    that the first load extracts everything.
+    """
     if not ctx.lake.has_table(META, MARKS_TABLE):
-        seed = ctx.table(MARKS_TABLE).select(*marks_mod.MARK_COLUMNS)
-        ctx.lake.append(seed, META, MARKS_TABLE)
+        if seed:
+            initial = ctx.table(MARKS_TABLE).select(*marks_mod.MARK_COLUMNS)
+        else:
+            initial = ctx.spark.createDataFrame([], marks_mod.MARKS_SCHEMA)
+        ctx.lake.append(initial, META, MARKS_TABLE)
     return ctx.lake.read(META, MARKS_TABLE)
 
 
-def ingest_feed(ctx: JobContext, feed: Feed, source: DataFrame, extracted_at: datetime) -> tuple:
+def ingest_feed(ctx: JobContext, feed: Feed, source: DataFrame, extracted_at: datetime,
+                seed_marks: bool = True) -> tuple:
     """Land one feed's new rows and store its new mark; returns the summary row."""
-    previous = marks_mod.read_mark(stored_marks(ctx), feed.name)
+    previous = marks_mod.read_mark(stored_marks(ctx, seed_marks), feed.name)
     batch = marks_mod.extract_after(source, feed.change_column, previous)
     # A cheap look at the change column only (pruned, filter pushed down) decides whether the
     # feed is skipped; the written rows are counted again on the write itself.
@@ -79,7 +87,8 @@ def ingest_feed(ctx: JobContext, feed: Feed, source: DataFrame, extracted_at: da
     return feed.name, rows, previous, new_mark, status
 
 
-def run_ingest(ctx: JobContext, extracted_at: datetime, feeds=FEEDS) -> DataFrame:
+def run_ingest(ctx: JobContext, extracted_at: datetime, feeds=FEEDS,
+               seed_marks: bool = True) -> DataFrame:
     """Schema-check every feed, then land each one; returns one summary row per feed."""
     sources = {feed.name: ctx.feed(feed.name) for feed in feeds}
     for feed in feeds:
@@ -87,7 +96,8 @@ def run_ingest(ctx: JobContext, extracted_at: datetime, feeds=FEEDS) -> DataFram
         if report.missing_columns:
             raise SchemaValidationError(
                 f"{feed.name} lacks required columns: {', '.join(report.missing_columns)}")
-    summary = [ingest_feed(ctx, feed, sources[feed.name], extracted_at) for feed in feeds]
+    summary = [ingest_feed(ctx, feed, sources[feed.name], extracted_at, seed_marks)
+               for feed in feeds]
     return ctx.spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 

@@ -98,20 +98,23 @@ def gold_stage(ctx: JobContext) -> int:
         raise RuntimeError(f"silver tables missing: {sorted(needed - set(silver))}")
     orders, lines = silver["silver_sales_orders"], silver["silver_order_lines"]
     customers, products = silver["silver_customers"], silver["silver_products"]
-    fact = star.fact_sales(lines, orders, customers, products)
+    fact = (star.fact_sales(lines, orders, customers, products)
+            .hint("rebalance", "order_year", "order_month"))
+    written = ctx.lake.write_snapshot(fact, GOLD, "fact_sales",
+                                      partition_by=["order_year", "order_month"])
+    stored_fact = ctx.lake.read_snapshot(GOLD, "fact_sales")
     booked = kpis.with_status(orders, kpis.BOOKED)
     stamp = ctx.gold_stamp()
     tables = {
         "dim_customer": star.dim_customer(customers).withColumns(stamp),
         "dim_product": star.dim_product(products),
         "dim_store": star.dim_store(silver["silver_stores"]),
-        "fact_sales": fact,
-        "agg_monthly_kpis": kpis.monthly_kpis(orders, fact).withColumns(stamp),
+        "agg_monthly_kpis": kpis.monthly_kpis(orders, stored_fact).withColumns(stamp),
         "cohort_analysis": cohorts.cohort_retention(booked).withColumns(stamp),
         "customer_segments": rfm.rfm_segments(rfm.rfm_metrics(orders, ctx.as_of))
         .withColumns(stamp),
     }
-    return sum(ctx.lake.write_snapshot(df, GOLD, name) for name, df in tables.items())
+    return written + sum(ctx.lake.write_snapshot(df, GOLD, name) for name, df in tables.items())
 
 
 def quality_stage(ctx: JobContext, layer: str, stop_on_critical: bool) -> int:
@@ -120,11 +123,22 @@ def quality_stage(ctx: JobContext, layer: str, stop_on_critical: bool) -> int:
 
 
 def warehouse_run(spark: SparkSession, source_dir: str, lake_root: str | None = None,
-                  as_of: datetime = REPORT_AS_OF, stop_on_critical: bool = False) -> DataFrame:
-    """Run every layer in order; one row per stage with status, rows and timing."""
+                  as_of: datetime = REPORT_AS_OF, stop_on_critical: bool = False,
+                  seed_marks: bool = False) -> DataFrame:
+    """Run every layer in order; one row per stage with status, rows and timing.
+
+    A lake without marks starts with a full load and keeps its own marks from then on, so later
+    runs are incremental. ``seed_marks`` instead starts from the source folder's stored marks,
+    for a lake that already holds the earlier history.
+    """
     ctx = JobContext.create(spark, source_dir, lake_root, as_of=as_of)
+
+    def bronze_stage() -> int:
+        summary = run_ingest(ctx, ctx.started_at, seed_marks=seed_marks)
+        return summary.agg(F.sum("rows_extracted")).first()[0]
+
     stages: list[tuple[str, Callable[[], int]]] = [
-        ("bronze", lambda: run_ingest(ctx, ctx.started_at).agg(F.sum("rows_extracted")).first()[0]),
+        ("bronze", bronze_stage),
         ("silver", lambda: silver_stage(ctx)),
         ("quality_silver", lambda: quality_stage(ctx, "silver", stop_on_critical)),
         ("gold", lambda: gold_stage(ctx)),
