@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.sources.feeds import Feed
@@ -53,20 +53,55 @@ def layer_row_counts(feed: Feed, bronze: DataFrame, silver: DataFrame) -> DataFr
                     .alias("status")))
 
 
+def mark_steps(marks: DataFrame) -> DataFrame:
+    """Per table, the greatest stored mark among loads that ran at or before each load time.
+
+    One row per table and distinct ``last_run_at``: ``covered`` is the running maximum of
+    ``last_watermark`` over loads with ``last_run_at <= run_at``, valid for landing times in
+    ``(run_at, next_run]`` (``next_run`` NULL for the last load). The mark history is small: one
+    row per load.
+    """
+    loads = (marks.where(F.col("last_run_at").isNotNull())
+             .groupBy("table_name", F.col("last_run_at").alias("run_at"))
+             .agg(F.max("last_watermark").alias("wm")))
+    by_time = Window.partitionBy("table_name").orderBy("run_at")
+    return (loads.withColumn("covered", F.max("wm").over(
+                by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("next_run", F.lead("run_at").over(by_time))
+            .drop("wm"))
+
+
 def missed_late_changes(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows that landed after a load whose stored mark already covered their change time.
 
-    ``rows`` has ``table_name, key_id, last_modified, landed_at``. A row is missed when a mark of
-    its table has ``last_watermark >= last_modified`` and ``last_run_at < landed_at``. The mark
-    history is small (one row per load), so it is broadcast into a semi join; every input row is
-    kept at most once per occurrence.
+    ``rows`` has ``table_name, key_id, last_modified, landed_at``. A row is missed when some
+    mark of its table has ``last_watermark >= last_modified`` and ``last_run_at < landed_at``,
+    that is, when the greatest mark of the loads that ran before the row landed is at least its
+    change time. That is an as-of lookup into the small step table of ``mark_steps``: each step
+    is spread over the landing days it covers and joined on (table, landing day), so a row meets
+    only the one or two steps of its day instead of the whole mark history. The last step per
+    table, open-ended, is joined on the table alone. Every input row is kept once per occurrence.
     """
-    m = marks.where(F.col("last_run_at").isNotNull()).select(
-        F.col("table_name").alias("_t"), "last_watermark", "last_run_at")
-    cond = ((F.col("table_name") == F.col("_t"))
-            & (F.col("last_watermark") >= F.col("last_modified"))
-            & (F.col("last_run_at") < F.col("landed_at")))
-    missed = rows.where(F.col("last_modified").isNotNull()).join(F.broadcast(m), cond, "left_semi")
+    steps = mark_steps(marks)
+    bounded = steps.where(F.col("next_run").isNotNull()).withColumn(
+        "day", F.explode(F.sequence(F.to_date("run_at"), F.to_date("next_run"))))
+    last = steps.where(F.col("next_run").isNull())
+    candidates = rows.where(F.col("last_modified").isNotNull() & F.col("landed_at").isNotNull())
+    day_cond = ((F.col("landed_at") > F.col("run_at")) & (F.col("landed_at") <= F.col("next_run"))
+                & (F.col("covered") >= F.col("last_modified")))
+    # The broadcast side has one row per table and calendar day of the load history, a size set
+    # by how long loads have run, not by the data volume.
+    b = bounded.select(F.col("table_name").alias("_t"), F.col("day").alias("_d"), "run_at",
+                       "next_run", "covered")
+    keyed = candidates.withColumn("_day", F.to_date("landed_at"))
+    in_steps = keyed.join(F.broadcast(b), (F.col("table_name") == F.col("_t"))
+                          & (F.col("_day") == F.col("_d")) & day_cond, "left_semi")
+    l_steps = last.select(F.col("table_name").alias("_t"), F.col("run_at").alias("_r"),
+                          F.col("covered").alias("_c"))
+    after_last = keyed.join(F.broadcast(l_steps), (F.col("table_name") == F.col("_t"))
+                            & (F.col("landed_at") > F.col("_r"))
+                            & (F.col("_c") >= F.col("last_modified")), "left_semi")
+    missed = in_steps.unionByName(after_last)
     micros = F.timestamp_diff("MICROSECOND", F.col("last_modified"), F.col("landed_at"))
     return missed.select("table_name", "key_id", "last_modified", "landed_at",
                          F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))
