@@ -98,12 +98,11 @@ def gold_dim_date(spark: SparkSession, source_dir: str, lake_root: str | None =
     The year range is read from the orders (one small aggregate); one row per day.
     """
     ctx = JobContext.create(spark, source_dir, lake_root)
-    years = ctx.feed("order_headers").agg(F.min(F.year("order_date")),
-                                         F.max(F.year("order_date"))).first()
-    if years[0] is None:
+    span = ctx.feed("order_headers").agg(F.min("order_date"), F.max("order_date")).first()
+    if span[0] is None:
         start = end = ctx.as_of.date()
     else:
-        start, end = date(years[0], 1, 1), date(years[1], 12, 31)
+        start, end = date(span[0].year, 1, 1), date(span[1].year, 12, 31)
     dim = star.dim_date(spark, start, end, holidays, today or ctx.as_of.date())
     return _gold_table(ctx, "dim_date", dim, stamped=False)
 
@@ -148,7 +147,9 @@ def acquisition_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort-by-offset grid of retention rates (columns M0, M1, ...)."""
     ctx = JobContext.create(spark, source_dir)
-    return cohorts.cohort_matrix(spark, GoldFrames(ctx).cohort_retention())
+    # The grid's columns depend on the greatest offset, so the small retention table is read
+    # twice; it is computed once.
+    return cohorts.cohort_matrix(spark, materialized(GoldFrames(ctx).cohort_retention()))
 
 
 def segment_distribution(spark: SparkSession, source_dir: str,
