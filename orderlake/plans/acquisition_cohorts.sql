@@ -1,4 +1,4 @@
--- Reference result of the acquisition cohorts query, in DuckDB SQL over the source tables.
+-- Expected result of the acquisition cohorts query, stated in DuckDB SQL over the source tables.
 WITH orders_clean AS (
   SELECT order_id, upper(trim(order_number, ' ')) AS order_number, customer_id, store_id, order_date,
          required_date, shipped_date, array_to_string(list_transform(string_split(trim(status, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS status,

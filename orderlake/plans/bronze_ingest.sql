@@ -1,4 +1,4 @@
--- Reference result of the bronze ingest query, in DuckDB SQL over the source tables.
+-- Expected result of the bronze ingest query, stated in DuckDB SQL over the source tables.
 SELECT 'crm_customers' AS table_name, count(t.last_modified) AS rows_extracted, m.mark AS previous_watermark,
          coalesce(max(t.last_modified), m.mark) AS new_watermark,
          CASE WHEN count(t.last_modified) > 0 THEN 'SUCCESS' ELSE 'SKIPPED' END AS status

@@ -1,4 +1,4 @@
--- Reference result of the bronze load history query, in DuckDB SQL over the source tables.
+-- Expected result of the bronze load history query, stated in DuckDB SQL over the source tables.
 WITH landed AS (
   SELECT 'crm_customers' AS table_name, customer_id AS key_id, landed_at FROM crm_customers
   UNION ALL SELECT 'catalog_products', product_id, landed_at FROM catalog_products

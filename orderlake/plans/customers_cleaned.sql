@@ -1,4 +1,4 @@
--- Reference result of the customers cleaned query, in DuckDB SQL over the source tables.
+-- Expected result of the customers cleaned query, stated in DuckDB SQL over the source tables.
 WITH customers AS (
   SELECT customer_id, array_to_string(list_transform(string_split(trim(first_name, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS first_name, array_to_string(list_transform(string_split(trim(last_name, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS last_name,
          lower(trim(email, ' ')) AS email, phone, address_line1, address_line2,

@@ -1,4 +1,4 @@
--- Reference result of the dq latest summary query, in DuckDB SQL over the source tables.
+-- Expected result of the dq latest summary query, stated in DuckDB SQL over the source tables.
 WITH latest AS (SELECT * FROM quality_log WHERE run_at = (SELECT max(run_at) FROM quality_log)),
 totals AS (SELECT count(*) AS total_checks, count(*) FILTER (WHERE status = 'PASS') AS passed FROM latest),
 summary AS (

@@ -1,4 +1,4 @@
--- Reference result of the dq pass rate query, in DuckDB SQL over the source tables.
+-- Expected result of the dq pass rate query, stated in DuckDB SQL over the source tables.
 WITH w AS (
   SELECT count(*) FILTER (WHERE run_at > TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 24 HOUR AND run_at <= TIMESTAMP '2026-01-01 00:00:00') AS checks,
          count(*) FILTER (WHERE run_at > TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 24 HOUR AND run_at <= TIMESTAMP '2026-01-01 00:00:00' AND status = 'PASS') AS ok

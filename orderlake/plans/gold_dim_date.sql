@@ -1,4 +1,4 @@
--- Reference result of the gold dim date query, in DuckDB SQL over the source tables.
+-- Expected result of the gold dim date query, stated in DuckDB SQL over the source tables.
 WITH span AS (SELECT make_date(CAST(min(year(order_date)) AS INTEGER), 1, 1) AS d0,
                      make_date(CAST(max(year(order_date)) AS INTEGER), 12, 31) AS d1 FROM order_headers),
 days AS (SELECT CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS calendar_date FROM span)

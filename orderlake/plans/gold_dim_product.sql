@@ -1,4 +1,4 @@
--- Reference result of the gold dim product query, in DuckDB SQL over the source tables.
+-- Expected result of the gold dim product query, stated in DuckDB SQL over the source tables.
 WITH silver_products AS (
   SELECT product_id, upper(trim(product_code, ' ')) AS product_code, trim(product_name, ' ') AS product_name,
          array_to_string(list_transform(string_split(trim(category, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS category, array_to_string(list_transform(string_split(trim(subcategory, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS subcategory, trim(brand, ' ') AS brand,

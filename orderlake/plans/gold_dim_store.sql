@@ -1,4 +1,4 @@
--- Reference result of the gold dim store query, in DuckDB SQL over the source tables.
+-- Expected result of the gold dim store query, stated in DuckDB SQL over the source tables.
 WITH silver_stores AS (
   SELECT store_id, upper(trim(store_code, ' ')) AS store_code, trim(store_name, ' ') AS store_name, store_type,
          array_to_string(list_transform(string_split(trim(city, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS city, region, upper(trim(country, ' ')) AS country, manager_name, open_date,

@@ -1,4 +1,4 @@
--- Reference result of the missed late changes query, in DuckDB SQL over the source tables.
+-- Expected result of the missed late changes query, stated in DuckDB SQL over the source tables.
 WITH rows AS (
   SELECT 'crm_customers' AS table_name, customer_id AS key_id, last_modified, landed_at FROM crm_customers
   UNION ALL SELECT 'catalog_products', product_id, last_modified, landed_at FROM catalog_products

@@ -1,4 +1,4 @@
--- Reference result of the recent executions query, in DuckDB SQL over the source tables.
+-- Expected result of the recent executions query, stated in DuckDB SQL over the source tables.
 WITH entries AS (SELECT DISTINCT * FROM run_log),
 starts AS (SELECT * FROM entries WHERE status = 'RUNNING' QUALIFY row_number() OVER (PARTITION BY log_id) = 1),
 ends AS (SELECT * FROM entries WHERE status <> 'RUNNING' QUALIFY row_number() OVER (PARTITION BY log_id) = 1),

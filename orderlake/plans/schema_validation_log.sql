@@ -1,4 +1,4 @@
--- Reference result of the schema validation log query, in DuckDB SQL over the source tables.
+-- Expected result of the schema validation log query, stated in DuckDB SQL over the source tables.
 SELECT 'crm_customers' AS table_name, ['customer_id', 'email', 'last_modified'] AS expected_columns, actual AS actual_columns,
        list_filter(['customer_id', 'email', 'last_modified'], lambda c: NOT list_contains(actual, c)) AS missing_columns,
        list_filter(actual, lambda c: NOT list_contains(['customer_id', 'email', 'last_modified'], c)) AS extra_columns,

@@ -1,4 +1,4 @@
--- Reference result of the silver order lines query, in DuckDB SQL over the source tables.
+-- Expected result of the silver order lines query, stated in DuckDB SQL over the source tables.
 WITH silver_order_lines AS (
   SELECT line_id, order_id, product_id, quantity, unit_price, discount_amt, line_total,
          CAST(quantity * unit_price - discount_amt AS DECIMAL(22,2)) AS line_total_calc, created_at, last_modified

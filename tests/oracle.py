@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query over the same source tables."""
+"""Comparing a Spark result with the expected result stated in DuckDB SQL over the same source tables."""
 
 from __future__ import annotations
 
