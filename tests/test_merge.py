@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlake.operators.merge import (change_log, scd2_from_history, scd2_merge, upsert,
@@ -146,3 +148,23 @@ def test_change_log_lists_changed_tracked_columns_with_json_values(spark):
     assert out[4].change_type == "NEW" and out[4].old_values is None
     assert out[4].changed_columns == TRACKED
     assert json.loads(out[4].new_values) == {"city": None, "tier": "y"}
+
+
+VERSIONS = st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["a", "b", None]),
+                              st.integers(0, 5)), min_size=1, max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(VERSIONS, st.integers(1, 11))
+def test_newest_upsert_over_any_split_equals_one_batch(spark, versions, cut):
+    rows = [(k, city, "t", None, datetime(2025, 1, 1 + day)) for k, city, day in versions]
+    # equal change times with different content are tie-broken the same way in every split
+    one = upsert_newest(None, spark.createDataFrame(rows, SCHEMA), ["id"], ["last_modified"])
+    first, second = rows[:cut], rows[cut:]
+    state = None
+    for part in (second, first):
+        if part:
+            state = upsert_newest(state, spark.createDataFrame(part, SCHEMA), ["id"],
+                                  ["last_modified"])
+            state = spark.createDataFrame(state.collect(), state.schema)
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, state.collect()), key=repr)
