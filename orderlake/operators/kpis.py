@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import percent, year_month_label
+from orderlake.operators.frames import attach_one_row
 from orderlake.operators.stats import approx_quantiles, lower_median
 
 BOOKED = ("Delivered", "Shipped", "Processing")
@@ -68,7 +69,7 @@ def customer_value(spend: DataFrame) -> DataFrame:
                       .alias("repeat_purchase_rate"),
                       F.try_divide(F.sum("spend"), F.count("spend")).cast("double").alias("_avg"))
     median = lower_median(spend, "spend")
-    return rates.crossJoin(median).select(
+    return attach_one_row(rates, median).select(
         "repeat_purchase_rate",
         F.coalesce("_avg", F.lit(0.0)).alias("avg_customer_ltv"),
         F.coalesce(F.col("median").cast("double"), F.lit(0.0)).alias("median_customer_ltv"))
@@ -91,7 +92,7 @@ def monthly_kpis(orders: DataFrame, fact: DataFrame, booked: Sequence[str] = BOO
     value = customer_value(customer_spend(orders, fulfilled))
     return (monthly_order_metrics(orders, booked)
             .join(basket_size(fact), ["order_year", "order_month"], "left")
-            .crossJoin(F.broadcast(value))
+            .transform(lambda df: attach_one_row(df, value))
             .withColumn("year_month", year_month_label("order_year", "order_month"))
             .select(*MONTHLY_KPI_COLUMNS))
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.frames import attach_one_row
 from orderlake.sources.feeds import Feed
 
 
@@ -46,7 +47,7 @@ def layer_row_counts(feed: Feed, bronze: DataFrame, silver: DataFrame) -> DataFr
     landed = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"),
                         F.count_distinct(feed.key).alias("distinct_keys"))
     current = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-    return (landed.crossJoin(current)
+    return (attach_one_row(landed, current)
             .select(F.lit(feed.name).alias("table_name"), "bronze_rows", "distinct_keys",
                     "silver_rows",
                     F.when(F.col("silver_rows") <= F.col("bronze_rows"), "PASS").otherwise("FAIL")

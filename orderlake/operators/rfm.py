@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import date_literal
+from orderlake.operators.frames import attach_one_row
 from orderlake.operators.kpis import FULFILLED, with_status
 from orderlake.operators.stats import approx_quantiles
 
@@ -92,7 +93,7 @@ def rfm_quantile_scores(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame
         return (F.when(v <= F.col(qs)[0], 4).when(v <= F.col(qs)[1], 3)
                 .when(v <= F.col(qs)[2], 2).otherwise(1))
 
-    scored = metrics.crossJoin(F.broadcast(bounds)).withColumns({
+    scored = attach_one_row(metrics, bounds).withColumns({
         "r_score": down("recency_days", "qr").cast("int"),
         "f_score": up("frequency", "qf").cast("int"),
         "m_score": up("monetary", "qm").cast("int"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import left_chars, percent, ts_literal, whole_seconds_between
 from orderlake.operators.dedup import latest_per_key
+from orderlake.operators.frames import attach_one_row
 
 RUN_HEADER = ["run_id", "pipeline_name", "layer", "source_table", "target_table", "started_at"]
 RUN_OUTCOME = ["status", "completed_at", "duration_seconds", "rows_read", "rows_written",
@@ -130,7 +131,7 @@ def dq_latest_summary(quality_log: DataFrame) -> DataFrame:
     totals = latest.agg(F.count(F.lit(1)).alias("total_checks"),
                         F.count_if(F.col("status") == "PASS").alias("_passed"))
     return (latest.groupBy("status").agg(F.count(F.lit(1)).alias("checks"))
-            .crossJoin(F.broadcast(totals))
+            .transform(lambda df: attach_one_row(df, totals))
             .select("status", "checks", "total_checks",
                     F.coalesce(percent("_passed", "total_checks", 1), F.lit(0.0))
                     .alias("pass_pct")))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.frames import attach_one_row
+
 # Rank accuracy of the sketch: its rank error is at most n / SKETCH_ACCURACY.
 SKETCH_ACCURACY = 100_000
 
@@ -47,7 +49,7 @@ def kth_smallest(values: DataFrame, column: str, k_of_n, fraction: float,
         (F.col("vmax") if hi_p == 1.0 else F.col("b")[1]).alias("hi"),
         k_of_n(F.col("n")).cast("bigint").alias("k"))
     side = (F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0))
-    grouped = (v.crossJoin(F.broadcast(bounds))
+    grouped = (attach_one_row(v, bounds)
                .groupBy(side.alias("side"), F.when(side == 0, F.col("v")).alias("value"))
                .agg(F.count(F.lit(1)).alias("c"), F.first("k").alias("k")))
     # Below-bracket count plus the in-bracket values: a small set, ranked in one partition.
@@ -57,7 +59,7 @@ def kth_smallest(values: DataFrame, column: str, k_of_n, fraction: float,
               .withColumn("upto", F.sum("c").over(running)))
     picked = (ranked.where((F.col("side") == 0) & (F.col("upto") >= F.col("k")))
               .agg(F.min("value").alias("median")))
-    return bounds.select("n").crossJoin(F.broadcast(picked))
+    return attach_one_row(bounds.select("n"), picked)
 
 
 def approx_quantiles(values: DataFrame, column: str, fractions: list[float],

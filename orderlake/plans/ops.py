@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import kpis, runs
+from orderlake.operators.frames import attach_one_row
 from orderlake.plans.common import REPORT_AS_OF, JobContext
 from orderlake.plans.gold import GoldFrames
 
@@ -103,8 +104,8 @@ def dashboard_overview(spark: SparkSession, source_dir: str,
                        now: datetime = REPORT_AS_OF) -> DataFrame:
     """Exactly one row: latest month's KPIs, last week's runs, latest quality pass percent.
 
-    Each part is a one-row global aggregate (NULL when its source is empty), so the cross joins
-    are between single rows.
+    Each part is a one-row global aggregate (NULL when its source is empty), attached to the
+    others as single rows.
     """
     ctx = JobContext.create(spark, source_dir, as_of=now)
     headline = kpis.headline_kpis(GoldFrames(ctx).monthly_kpis())
@@ -115,6 +116,6 @@ def dashboard_overview(spark: SparkSession, source_dir: str,
                             F.count_if(week & (F.col("status") == "FAILED")).alias("failed_runs_7d"))
     quality = runs.dq_latest_summary(ctx.table("quality_log")).agg(
         F.max("pass_pct").alias("dq_pass_pct"))
-    return (month.crossJoin(run_counts).crossJoin(quality)
+    return (attach_one_row(attach_one_row(month, run_counts), quality)
             .select("year_month", "total_revenue", "total_orders", "unique_customers",
                     "avg_order_value", "runs_7d", "failed_runs_7d", "dq_pass_pct"))

@@ -12,14 +12,14 @@ from tests.oracle import duckdb_result
 SQL_DIR = Path(plans_pkg.__file__).parent
 
 
-def expected(name, source_dir):
+def expected_rows(name, source_dir):
     cols, rows = duckdb_result((SQL_DIR / f"{name}.sql").read_text(), source_dir)
     return pd.DataFrame(rows, columns=cols)
 
 
 def test_ltv_median_lies_within_the_allowed_rank_error(spark, sf001):
     got = gold.customer_ltv_approx(spark, sf001).first()
-    orders = expected("silver_orders", sf001)
+    orders = expected_rows("silver_orders", sf001)
     fulfilled = orders[orders.status.isin(["Delivered", "Shipped"])]
     spend = fulfilled.groupby("customer_id")["total_amount"].apply(
         lambda s: None if s.isna().all() else float(sum(v for v in s if v is not None)))
@@ -35,7 +35,7 @@ def test_ltv_median_lies_within_the_allowed_rank_error(spark, sf001):
 
 def test_quartile_scores_differ_only_where_a_boundary_may_move(spark, sf001):
     got = {r.customer_id: r for r in gold.rfm_quantile_scores(spark, sf001).collect()}
-    seg = expected("gold_customer_segments", sf001)
+    seg = expected_rows("gold_customer_segments", sf001)
     n = len(seg)
     slack = 0.01 * n
 
@@ -83,7 +83,7 @@ def test_masking_laws(spark, sf001):
 
 def test_change_log_matches_a_brute_force_comparison_of_the_loads(spark, sf001):
     got = {r.customer_id: r for r in customers.customer_change_log(spark, sf001).collect()}
-    history = expected("silver_customers_scd2", sf001)
+    history = expected_rows("silver_customers_scd2", sf001)
     tracked = ["address_line1", "city", "country", "email", "loyalty_tier"]
     first = history[history.effective_start_date == pd.Timestamp("2025-12-15")]
     second = history[(history.effective_start_date == pd.Timestamp("2026-01-01"))]
