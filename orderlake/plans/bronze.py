@@ -63,9 +63,12 @@ def stored_marks(ctx: JobContext, seed: bool = True) -> DataFrame:
 
 
 def ingest_feed(ctx: JobContext, feed: Feed, source: DataFrame, extracted_at: datetime,
-                seed_marks: bool = True) -> tuple:
-    """Land one feed's new rows and store its new mark; returns the summary row."""
-    previous = marks_mod.read_mark(stored_marks(ctx, seed_marks), feed.name)
+                previous: datetime) -> tuple:
+    """Land one feed's rows changed after ``previous`` and store its new mark.
+
+    Returns the summary row. The mark row is appended right after the feed's rows, so a run
+    that stops later resumes from it.
+    """
     batch = marks_mod.extract_after(source, feed.change_column, previous)
     # A cheap look at the change column only (pruned, filter pushed down) decides whether the
     # feed is skipped; the written rows are counted again on the write itself.
@@ -96,7 +99,9 @@ def run_ingest(ctx: JobContext, extracted_at: datetime, feeds=FEEDS,
         if report.missing_columns:
             raise SchemaValidationError(
                 f"{feed.name} lacks required columns: {', '.join(report.missing_columns)}")
-    summary = [ingest_feed(ctx, feed, sources[feed.name], extracted_at, seed_marks)
+    marks = marks_mod.read_marks(stored_marks(ctx, seed_marks))
+    summary = [ingest_feed(ctx, feed, sources[feed.name], extracted_at,
+                           marks.get(feed.name, marks_mod.DEFAULT_MARK))
                for feed in feeds]
     return ctx.spark.createDataFrame(summary, SUMMARY_SCHEMA)
 

@@ -41,6 +41,12 @@ def read_mark(marks: DataFrame, table_name: str) -> datetime:
     return row[0]
 
 
+def read_marks(marks: DataFrame) -> dict[str, datetime]:
+    """The current mark of every table, as driver values (one row per table)."""
+    rows = current_marks(marks).select("table_name", "last_watermark").collect()
+    return {r.table_name: r.last_watermark for r in rows if r.last_watermark is not None}
+
+
 def extract_after(feed: DataFrame, change_column: str, mark: datetime) -> DataFrame:
     """Rows whose change time is strictly after the mark; duplicates are kept."""
     return feed.where(F.col(change_column) > ts_literal(mark))
