@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import ts_literal
 from orderlake.operators.cleanse import CUSTOMER_COLUMNS, clean_customer_rows, newest_versions
+from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.merge import SCD2_COLUMNS, change_log, scd2_from_history, scd2_merge
 from orderlake.plans.common import REPORT_AS_OF, JobContext
 from orderlake.sources.feeds import CUSTOMERS
@@ -40,6 +41,8 @@ def load_batch(feed: DataFrame, after: datetime | None, upto: datetime | None,
 
 
 def two_load_batches(ctx: JobContext, first_at: datetime, second_at: datetime):
+    """The first load takes changes up to ``first_at``; the second every change after it
+    (``second_at`` is when the second load runs, its effective time)."""
     feed = ctx.feed(CUSTOMERS.name)
     return (load_batch(feed, None, first_at, ctx.as_of),
             load_batch(feed, first_at, None, ctx.as_of))
@@ -65,15 +68,6 @@ def silver_customers_scd2(spark: SparkSession, source_dir: str, lake_root: str |
     return merge_load(ctx, second, second_at).select(*SCD2_OUTPUT)
 
 
-def current_customers_after_loads(ctx: JobContext, first_at: datetime = FIRST_LOAD_AT,
-                                  second_at: datetime = SECOND_LOAD_AT) -> DataFrame:
-    """Current versions after the two loads, computed without storing the history."""
-    first, second = two_load_batches(ctx, first_at, second_at)
-    history = scd2_merge(scd2_merge(None, first, "customer_id", TRACKED, ts_literal(first_at)),
-                         second, "customer_id", TRACKED, ts_literal(second_at))
-    return history.where(F.col("is_current"))
-
-
 def scd2_history_replay(spark: SparkSession, source_dir: str,
                         as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The full type 2 history, as if the feed were applied one day at a time in order.
@@ -83,17 +77,12 @@ def scd2_history_replay(spark: SparkSession, source_dir: str,
     """
     ctx = JobContext.create(spark, source_dir, as_of=as_of)
     feed = ctx.feed(CUSTOMERS.name).withColumn("_day", F.to_date("last_modified"))
-    daily = (newest_versions_by(feed, ["customer_id", "_day"])
+    daily = (latest_per_key(feed, ["customer_id", "_day"], CUSTOMERS.version_order)
              .transform(lambda df: clean_customer_rows(df, ctx.as_of))
              .select(*CUSTOMER_COLUMNS))
     return scd2_from_history(daily, "customer_id", TRACKED, "last_modified")
 
 
-def newest_versions_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    from orderlake.operators.dedup import latest_per_key
-    return latest_per_key(df, keys, CUSTOMERS.version_order)
-
-
 def customer_change_log(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                         first_at: datetime = FIRST_LOAD_AT, second_at: datetime = SECOND_LOAD_AT,
                         as_of: datetime = REPORT_AS_OF) -> DataFrame:
@@ -105,4 +94,5 @@ def customer_change_log(spark: SparkSession, source_dir: str, lake_root: str | N
     first, second = two_load_batches(ctx, first_at, second_at)
     changes = change_log(first, second, "customer_id", TRACKED, ts_literal(second_at))
     ctx.lake.append(changes.withColumn("_run_id", F.lit(ctx.run_id)), SILVER, CHANGE_LOG_TABLE)
-    return ctx.lake.read(SILVER, CHANGE_LOG_TABLE).drop("_run_id")
+    return (ctx.lake.read(SILVER, CHANGE_LOG_TABLE).where(F.col("_run_id") == ctx.run_id)
+            .drop("_run_id"))
