@@ -24,7 +24,7 @@ class GoldFrames:
 
     def __init__(self, ctx: JobContext):
         self.ctx = ctx
-        self.silver = SilverFrames(ctx)
+        self.silver = SilverFrames(ctx, use_stored=True)
 
     def current_customers(self) -> DataFrame:
         """Current customer versions.
@@ -82,13 +82,13 @@ def gold_dim_customer(spark: SparkSession, source_dir: str, lake_root: str | Non
 def gold_dim_product(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Product dimension with margin band."""
     ctx = JobContext.create(spark, source_dir, lake_root)
-    return _gold_table(ctx, "dim_product", star.dim_product(SilverFrames(ctx).products()), False)
+    return _gold_table(ctx, "dim_product", star.dim_product(SilverFrames(ctx, use_stored=True).products()), False)
 
 
 def gold_dim_store(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store dimension: ten descriptive columns of the current stores."""
     ctx = JobContext.create(spark, source_dir, lake_root)
-    return _gold_table(ctx, "dim_store", star.dim_store(SilverFrames(ctx).stores()), False)
+    return _gold_table(ctx, "dim_store", star.dim_store(SilverFrames(ctx, use_stored=True).stores()), False)
 
 
 def gold_dim_date(spark: SparkSession, source_dir: str, lake_root: str | None = None,

@@ -10,17 +10,19 @@ from orderlake.plans.silver import SilverFrames
 from orderlake.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, STORES
 
 
-def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_total_reconciliation(spark: SparkSession, source_dir: str,
+                               lake_root: str | None = None) -> DataFrame:
     """Current orders whose total differs from their current lines by more than 1.00."""
-    frames = SilverFrames(JobContext.create(spark, source_dir))
+    frames = SilverFrames(JobContext.create(spark, source_dir, lake_root), use_stored=True)
     return reconcile.order_total_reconciliation(frames.orders(), frames.order_lines())
 
 
-def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source_dir: str,
+                      lake_root: str | None = None) -> DataFrame:
     """Current orders and lines pointing at a customer, store, order or product that no
     version of the parent feed contains."""
-    ctx = JobContext.create(spark, source_dir)
-    frames = SilverFrames(ctx)
+    ctx = JobContext.create(spark, source_dir, lake_root)
+    frames = SilverFrames(ctx, use_stored=True)
     orders, lines = materialized(frames.orders()), materialized(frames.order_lines())
     return reconcile.union_all([
         reconcile.missing_references(orders, "order_id", "customer_id", ctx.feed(CUSTOMERS.name),
@@ -34,10 +36,11 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
 
 
-def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def row_count_reconciliation(spark: SparkSession, source_dir: str,
+                             lake_root: str | None = None) -> DataFrame:
     """Per feed: landed rows, distinct keys and current silver rows (PASS when silver <= bronze)."""
-    ctx = JobContext.create(spark, source_dir)
-    frames = SilverFrames(ctx)
+    ctx = JobContext.create(spark, source_dir, lake_root)
+    frames = SilverFrames(ctx, use_stored=True)
     silver = {CUSTOMERS.name: frames.customers(), PRODUCTS.name: frames.products(),
               STORES.name: frames.stores(), ORDERS.name: frames.orders(),
               ORDER_LINES.name: frames.order_lines()}

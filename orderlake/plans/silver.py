@@ -23,24 +23,49 @@ SILVER = "silver"
 
 
 class SilverFrames:
-    """Lazily built silver DataFrames of one source folder (nothing is computed until used)."""
+    """Current silver state of one source folder, as lazy DataFrames.
 
-    def __init__(self, ctx: JobContext):
+    With ``use_stored`` (for jobs that only read silver), a silver table already stored in the
+    job's lake is read as it is (current rows only); otherwise, and for the jobs that build
+    silver, the state is computed from the feeds.
+    """
+
+    def __init__(self, ctx: JobContext, use_stored: bool = False):
         self.ctx = ctx
+        self.use_stored = use_stored
+
+    def _stored(self, table: str, columns: list[str]) -> DataFrame | None:
+        if not self.use_stored:
+            return None
+        stored = self.ctx.lake.read_snapshot(SILVER, table)
+        if stored is None:
+            return None
+        if "is_current" in stored.columns:
+            stored = stored.where(F.col("is_current"))
+        return stored.select(*columns)
 
     def customers(self) -> DataFrame:
+        stored = self._stored(CUSTOMERS.silver_table, CUSTOMER_COLUMNS)
+        if stored is not None:
+            return stored
         return customers_current(self.ctx.feed(CUSTOMERS.name), self.ctx.as_of)
 
     def products(self) -> DataFrame:
-        return products_current(self.ctx.feed(PRODUCTS.name))
+        stored = self._stored(PRODUCTS.silver_table, PRODUCT_COLUMNS)
+        return stored if stored is not None else products_current(self.ctx.feed(PRODUCTS.name))
 
     def stores(self) -> DataFrame:
-        return stores_current(self.ctx.feed(STORES.name))
+        stored = self._stored(STORES.silver_table, STORE_COLUMNS)
+        return stored if stored is not None else stores_current(self.ctx.feed(STORES.name))
 
     def orders(self) -> DataFrame:
-        return orders_current(self.ctx.feed(ORDERS.name))
+        stored = self._stored(ORDERS.silver_table, ORDER_COLUMNS)
+        return stored if stored is not None else orders_current(self.ctx.feed(ORDERS.name))
 
     def order_lines(self) -> DataFrame:
+        stored = self._stored(ORDER_LINES.silver_table, ORDER_LINE_COLUMNS)
+        if stored is not None:
+            return stored
         return order_lines_current(self.ctx.feed(ORDER_LINES.name))
 
 

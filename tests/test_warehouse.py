@@ -44,3 +44,21 @@ def test_a_failing_stage_skips_the_later_ones(spark, sf0001, tmp_path):
     assert report["bronze"].status == "FAILED" and "email" in report["bronze"].message
     assert all(report[s].status == "SKIPPED" for s in ("silver", "quality_silver", "gold",
                                                        "quality_gold"))
+
+
+def test_gold_jobs_read_the_silver_a_warehouse_run_stored(spark, sf0001, lake_root, tmp_path):
+    from orderlake.plans import gold, quality, reconcile
+    warehouse.warehouse_run(spark, sf0001, lake_root)
+    from_lake = gold.gold_monthly_kpis(spark, sf0001, lake_root)
+    from_feeds = gold.gold_monthly_kpis(spark, sf0001, str(tmp_path / "fresh"))
+    assert sorted(map(tuple, from_lake.collect())) == sorted(map(tuple, from_feeds.collect()))
+    from orderlake.plans.common import JobContext
+    from orderlake.plans.gold import GoldFrames
+    source = GoldFrames(JobContext.create(spark, sf0001, lake_root)).silver.orders()
+    plan = source._jdf.queryExecution().optimizedPlan().toString()
+    assert "silver_sales_orders" in plan and "order_headers.parquet" not in plan
+    lake_orders = reconcile.order_total_reconciliation(spark, sf0001, lake_root)
+    feed_orders = reconcile.order_total_reconciliation(spark, sf0001)
+    assert sorted(map(tuple, lake_orders.collect())) == sorted(map(tuple, feed_orders.collect()))
+    gate = quality.dq_gate_report(spark, sf0001, lake_root).first()
+    assert gate.checks > 0
