@@ -55,8 +55,8 @@ def test_gold_jobs_read_the_silver_a_warehouse_run_stored(spark, sf0001, lake_ro
     from orderlake.plans.common import JobContext
     from orderlake.plans.gold import GoldFrames
     source = GoldFrames(JobContext.create(spark, sf0001, lake_root)).silver.orders()
-    plan = source._jdf.queryExecution().optimizedPlan().toString()
-    assert "silver_sales_orders" in plan and "order_headers.parquet" not in plan
+    files = source.inputFiles()
+    assert files and all("/silver/silver_sales_orders/" in f for f in files)
     lake_orders = reconcile.order_total_reconciliation(spark, sf0001, lake_root)
     feed_orders = reconcile.order_total_reconciliation(spark, sf0001)
     assert sorted(map(tuple, lake_orders.collect())) == sorted(map(tuple, feed_orders.collect()))
