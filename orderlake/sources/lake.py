@@ -98,8 +98,15 @@ class Lake:
     # Versioned snapshot tables ---------------------------------------------------------------
 
     def current_version(self, layer: str, table: str) -> int | None:
-        versions = committed_versions(self.spark, self.path(layer, table))
-        return versions[-1] if versions else None
+        """The newest committed version: one listing, then marker checks from the newest down."""
+        table_path = self.path(layer, table)
+        candidates = sorted((int(name[1:]) for name in list_children(self.spark, table_path)
+                             if name.startswith(VERSION_PREFIX) and name[1:].isdigit()),
+                            reverse=True)
+        for version in candidates:
+            if path_exists(self.spark, f"{_version_dir(table_path, version)}/{COMMIT_MARKER}"):
+                return version
+        return None
 
     def read_snapshot(self, layer: str, table: str) -> DataFrame | None:
         """The newest committed state of a snapshot table, or ``None`` before the first write."""
@@ -116,8 +123,10 @@ class Lake:
         its commit marker makes it current.
         """
         table_path = self.path(layer, table)
-        current = self.current_version(layer, table)
-        target = _version_dir(table_path, (current or 0) + 1)
+        existing = [int(name[1:]) for name in list_children(self.spark, table_path)
+                    if name.startswith(VERSION_PREFIX) and name[1:].isdigit()]
+        # Past the newest folder, committed or not: an abandoned write is never reused.
+        target = _version_dir(table_path, max(existing, default=0) + 1)
 
         def _write(frame: DataFrame) -> None:
             writer = frame.write.mode("errorifexists")

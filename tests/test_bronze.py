@@ -89,3 +89,15 @@ def test_compaction_splits_a_month_larger_than_the_target(spark, sf0001, lake_ro
     counts = [len([f for f in files if f.endswith(".parquet")])
               for _, _, files in os.walk(root) if files]
     assert max(counts) > 1
+
+
+def test_an_uncommitted_version_is_never_read_or_reused(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.write_snapshot(spark.createDataFrame([(1,)], "x int"), "silver", "t")
+    # a write that died before committing leaves a folder without the commit marker
+    os.makedirs(os.path.join(lake.path("silver", "t"), "v00000002"))
+    assert lake.current_version("silver", "t") == 1
+    assert [r.x for r in lake.read_snapshot("silver", "t").collect()] == [1]
+    lake.write_snapshot(spark.createDataFrame([(2,)], "x int"), "silver", "t")
+    assert lake.current_version("silver", "t") == 3
+    assert [r.x for r in lake.read_snapshot("silver", "t").collect()] == [2]
