@@ -39,15 +39,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    versions = []
-    for name in list_children(spark, table_path):
-        if name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if path_exists(spark, f"{table_path}/{name}/{COMMIT_MARKER}"):
-                versions.append(int(name[1:]))
-    return sorted(versions)
-
-
 def _version_dir(table_path: str, version: int) -> str:
     return f"{table_path}/{VERSION_PREFIX}{version:08d}"
 
@@ -97,12 +88,14 @@ class Lake:
 
     # Versioned snapshot tables ---------------------------------------------------------------
 
+    def _versions(self, table_path: str) -> list[int]:
+        return [int(name[1:]) for name in list_children(self.spark, table_path)
+                if name.startswith(VERSION_PREFIX) and name[1:].isdigit()]
+
     def current_version(self, layer: str, table: str) -> int | None:
         """The newest committed version: one listing, then marker checks from the newest down."""
         table_path = self.path(layer, table)
-        candidates = sorted((int(name[1:]) for name in list_children(self.spark, table_path)
-                             if name.startswith(VERSION_PREFIX) and name[1:].isdigit()),
-                            reverse=True)
+        candidates = sorted(self._versions(table_path), reverse=True)
         for version in candidates:
             if path_exists(self.spark, f"{_version_dir(table_path, version)}/{COMMIT_MARKER}"):
                 return version
@@ -123,10 +116,8 @@ class Lake:
         its commit marker makes it current.
         """
         table_path = self.path(layer, table)
-        existing = [int(name[1:]) for name in list_children(self.spark, table_path)
-                    if name.startswith(VERSION_PREFIX) and name[1:].isdigit()]
         # Past the newest folder, committed or not: an abandoned write is never reused.
-        target = _version_dir(table_path, max(existing, default=0) + 1)
+        target = _version_dir(table_path, max(self._versions(table_path), default=0) + 1)
 
         def _write(frame: DataFrame) -> None:
             writer = frame.write.mode("errorifexists")
