@@ -114,7 +114,11 @@ def customer_ltv_approx(orders: DataFrame, fulfilled: Sequence[str] = FULFILLED,
 
 
 def headline_kpis(kpis: DataFrame) -> DataFrame:
-    """The latest month's revenue, orders, customers and mean order value (rounded)."""
+    """The latest month's revenue, orders, customers and mean order value (rounded).
+
+    Needs only ``year_month`` and the monthly order measures, so callers may pass
+    ``monthly_order_metrics`` with a ``year_month`` label instead of the full KPI table.
+    """
     latest = kpis.orderBy(F.col("year_month").desc()).limit(1)
     return latest.select(
         "year_month",

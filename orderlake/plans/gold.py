@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions import year_month_label
 from orderlake.operators import cohorts, kpis, rfm, star
 from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized, store_snapshot
 from orderlake.plans.silver import SilverFrames
@@ -47,6 +48,11 @@ class GoldFrames:
         orders = materialized(self.silver.orders())
         return kpis.monthly_kpis(orders, kpis.fact_grain(self.silver.order_lines(), orders))
 
+    def monthly_order_metrics(self) -> DataFrame:
+        """The order measures of the monthly KPIs alone (what the headline needs)."""
+        return (kpis.monthly_order_metrics(self.silver.orders())
+                .withColumn("year_month", year_month_label("order_year", "order_month")))
+
     def cohort_retention(self) -> DataFrame:
         return cohorts.cohort_retention(self.booked_orders())
 
@@ -182,7 +188,7 @@ def customer_ltv_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, orders, customers and mean order value of the latest booked month."""
     ctx = JobContext.create(spark, source_dir)
-    return kpis.headline_kpis(GoldFrames(ctx).monthly_kpis())
+    return kpis.headline_kpis(GoldFrames(ctx).monthly_order_metrics())
 
 
 def kpi_series(spark: SparkSession, source_dir: str) -> DataFrame:

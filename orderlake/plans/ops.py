@@ -108,7 +108,7 @@ def dashboard_overview(spark: SparkSession, source_dir: str,
     others as single rows.
     """
     ctx = JobContext.create(spark, source_dir, as_of=now)
-    headline = kpis.headline_kpis(GoldFrames(ctx).monthly_kpis())
+    headline = kpis.headline_kpis(GoldFrames(ctx).monthly_order_metrics())
     month = headline.agg(*[F.first(c).alias(c) for c in headline.columns])
     ledger = runs.run_ledger(ctx.table("run_log"))
     week = F.col("started_at") >= F.lit(now).cast("timestamp_ntz") - F.expr("INTERVAL 7 DAYS")
