@@ -59,7 +59,7 @@ def _changed(left_prefix: str, right_prefix: str, tracked: Sequence[str]) -> Col
 
 def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: Sequence[str],
                effective_at: Column, stamp: dict[str, Column] | None = None,
-               version_column: str | None = None) -> DataFrame:
+               version_column: str | None = None, deleted: Column | None = None) -> DataFrame:
     """Apply one batch (one row per key) to a type 2 table.
 
     * A new key opens version 1 at ``effective_at``.
@@ -70,12 +70,17 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
     * Keys absent from the batch, and closed versions, are untouched.
     * With ``version_column`` (a change time), a batch row older than the current version is
       ignored, so a late or replayed row never rolls history back.
+    * With ``deleted`` (a boolean expression over the batch row, such as an erasure flag), a
+      deleted key's current version is closed at ``effective_at`` and no version is opened; a
+      deleted new key adds nothing.
 
     ``stamp`` adds lineage columns (run id, write time) to every row this batch writes.
     """
     stamp = stamp or {}
     value_columns = [c for c in batch.columns]
-    batch = batch.withColumn("_effective_at", effective_at)
+    batch = batch.withColumns({"_effective_at": effective_at,
+                               "_deleted": F.coalesce(deleted, F.lit(False))
+                               if deleted is not None else F.lit(False)})
     out_columns = value_columns + SCD2_COLUMNS + list(stamp)
 
     def opened(prefix: str, version: Column, start: Column) -> Column:
@@ -87,7 +92,8 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
         return F.struct(*fields)
 
     if history is None:
-        rows = batch.select(opened("", F.lit(1), F.col("_effective_at")).alias("r"))
+        rows = batch.where(~F.col("_deleted")).select(
+            opened("", F.lit(1), F.col("_effective_at")).alias("r"))
         return rows.select("r.*").select(*out_columns)
 
     for name in stamp:
@@ -120,9 +126,13 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
     open_next = opened("b_", F.col("c_scd_version") + 1, F.col("b__effective_at"))
     open_first = opened("b_", F.lit(1), F.col("b__effective_at"))
 
+    is_deleted = F.col("b__deleted")
+    nothing = F.filter(F.array(open_first), lambda _: F.lit(False))
     versions = (
         F.when(~has_new | (has_cur & stale), F.array(keep_current))
+         .when(~has_cur & is_deleted, nothing)
          .when(~has_cur, F.array(open_first))
+         .when(is_deleted, F.array(close_current))
          .when(changed, F.array(close_current, open_next))
          .otherwise(F.array(update_in_place)))
     merged = joined.select(F.inline(versions)).select(*out_columns)

@@ -104,8 +104,14 @@ def sla_breaches(ledger: DataFrame, now: datetime, limit: timedelta = timedelta(
                     whole_seconds_between(F.col("started_at"), end).alias("elapsed_seconds")))
 
 
-def recent_errors(errors: DataFrame, limit: int = 50, message_chars: int = 100) -> DataFrame:
-    """Newest logged errors (undated last) with the message cut to ``message_chars``."""
+def recent_errors(errors: DataFrame, limit: int = 50, message_chars: int = 100,
+                  now: datetime | None = None, days: int | None = None) -> DataFrame:
+    """Newest logged errors (undated last) with the message cut to ``message_chars``.
+
+    With ``now`` and ``days``, only errors that occurred at or after ``now - days`` are listed.
+    """
+    if now is not None and days is not None:
+        errors = errors.where(F.col("occurred_at") >= _since(now, days=days))
     return (errors.orderBy(F.col("occurred_at").desc_nulls_last(), F.col("error_id").desc())
             .limit(limit)
             .select("error_id", "occurred_at", "run_id", "pipeline_name", "error_type", "severity",

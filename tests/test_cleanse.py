@@ -147,3 +147,14 @@ def test_order_lines_keep_positive_quantities_and_recompute_totals(spark):
     out = {r.line_id: r.line_total_calc for r in cleanse.order_lines_current(
         spark.createDataFrame(rows, LINE_SCHEMA)).collect()}
     assert out == {1: Decimal("11.50"), 4: None}
+
+
+def test_age_bands_and_missing_age_label(spark):
+    from orderlake.operators.star import dim_customer
+    rows = [customer(1, dob=date(2010, 6, 1)), customer(2, dob=date(1990, 1, 1)),
+            customer(3, dob=None), customer(4, dob=date(1950, 1, 1))]
+    current = cleanse.customers_current(spark.createDataFrame(rows, CUSTOMER_SCHEMA), date(2026, 1, 1))
+    default = {r.customer_id: r.age_group for r in dim_customer(current).collect()}
+    assert default == {1: "18-24", 2: "35-44", 3: "65+", 4: "65+"}
+    labelled = {r.customer_id: r.age_group for r in dim_customer(current, "Unknown").collect()}
+    assert labelled[3] == "Unknown" and labelled[4] == "65+"

@@ -168,3 +168,15 @@ def test_newest_upsert_over_any_split_equals_one_batch(spark, versions, cut):
                                   ["last_modified"])
             state = spark.createDataFrame(state.collect(), state.schema)
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, state.collect()), key=repr)
+
+
+def test_scd2_soft_delete_closes_without_opening(spark):
+    h1 = merge(None, [(1, "rome", "gold", "1", T1), (2, "oslo", "x", None, T1)], T1, spark)
+    batch = spark.createDataFrame([(1, "rome", "gold", "1", T2), (3, "bern", "y", None, T2)],
+                                  SCHEMA)
+    h2 = scd2_merge(h1, batch, "id", TRACKED, F.lit(T2).cast("timestamp_ntz"),
+                    deleted=F.col("id").isin(1, 3))
+    got = {(r.id, r.scd_version): r for r in h2.collect()}
+    assert set(got) == {(1, 1), (2, 1)}
+    assert (got[(1, 1)].is_current, got[(1, 1)].effective_end_date) == (False, T2)
+    assert got[(2, 1)].is_current
