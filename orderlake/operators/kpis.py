@@ -40,15 +40,27 @@ def monthly_order_metrics(orders: DataFrame, booked: Sequence[str] = BOOKED) ->
                  .alias("avg_order_value")))
 
 
-def basket_size(fact: DataFrame) -> DataFrame:
-    """Mean units and lines per order per month, over fact lines of any status.
+def baskets_from_fact(fact: DataFrame) -> DataFrame:
+    """Per order in the sales fact: its month, units and line count."""
+    return (fact.groupBy("order_year", "order_month", "order_id")
+            .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
 
-    Needs only ``order_year, order_month, order_id, quantity`` of the fact, so callers may pass
-    order lines inner-joined to their orders (the fact's row set) without the dimension joins.
+
+def baskets_from_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The same per-order baskets straight from order lines and orders.
+
+    Lines are summed per order first (partially, before the shuffle) and only then meet the
+    orders, so the join runs at order grain instead of line grain. Lines without an order drop
+    out, as they do from the fact.
     """
-    per_order = (fact.groupBy("order_year", "order_month", "order_id")
+    per_order = (lines.groupBy("order_id")
                  .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
-    return (per_order.groupBy("order_year", "order_month")
+    return per_order.join(orders.select("order_id", "order_year", "order_month"), "order_id")
+
+
+def basket_size(baskets: DataFrame) -> DataFrame:
+    """Mean units and lines per order per month, over orders of any status."""
+    return (baskets.groupBy("order_year", "order_month")
             .agg(F.avg("units").cast("double").alias("avg_basket_size"),
                  F.avg("lines").cast("double").alias("avg_basket_lines")))
 
@@ -75,23 +87,16 @@ def customer_value(spend: DataFrame) -> DataFrame:
         F.coalesce(F.col("median").cast("double"), F.lit(0.0)).alias("median_customer_ltv"))
 
 
-def fact_grain(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The sales fact's rows (valid lines that have an order) with the columns basket sizes
-    need."""
-    return lines.select("order_id", "quantity").join(
-        orders.select("order_id", "order_year", "order_month"), "order_id")
-
-
-def monthly_kpis(orders: DataFrame, fact: DataFrame, booked: Sequence[str] = BOOKED,
+def monthly_kpis(orders: DataFrame, baskets: DataFrame, booked: Sequence[str] = BOOKED,
                  fulfilled: Sequence[str] = FULFILLED) -> DataFrame:
     """Monthly booked-order KPIs with basket sizes; all-time customer value on every row.
 
-    ``fact`` is the sales fact or ``fact_grain(lines, orders)``. Months without a booked order
-    have no row. The one-row customer value table is broadcast.
+    ``baskets`` comes from ``baskets_from_fact`` or ``baskets_from_lines``. Months without a
+    booked order have no row. The one-row customer value table is broadcast.
     """
     value = customer_value(customer_spend(orders, fulfilled))
     return (monthly_order_metrics(orders, booked)
-            .join(basket_size(fact), ["order_year", "order_month"], "left")
+            .join(basket_size(baskets), ["order_year", "order_month"], "left")
             .transform(lambda df: attach_one_row(df, value))
             .withColumn("year_month", year_month_label("order_year", "order_month"))
             .select(*MONTHLY_KPI_COLUMNS))

@@ -46,7 +46,7 @@ class GoldFrames:
 
     def monthly_kpis(self) -> DataFrame:
         orders = materialized(self.silver.orders())
-        return kpis.monthly_kpis(orders, kpis.fact_grain(self.silver.order_lines(), orders))
+        return kpis.monthly_kpis(orders, kpis.baskets_from_lines(self.silver.order_lines(), orders))
 
     def monthly_order_metrics(self) -> DataFrame:
         """The order measures of the monthly KPIs alone (what the headline needs)."""

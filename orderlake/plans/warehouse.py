@@ -109,7 +109,8 @@ def gold_stage(ctx: JobContext) -> int:
         "dim_customer": star.dim_customer(customers).withColumns(stamp),
         "dim_product": star.dim_product(products),
         "dim_store": star.dim_store(silver["silver_stores"]),
-        "agg_monthly_kpis": kpis.monthly_kpis(orders, stored_fact).withColumns(stamp),
+        "agg_monthly_kpis": kpis.monthly_kpis(orders, kpis.baskets_from_fact(stored_fact))
+        .withColumns(stamp),
         "cohort_analysis": cohorts.cohort_retention(booked).withColumns(stamp),
         "customer_segments": rfm.rfm_segments(rfm.rfm_metrics(orders, ctx.as_of))
         .withColumns(stamp),
