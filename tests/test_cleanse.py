@@ -14,6 +14,7 @@ CUSTOMER_SCHEMA = (
 T0 = datetime(2025, 1, 1)
 
 
+# Names, addresses and e-mails below are made up for the tests.
 def customer(cid, email="a@b.co", first="ann", last="lee", city="rome", country="it",
              dob=None, modified=T0, landed=T0, tier="gold", gender="f"):
     return (cid, first, last, email, None, None, None, city, country, None, dob, gender, tier,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.merge import (change_log, scd2_from_history, scd2_merge, upsert,
                                        upsert_newest)
 
+# Customer-like rows in these tests (cities, phones) are made up.
 SCHEMA = "id bigint, city string, tier string, phone string, last_modified timestamp_ntz"
 TRACKED = ["city", "tier"]
 T1, T2, T3 = datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 3, 1)
