@@ -59,7 +59,8 @@ def _changed(left_prefix: str, right_prefix: str, tracked: Sequence[str]) -> Col
 
 def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: Sequence[str],
                effective_at: Column, stamp: dict[str, Column] | None = None,
-               version_column: str | None = None, deleted: Column | None = None) -> DataFrame:
+               version_column: str | None = None, deleted: Column | None = None,
+               small_batch: bool = False) -> DataFrame:
     """Apply one batch (one row per key) to a type 2 table.
 
     * A new key opens version 1 at ``effective_at``.
@@ -75,6 +76,12 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
       deleted new key adds nothing.
 
     ``stamp`` adds lineage columns (run id, write time) to every row this batch writes.
+
+    By default current rows and batch meet in one full outer join, which shuffles both. With
+    ``small_batch`` (a day's changes, a micro-batch) they meet in an inner join and two anti
+    joins instead: adaptive execution can broadcast the batch into the first two, so current
+    rows are not shuffled, and finding new keys shuffles only the current keys. Both give the
+    same history.
     """
     stamp = stamp or {}
     value_columns = [c for c in batch.columns]
@@ -104,7 +111,18 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
 
     cur = current.select([F.col(c).alias(f"c_{c}") for c in out_columns])
     new = batch.select([F.col(c).alias(f"b_{c}") for c in batch.columns])
-    joined = cur.join(new, F.col(f"c_{key}") == F.col(f"b_{key}"), "full_outer")
+    on = F.col(f"c_{key}") == F.col(f"b_{key}")
+    if small_batch:
+        joined = cur.join(new, on, "inner")
+        untouched = current.join(batch.select(key), key, "left_anti")
+        fresh = (new.join(current.select(F.col(key).alias(f"c_{key}")), on, "left_anti")
+                 .select(*[F.lit(None).cast(t).alias(f"c_{c}") for c, t in current.dtypes
+                           if c != key],
+                         F.lit(None).cast(dict(current.dtypes)[key]).alias(f"c_{key}"), "*"))
+        joined = joined.unionByName(fresh)
+    else:
+        joined = cur.join(new, on, "full_outer")
+        untouched = None
 
     has_cur = F.col(f"c_{key}").isNotNull()
     has_new = F.col(f"b_{key}").isNotNull()
@@ -136,7 +154,8 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
          .when(changed, F.array(close_current, open_next))
          .otherwise(F.array(update_in_place)))
     merged = joined.select(F.inline(versions)).select(*out_columns)
-    return closed.unionByName(merged)
+    result = closed.unionByName(merged)
+    return result.unionByName(untouched) if untouched is not None else result
 
 
 def scd2_from_history(rows: DataFrame, key: str, tracked: Sequence[str], time_column: str,

@@ -48,11 +48,15 @@ def two_load_batches(ctx: JobContext, first_at: datetime, second_at: datetime):
             load_batch(feed, first_at, None, ctx.as_of))
 
 
-def merge_load(ctx: JobContext, batch: DataFrame, effective_at: datetime) -> DataFrame:
-    """Merge one load into the stored history: close and open versions in one new state."""
+def merge_load(ctx: JobContext, batch: DataFrame, effective_at: datetime,
+               incremental: bool = False) -> DataFrame:
+    """Merge one load into the stored history: close and open versions in one new state.
+
+    ``incremental`` marks a load of recent changes, small next to the history.
+    """
     stored = ctx.lake.read_snapshot(SILVER, HISTORY_TABLE)
     merged = scd2_merge(stored, batch, "customer_id", TRACKED, ts_literal(effective_at),
-                        stamp=ctx.silver_stamp())
+                        stamp=ctx.silver_stamp(), small_batch=incremental)
     ctx.lake.write_snapshot(merged, SILVER, HISTORY_TABLE)
     return ctx.lake.read_snapshot(SILVER, HISTORY_TABLE)
 
@@ -65,7 +69,7 @@ def silver_customers_scd2(spark: SparkSession, source_dir: str, lake_root: str |
     ctx = JobContext.create(spark, source_dir, lake_root, as_of=as_of)
     first, second = two_load_batches(ctx, first_at, second_at)
     merge_load(ctx, first, first_at)
-    return merge_load(ctx, second, second_at).select(*SCD2_OUTPUT)
+    return merge_load(ctx, second, second_at, incremental=True).select(*SCD2_OUTPUT)
 
 
 def scd2_history_replay(spark: SparkSession, source_dir: str,

@@ -68,10 +68,11 @@ def silver_stage(ctx: JobContext) -> int:
     landed = _landed(ctx, CUSTOMERS)
     if landed is not None:
         batch = clean_customer_rows(newest_versions(landed, CUSTOMERS), ctx.as_of)
-        merged = scd2_merge(ctx.lake.read_snapshot(SILVER, HISTORY_TABLE),
-                            batch.select(*CUSTOMER_COLUMNS), "customer_id", TRACKED,
+        history = ctx.lake.read_snapshot(SILVER, HISTORY_TABLE)
+        merged = scd2_merge(history, batch.select(*CUSTOMER_COLUMNS), "customer_id", TRACKED,
                             F.lit(ctx.started_at).cast("timestamp_ntz"),
-                            stamp=ctx.silver_stamp(), version_column="last_modified")
+                            stamp=ctx.silver_stamp(), version_column="last_modified",
+                            small_batch=history is not None)
         written += ctx.lake.write_snapshot(merged, SILVER, HISTORY_TABLE)
     return written
 

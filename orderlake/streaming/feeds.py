@@ -144,7 +144,7 @@ def stream_scd2_customers(spark: SparkSession, source_dir: str, lake_root: str |
         stored = ctx.lake.read_snapshot(SILVER, "silver_customers")
         merged = scd2_merge(stored, rows.select(*CUSTOMER_COLUMNS), "customer_id", TRACKED,
                             F.col("last_modified"), stamp=ctx.silver_stamp(),
-                            version_column="last_modified")
+                            version_column="last_modified", small_batch=stored is not None)
         ctx.lake.write_snapshot(merged, SILVER, "silver_customers")
         ledger.mark(batch_id)
 

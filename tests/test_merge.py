@@ -181,3 +181,16 @@ def test_scd2_soft_delete_closes_without_opening(spark):
     assert set(got) == {(1, 1), (2, 1)}
     assert (got[(1, 1)].is_current, got[(1, 1)].effective_end_date) == (False, T2)
     assert got[(2, 1)].is_current
+
+
+def test_small_batch_merge_equals_full_outer_merge(spark):
+    h1 = merge(None, [(k, f"c{k % 3}", "t", None, T1) for k in range(1, 30)], T1, spark)
+    batch_rows = [(k, f"c{k % 2}", "t", "p", T2) for k in range(20, 40)]
+    batch = spark.createDataFrame(batch_rows, SCHEMA)
+    kwargs = dict(key="id", tracked=TRACKED, effective_at=F.lit(T2).cast("timestamp_ntz"),
+                  version_column="last_modified", deleted=F.col("id") == 25)
+    full = scd2_merge(h1, batch, **kwargs)
+    small = scd2_merge(h1, batch, small_batch=True, **kwargs)
+    assert rows_of(full) == rows_of(small)
+    current = {r.id for r in small.where("is_current").collect()}
+    assert 25 not in current and set(range(30, 40)) <= current
