@@ -39,13 +39,25 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
 
 
 def upsert_newest(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
-                  version_order: Sequence[str]) -> DataFrame:
+                  version_order: Sequence[str], small_batch: bool = False) -> DataFrame:
     """Upsert where the greatest version by ``version_order`` wins, stored or incoming.
 
     Re-applying a batch, or applying an older version after a newer one, changes nothing.
+    With ``small_batch`` only the stored rows whose keys occur in the batch are ranked against
+    it; the others pass through an anti join (adaptive execution can broadcast the batch keys
+    into both joins, so the stored table is not shuffled).
     """
-    combined = source if target is None else target.unionByName(source, allowMissingColumns=True)
-    return latest_per_key(combined, keys, version_order)
+    if target is None:
+        return latest_per_key(source, keys, version_order)
+    if not small_batch:
+        return latest_per_key(target.unionByName(source, allowMissingColumns=True), keys,
+                              version_order)
+    batch_keys = source.select(*keys).distinct()
+    touched = target.join(batch_keys, list(keys), "left_semi")
+    kept = target.join(batch_keys, list(keys), "left_anti")
+    ranked = latest_per_key(touched.unionByName(source, allowMissingColumns=True), keys,
+                            version_order)
+    return kept.unionByName(ranked, allowMissingColumns=True)
 
 
 def _changed(left_prefix: str, right_prefix: str, tracked: Sequence[str]) -> Column:

@@ -63,7 +63,7 @@ def silver_stage(ctx: JobContext) -> int:
         rows = (clean(newest_versions(landed, feed)).select(*columns, "landed_at")
                 .withColumns(ctx.silver_stamp()))
         stored = store_upsert(ctx, SILVER, feed.silver_table, rows, [feed.key],
-                              version_order=list(feed.version_order))
+                              version_order=list(feed.version_order), small_batch=True)
         written += stored.count()
     landed = _landed(ctx, CUSTOMERS)
     if landed is not None:

@@ -115,7 +115,8 @@ def stream_upsert_orders(spark: SparkSession, source_dir: str, lake_root: str |
             return
         cleaned = clean_order_rows(newest_versions(batch, ORDERS))
         rows = cleaned.select(*ORDER_COLUMNS, "landed_at").withColumns(ctx.silver_stamp())
-        store_upsert(ctx, SILVER, "silver_sales_orders", rows, [ORDERS.key], version_order=order)
+        store_upsert(ctx, SILVER, "silver_sales_orders", rows, [ORDERS.key], version_order=order,
+                     small_batch=True)
         ledger.mark(batch_id)
 
     stream = read_feed_stream(spark, table_path(source_dir, ORDERS.name), max_files_per_trigger)

@@ -166,7 +166,7 @@ def test_newest_upsert_over_any_split_equals_one_batch(spark, versions, cut):
     for part in (second, first):
         if part:
             state = upsert_newest(state, spark.createDataFrame(part, SCHEMA), ["id"],
-                                  ["last_modified"])
+                                  ["last_modified"], small_batch=cut % 2 == 0)
             state = spark.createDataFrame(state.collect(), state.schema)
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, state.collect()), key=repr)
 
