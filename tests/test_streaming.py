@@ -56,3 +56,11 @@ def test_stream_scd2_current_rows_are_the_newest_versions(spark, sf0001, tmp_pat
     assert multiset(current) == multiset(cleaned)
     per_key = history.groupBy("customer_id").agg(F.sum(F.col("is_current").cast("int")).alias("c"))
     assert per_key.where("c <> 1").count() == 0
+
+
+def test_stream_upsert_equals_batch_on_rows_with_nulls_and_repeats(spark, data_root, tmp_path):
+    source = landed_in_files(spark, f"{data_root}/odd", tmp_path, "order_headers", 5)
+    streamed = streams.stream_upsert_orders(spark, source, str(tmp_path / "lake"),
+                                            max_files_per_trigger=1)
+    batch = silver.silver_orders(spark, source, str(tmp_path / "batch"))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
