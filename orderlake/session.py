@@ -24,7 +24,9 @@ def build_session(master: str | None = None, app_name: str = "orderlake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the warehouse defaults (UI off)."""
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # checkpointed intermediate results are removed once nothing references them
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
