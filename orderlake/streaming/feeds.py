@@ -21,7 +21,7 @@ from orderlake.operators.cleanse import (CUSTOMER_COLUMNS, ORDER_COLUMNS, clean_
 from orderlake.operators.merge import SCD2_COLUMNS, scd2_merge
 from orderlake.plans.common import JobContext, store_upsert
 from orderlake.plans.customers import TRACKED
-from orderlake.sources.feeds import CUSTOMERS, ORDERS, table_path
+from orderlake.sources.feeds import CUSTOMERS, FEEDS, ORDERS, table_path
 from orderlake.sources.lake import path_exists
 
 BRONZE = "bronze"
@@ -88,6 +88,29 @@ def stream_ingest_orders(spark: SparkSession, source_dir: str, lake_root: str |
     return spark.read.parquet(target).select(*columns)
 
 
+def stream_ingest_feeds(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream every change feed into its bronze table exactly once; one row per feed.
+
+    Each feed runs as its own checkpointed query, so a restart resumes every feed after its
+    last committed micro-batch. The summary counts the rows each bronze table holds and how
+    many distinct keys they carry.
+    """
+    ctx = JobContext.create(spark, source_dir, lake_root)
+    parts = []
+    for feed in FEEDS:
+        stream = read_feed_stream(spark, table_path(source_dir, feed.name), max_files_per_trigger)
+        target = ingest_stream(ctx, stream, feed.name)
+        parts.append(spark.read.parquet(target).agg(
+            F.lit(feed.name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows_landed"),
+            F.count_distinct(feed.key).alias("distinct_keys")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 class BatchLedger:
     """Batch ids already applied to a table, kept next to it, to skip replays cheaply."""
 

@@ -64,3 +64,13 @@ def test_stream_upsert_equals_batch_on_rows_with_nulls_and_repeats(spark, data_r
                                             max_files_per_trigger=1)
     batch = silver.silver_orders(spark, source, str(tmp_path / "batch"))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_ingest_feeds_lands_every_feed_once(spark, sf0001, tmp_path):
+    lake_root = str(tmp_path / "lake")
+    first = {r.table_name: r for r in streams.stream_ingest_feeds(spark, sf0001, lake_root).collect()}
+    again = {r.table_name: r for r in streams.stream_ingest_feeds(spark, sf0001, lake_root).collect()}
+    for name, row in first.items():
+        source = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        assert row.rows_landed == source.count()
+        assert again[name].rows_landed == row.rows_landed
