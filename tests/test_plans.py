@@ -23,3 +23,22 @@ def test_queries_stay_in_the_jvm(spark, sf001):
                ops.dashboard_overview(spark, sf001), gold.rfm_quantile_scores(spark, sf001)):
         plan = executed(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_incremental_type2_merge_does_not_shuffle_the_history(spark, sf001, tmp_path):
+    from orderlake.functions import ts_literal
+    from orderlake.operators.merge import scd2_merge
+    from orderlake.plans.common import JobContext
+    from orderlake.plans.customers import (FIRST_LOAD_AT, SECOND_LOAD_AT, TRACKED, merge_load,
+                                           two_load_batches)
+    ctx = JobContext.create(spark, sf001, str(tmp_path / "lake"))
+    first, second = two_load_batches(ctx, FIRST_LOAD_AT, SECOND_LOAD_AT)
+    history = merge_load(ctx, first, FIRST_LOAD_AT)
+    merged = scd2_merge(history, second, "customer_id", TRACKED, ts_literal(SECOND_LOAD_AT),
+                        small_batch=True)
+    merged.collect()  # runs this Dataset's own plan, so its adaptive plan is final
+    plan = executed(merged)
+    assert "isFinalPlan=true" in plan
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin") == 3
+    assert "SortMergeJoin" not in final and "FullOuter" not in final
