@@ -42,3 +42,17 @@ def test_incremental_type2_merge_does_not_shuffle_the_history(spark, sf001, tmp_
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in final and "FullOuter" not in final
+
+
+def test_fact_resolves_customers_on_orders_before_meeting_lines(spark, sf001):
+    from orderlake.plans.common import JobContext
+    from orderlake.plans.gold import GoldFrames
+    fact = GoldFrames(JobContext.create(spark, sf001)).fact_sales()
+    lines = fact._jdf.queryExecution().optimizedPlan().toString().split("\n")
+
+    def depth(marker):
+        row = next(l for l in lines if marker in l)
+        return len(row) - len(row.lstrip(" :+-"))
+
+    # the customer join sits inside the order side of the line join, i.e. deeper in the tree
+    assert depth("Join LeftOuter, (customer_id#") > depth("Join Inner, (order_id#")
