@@ -21,7 +21,7 @@ from orderlake.plans.common import JobContext
 from orderlake.session import utc_now
 from orderlake.sources import marks as marks_mod
 from orderlake.sources.compaction import compaction_layout, estimated_row_bytes
-from orderlake.sources.feeds import FEEDS, FEEDS_BY_NAME, ORDER_LINES, ORDERS, Feed
+from orderlake.sources.feeds import FEEDS, ORDER_LINES, ORDERS, Feed
 from orderlake.sources.schema import REPORT_SCHEMA, SchemaValidationError, check_columns
 
 BRONZE = "bronze"
