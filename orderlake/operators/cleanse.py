@@ -47,7 +47,21 @@ DAYS_PER_YEAR = 365.25
 
 
 def newest_versions(df: DataFrame, feed) -> DataFrame:
-    return latest_per_key(df, [feed.key], feed.version_order)
+    """The newest version per key; rows of a feed that tie on all version times are exact copies."""
+    return latest_per_key(df, [feed.key], feed.version_order, break_ties=False)
+
+
+def valid_rows(df: DataFrame, feed) -> DataFrame:
+    """Without products that have no price and lines that have no quantity or price.
+
+    Silver stores such versions too, so that they replace the valid ones they void; readers leave
+    them out.
+    """
+    if feed is PRODUCTS:
+        return df.where(F.col("unit_price") > 0)
+    if feed is ORDER_LINES:
+        return df.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
+    return df
 
 
 # Customers ---------------------------------------------------------------------------------
@@ -111,7 +125,7 @@ def clean_product_rows(df: DataFrame) -> DataFrame:
 
 def products_current(df: DataFrame) -> DataFrame:
     """Newest version per product, kept only when that version has a positive price."""
-    return clean_product_rows(newest_versions(df, PRODUCTS).where(F.col("unit_price") > 0))
+    return clean_product_rows(valid_rows(newest_versions(df, PRODUCTS), PRODUCTS))
 
 
 # Stores ------------------------------------------------------------------------------------
@@ -162,13 +176,12 @@ def orders_current(df: DataFrame) -> DataFrame:
 # Order lines -------------------------------------------------------------------------------
 
 def clean_order_line_rows(df: DataFrame) -> DataFrame:
-    """Keep lines with positive quantity and price; recompute the line total exactly."""
-    return (df.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
-              .withColumn("line_total_calc",
-                          F.round(F.col("quantity") * F.col("unit_price") - F.col("discount_amt"),
-                                  2).cast("decimal(22,2)")))
+    """Recompute the line total exactly."""
+    return df.withColumn("line_total_calc",
+                         F.round(F.col("quantity") * F.col("unit_price") - F.col("discount_amt"),
+                                 2).cast("decimal(22,2)"))
 
 
 def order_lines_current(df: DataFrame) -> DataFrame:
     """Newest version per line; the line is dropped when that version is invalid."""
-    return clean_order_line_rows(newest_versions(df, ORDER_LINES))
+    return clean_order_line_rows(valid_rows(newest_versions(df, ORDER_LINES), ORDER_LINES))

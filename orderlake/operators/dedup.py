@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_desc: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_desc: Sequence[str],
+                   break_ties: bool = True) -> DataFrame:
     """Keep one row per key: the greatest by ``order_desc`` (NULLs sort last).
 
     Rows that tie on every ordering column are ranked by their remaining columns, in column
     order, greatest first, so the same input always keeps the same row, also when a lost task
-    is recomputed. ``row_number() == 1`` over the key lets Spark plan a ``WindowGroupLimit``
+    is recomputed. Without ``break_ties`` rows that tie must be copies of each other; then only the
+    columns that the caller goes on to use are read and shuffled. ``row_number() == 1`` over the key lets Spark plan a ``WindowGroupLimit``
     that drops superseded versions before the shuffle, so only one row per key and map task
     crosses the network.
     """
-    ties = [c for c in df.columns if c not in keys and c not in order_desc]
+    ties = [c for c in df.columns if c not in keys and c not in order_desc] if break_ties else []
     ranking = list(order_desc) + ties
     window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in ranking])
     return (df.withColumn("_version_rank", F.row_number().over(window))

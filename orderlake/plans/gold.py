@@ -7,6 +7,7 @@ return the stored rows; the dashboard views are computed on the fly from the sam
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -98,10 +99,10 @@ def gold_dim_store(spark: SparkSession, source_dir: str, lake_root: str | None =
 
 
 def gold_dim_date(spark: SparkSession, source_dir: str, lake_root: str | None = None,
-                  holidays=tuple(star.DEFAULT_HOLIDAYS), today: date | None = None) -> DataFrame:
+                  holidays: Sequence[date] = (), today: date | None = None) -> DataFrame:
     """Date dimension covering every calendar year that holds an order.
 
-    The year range is read from the orders (one small aggregate); one row per day.
+    ``holidays`` are the days to flag, by default none. The year range is read from the orders (one small aggregate); one row per day.
     """
     ctx = JobContext.create(spark, source_dir, lake_root)
     span = ctx.feed("order_headers").agg(F.min("order_date"), F.max("order_date")).first()

@@ -13,8 +13,7 @@ SELECT calendar_date, CAST(strftime(calendar_date, '%Y%m%d') AS INTEGER) AS date
        'FY' || year(calendar_date) || 'Q' || quarter(calendar_date) AS fiscal_period,
        strftime(calendar_date, '%Y-%m') AS year_month, year(calendar_date) || '-Q' || quarter(calendar_date) AS year_quarter,
        calendar_date = last_day(calendar_date) AS is_month_end,
-       calendar_date IN (DATE '2024-01-01', DATE '2024-03-25', DATE '2024-05-01', DATE '2024-08-15', DATE '2024-10-28',
-                         DATE '2024-12-25', DATE '2024-12-26', DATE '2025-01-01', DATE '2025-03-25', DATE '2025-05-01') AS is_holiday,
+       FALSE AS is_holiday,
        year(calendar_date) = 2026 AND month(calendar_date) = 1 AS is_current_month,
        year(calendar_date) = 2026 AS is_current_year
 FROM days

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleanse import (CUSTOMER_COLUMNS, ORDER_COLUMNS, ORDER_LINE_COLUMNS,
-                                         PRODUCT_COLUMNS, STORE_COLUMNS, customers_current,
-                                         mask_pii, order_lines_current, orders_current,
-                                         products_current, stores_current)
+                                         PRODUCT_COLUMNS, STORE_COLUMNS, clean_order_line_rows,
+                                         clean_product_rows, customers_current, mask_pii,
+                                         newest_versions, order_lines_current, orders_current,
+                                         products_current, stores_current, valid_rows)
 from orderlake.plans.common import REPORT_AS_OF, JobContext, store_upsert
 from orderlake.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, STORES
 
@@ -34,36 +35,36 @@ class SilverFrames:
         self.ctx = ctx
         self.use_stored = use_stored
 
-    def _stored(self, table: str, columns: list[str]) -> DataFrame | None:
+    def _stored(self, feed, columns: list[str]) -> DataFrame | None:
         if not self.use_stored:
             return None
-        stored = self.ctx.lake.read_snapshot(SILVER, table)
+        stored = self.ctx.lake.read_snapshot(SILVER, feed.silver_table)
         if stored is None:
             return None
         if "is_current" in stored.columns:
             stored = stored.where(F.col("is_current"))
-        return stored.select(*columns)
+        return valid_rows(stored, feed).select(*columns)
 
     def customers(self) -> DataFrame:
-        stored = self._stored(CUSTOMERS.silver_table, CUSTOMER_COLUMNS)
+        stored = self._stored(CUSTOMERS, CUSTOMER_COLUMNS)
         if stored is not None:
             return stored
         return customers_current(self.ctx.feed(CUSTOMERS.name), self.ctx.as_of)
 
     def products(self) -> DataFrame:
-        stored = self._stored(PRODUCTS.silver_table, PRODUCT_COLUMNS)
+        stored = self._stored(PRODUCTS, PRODUCT_COLUMNS)
         return stored if stored is not None else products_current(self.ctx.feed(PRODUCTS.name))
 
     def stores(self) -> DataFrame:
-        stored = self._stored(STORES.silver_table, STORE_COLUMNS)
+        stored = self._stored(STORES, STORE_COLUMNS)
         return stored if stored is not None else stores_current(self.ctx.feed(STORES.name))
 
     def orders(self) -> DataFrame:
-        stored = self._stored(ORDERS.silver_table, ORDER_COLUMNS)
+        stored = self._stored(ORDERS, ORDER_COLUMNS)
         return stored if stored is not None else orders_current(self.ctx.feed(ORDERS.name))
 
     def order_lines(self) -> DataFrame:
-        stored = self._stored(ORDER_LINES.silver_table, ORDER_LINE_COLUMNS)
+        stored = self._stored(ORDER_LINES, ORDER_LINE_COLUMNS)
         if stored is not None:
             return stored
         return order_lines_current(self.ctx.feed(ORDER_LINES.name))
@@ -72,7 +73,7 @@ class SilverFrames:
 def _stored(ctx: JobContext, feed, rows: DataFrame, columns: list[str]) -> DataFrame:
     stamped = rows.select(*columns).withColumns(ctx.silver_stamp())
     stored = store_upsert(ctx, SILVER, feed.silver_table, stamped, [feed.key])
-    return stored.select(*columns)
+    return valid_rows(stored, feed).select(*columns)
 
 
 def customers_cleaned(spark: SparkSession, source_dir: str,
@@ -97,7 +98,8 @@ def mask_customer_pii(spark: SparkSession, source_dir: str,
 def silver_products(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Current priced products with normalised text and margin, upserted by product_id."""
     ctx = JobContext.create(spark, source_dir, lake_root)
-    return _stored(ctx, PRODUCTS, SilverFrames(ctx).products(), PRODUCT_COLUMNS)
+    rows = clean_product_rows(newest_versions(ctx.feed(PRODUCTS.name), PRODUCTS))
+    return _stored(ctx, PRODUCTS, rows, PRODUCT_COLUMNS)
 
 
 def silver_stores(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -116,7 +118,8 @@ def silver_order_lines(spark: SparkSession, source_dir: str,
                        lake_root: str | None = None) -> DataFrame:
     """Current valid order lines with the recomputed line total, upserted by line_id."""
     ctx = JobContext.create(spark, source_dir, lake_root)
-    return _stored(ctx, ORDER_LINES, SilverFrames(ctx).order_lines(), ORDER_LINE_COLUMNS)
+    rows = clean_order_line_rows(newest_versions(ctx.feed(ORDER_LINES.name), ORDER_LINES))
+    return _stored(ctx, ORDER_LINES, rows, ORDER_LINE_COLUMNS)
 
 
 def suspicious_orders(spark: SparkSession, source_dir: str) -> DataFrame:

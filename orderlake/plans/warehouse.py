@@ -17,9 +17,10 @@ from orderlake.operators import cohorts, kpis, rfm, star
 from orderlake.operators.cleanse import (CUSTOMER_COLUMNS, ORDER_COLUMNS, ORDER_LINE_COLUMNS,
                                          PRODUCT_COLUMNS, STORE_COLUMNS, clean_customer_rows,
                                          clean_order_line_rows, clean_order_rows,
-                                         clean_product_rows, clean_store_rows, newest_versions)
+                                         clean_product_rows, clean_store_rows, newest_versions,
+                                         valid_rows)
 from orderlake.operators.merge import scd2_merge
-from orderlake.plans.bronze import BRONZE, run_ingest
+from orderlake.plans.bronze import BRONZE, META, run_ingest
 from orderlake.plans.common import REPORT_AS_OF, JobContext, store_upsert
 from orderlake.plans.customers import HISTORY_TABLE, TRACKED
 from orderlake.plans.quality import run_suite
@@ -27,46 +28,63 @@ from orderlake.session import utc_now
 from orderlake.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, STORES
 
 SILVER, GOLD = "silver", "gold"
+MERGED_TABLE = "merged_runs"  # which runs' landed rows silver holds, by feed
 STAGE_SCHEMA = ("stage string, status string, rows bigint, message string, "
                 "started_at timestamp_ntz, finished_at timestamp_ntz")
 
 
-def _landed(ctx: JobContext, feed) -> DataFrame | None:
-    """The rows this run landed in bronze: the extraction month's partition, this run id."""
+def _unmerged(ctx: JobContext, feed) -> tuple[DataFrame, list[str]] | None:
+    """The bronze rows that silver has not merged yet, and the runs that landed them.
+
+    Runs count as merged once silver has stored them, so what an earlier run landed before it
+    failed is merged by the next one. ``None`` if there is nothing to merge.
+    """
     if not ctx.lake.has_table(BRONZE, feed.name):
         return None
-    at = ctx.started_at
-    bronze = ctx.lake.read(BRONZE, feed.name).where(
-        (F.col("_year") == at.year) & (F.col("_month") == at.month)
-        & (F.col("_run_id") == ctx.run_id))
-    return bronze.drop(*[c for c in bronze.columns if c.startswith("_")])
+    bronze = ctx.lake.read(BRONZE, feed.name)
+    runs = {r[0] for r in bronze.select("_run_id").distinct().collect()}  # one value per run
+    if ctx.lake.has_table(META, MERGED_TABLE):
+        merged = ctx.lake.read(META, MERGED_TABLE).where(F.col("table_name") == feed.name)
+        runs -= {r[0] for r in merged.select("run_id").collect()}
+    if not runs:
+        return None
+    landed = bronze.where(F.col("_run_id").isin(*runs))
+    return landed.drop(*[c for c in bronze.columns if c.startswith("_")]), sorted(runs)
+
+
+def _mark_merged(ctx: JobContext, feed, runs: list[str]) -> None:
+    rows = ctx.spark.createDataFrame([(feed.name, run) for run in runs], "table_name string, run_id string")
+    ctx.lake.append(rows, META, MERGED_TABLE)
 
 
 def silver_stage(ctx: JobContext) -> int:
-    """Merge this run's landed rows into the silver tables.
+    """Merge the landed rows that silver lacks into the silver tables.
 
     The merge keeps the newest version per key whether stored or incoming, so feeding only the
-    new batch gives the same state as re-reading all of bronze, at the cost of the batch.
+    new batch gives the same state as re-reading all of bronze, at the cost of the batch. Merging
+    a batch again changes nothing, so a run that stops before marking it can be repeated.
     """
     written = 0
     plans = [
-        (PRODUCTS, lambda df: clean_product_rows(df.where(F.col("unit_price") > 0)),
-         PRODUCT_COLUMNS),
+        (PRODUCTS, clean_product_rows, PRODUCT_COLUMNS),
         (STORES, clean_store_rows, STORE_COLUMNS),
         (ORDERS, clean_order_rows, ORDER_COLUMNS),
         (ORDER_LINES, clean_order_line_rows, ORDER_LINE_COLUMNS),
     ]
     for feed, clean, columns in plans:
-        landed = _landed(ctx, feed)
-        if landed is None:
+        found = _unmerged(ctx, feed)
+        if found is None:
             continue
+        landed, runs = found
         rows = (clean(newest_versions(landed, feed)).select(*columns, "landed_at")
                 .withColumns(ctx.silver_stamp()))
         stored = store_upsert(ctx, SILVER, feed.silver_table, rows, [feed.key],
                               version_order=list(feed.version_order), small_batch=True)
         written += stored.count()
-    landed = _landed(ctx, CUSTOMERS)
-    if landed is not None:
+        _mark_merged(ctx, feed, runs)
+    found = _unmerged(ctx, CUSTOMERS)
+    if found is not None:
+        landed, runs = found
         batch = clean_customer_rows(newest_versions(landed, CUSTOMERS), ctx.as_of)
         history = ctx.lake.read_snapshot(SILVER, HISTORY_TABLE)
         merged = scd2_merge(history, batch.select(*CUSTOMER_COLUMNS), "customer_id", TRACKED,
@@ -74,6 +92,7 @@ def silver_stage(ctx: JobContext) -> int:
                             stamp=ctx.silver_stamp(), version_column="last_modified",
                             small_batch=history is not None)
         written += ctx.lake.write_snapshot(merged, SILVER, HISTORY_TABLE)
+        _mark_merged(ctx, CUSTOMERS, runs)
     return written
 
 
@@ -83,7 +102,7 @@ def stored_silver(ctx: JobContext) -> dict[str, DataFrame]:
     for feed in (PRODUCTS, STORES, ORDERS, ORDER_LINES):
         snapshot = ctx.lake.read_snapshot(SILVER, feed.silver_table)
         if snapshot is not None:
-            tables[feed.silver_table] = snapshot
+            tables[feed.silver_table] = valid_rows(snapshot, feed)
     customers = ctx.lake.read_snapshot(SILVER, HISTORY_TABLE)
     if customers is not None:
         tables["silver_customers"] = customers.where(F.col("is_current"))
@@ -157,6 +176,6 @@ def warehouse_run(spark: SparkSession, source_dir: str, lake_root: str | None =
             report.append((name, "SUCCESS", int(rows or 0), None, started, utc_now()))
         except Exception as exc:  # the run records the failure and skips later stages
             failed = True
-            report.append((name, "FAILED", None, f"{type(exc).__name__}: {exc}"[:1000],
+            report.append((name, "FAILED", None, f"{type(exc).__name__}: {exc}",
                            started, utc_now()))
     return spark.createDataFrame(report, STAGE_SCHEMA)

@@ -62,3 +62,58 @@ def test_gold_jobs_read_the_silver_a_warehouse_run_stored(spark, sf0001, lake_ro
     assert sorted(map(tuple, lake_orders.collect())) == sorted(map(tuple, feed_orders.collect()))
     gate = quality.dq_gate_report(spark, sf0001, lake_root).first()
     assert gate.checks > 0
+
+
+def _source(spark, sf0001, folder, change=None):
+    """A copy of the source tables, with ``change`` applied to each feed's rows."""
+    for feed in FEEDS:
+        df = spark.read.parquet(f"{sf0001}/{feed.name}.parquet")
+        (change(feed, df) if change else df).write.parquet(f"{folder}/{feed.name}.parquet")
+    for name in ("load_marks", "quality_rules"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def _silver(spark, root):
+    from orderlake.plans.common import JobContext
+    stored = warehouse.stored_silver(JobContext.create(spark, "", root))
+    return {name: sorted(str(r) for r in df.drop("_run_id", "_silver_created_at", "valid_from", "customer_sk")
+                         .select(*sorted(set(df.columns) & {"line_id", "quantity", "order_id", "status", "product_id",
+                                                            "unit_price", "customer_id", "city"})).collect())
+            for name, df in stored.items()}
+
+
+def test_rows_of_a_failed_run_reach_silver_later(spark, sf0001, tmp_path, monkeypatch):
+    def fail(ctx):
+        raise OSError("made-up failure")
+
+    root = str(tmp_path / "lake")
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "silver_stage", fail)
+        assert stages(warehouse.warehouse_run(spark, sf0001, root))["silver"].status == "FAILED"
+    assert stages(warehouse.warehouse_run(spark, sf0001, root))["gold"].status == "SUCCESS"
+    warehouse.warehouse_run(spark, sf0001, str(tmp_path / "clean"))
+    assert _silver(spark, root) == _silver(spark, str(tmp_path / "clean"))
+    version = Lake(spark, root).current_version("silver", "silver_sales_orders")
+    warehouse.warehouse_run(spark, sf0001, root)
+    assert Lake(spark, root).current_version("silver", "silver_sales_orders") == version
+
+
+def test_a_voided_line_leaves_silver(spark, sf0001, tmp_path):
+    from orderlake.plans import silver
+    from orderlake.sources.feeds import ORDER_LINES
+    lines = silver.silver_order_lines(spark, sf0001)
+    line = lines.agg(F.min("line_id")).first()[0]
+
+    def void(feed, df):
+        if feed is not ORDER_LINES:
+            return df
+        later = {c: F.col(c) + F.expr("interval 400 days") for c in ("last_modified", "landed_at")}
+        newest = df.where(F.col("line_id") == line).orderBy(F.desc("last_modified")).limit(1)
+        return df.unionByName(newest.withColumns({**later, "quantity": F.lit(0)}))
+
+    changed = _source(spark, sf0001, tmp_path / "source", void)
+    root = str(tmp_path / "lake")
+    silver.silver_order_lines(spark, sf0001, root)
+    found = silver.silver_order_lines(spark, changed, root)
+    assert found.count() == lines.count() - 1 and found.where(F.col("line_id") == line).count() == 0
