@@ -27,6 +27,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 _BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
 _PIECE = 100_000
+_MEMBERS = 2_000
 
 
 def _mask(bits) -> np.uint64:
@@ -127,16 +128,21 @@ def near_links(prints: DataFrame) -> DataFrame:
         """Rows come sorted by place; the last place of a batch may go on in the next one."""
         rest = np.zeros((2, 0), np.int64)
 
-        def found(rows: np.ndarray) -> pa.RecordBatch:
-            a, b = local_forest(*links(*rows.view(np.uint64)))
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+        def found(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+            start = 0
+            while start < rows.shape[1]:  # in small pieces of whole places, as each member has many points
+                end = int(np.searchsorted(rows[0], rows[0, min(start + _MEMBERS, rows.shape[1]) - 1], "right"))
+                a, b = local_forest(*links(*rows[:, start:end].view(np.uint64)))
+                start = end
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
         for batch in batches:
             rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
             whole = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
             rest = rows[:, whole:]
-            yield found(rows[:, :whole])
-        yield found(rest)
+            yield from found(rows[:, :whole])
+        yield from found(rest)
 
     return (prints.select("fingerprint").mapInArrow(emit, "place long, fingerprint long")
             .repartition("place").sortWithinPartitions("place").mapInArrow(meet, "a long, b long"))
