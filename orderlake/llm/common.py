@@ -15,6 +15,15 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def in_small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """``docs`` for a Python function: texts can be long, so few of them go to Python at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= rows:
+        conf.set(setting, str(rows))
+    return docs
+
+
 def full_text(name: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import doc_bucket, read_documents
+from orderlake.llm.common import doc_bucket, in_small_batches, read_documents
 from orderlake.llm.linear import fit_linear, margins, sigmoid
 
 UNKNOWN = "und"
@@ -145,7 +145,7 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None,
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(language, pa.string()), pa.array(score)],
                                                  ["doc_id", "lang_pred", "score"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(run, "doc_id long, lang_pred string, score double"))
 
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import doc_bucket, read_documents
+from orderlake.llm.common import doc_bucket, in_small_batches, read_documents
 from orderlake.session import checkpoint_root, new_run_id
 
 BLOCK_TOKENS = 1_500_000
@@ -121,7 +121,7 @@ def split_blocks(docs: DataFrame, buckets: int) -> DataFrame:
         if keys:
             yield from flush()
 
-    return docs.select("doc_id", "text", "learn").mapInArrow(run, _BLOCK_SCHEMA)
+    return in_small_batches(docs).select("doc_id", "text", "learn").mapInArrow(run, _BLOCK_SCHEMA)
 
 
 def _joined(column: pd.Series, kind: type) -> np.ndarray:

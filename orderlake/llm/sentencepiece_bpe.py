@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import read_documents
+from orderlake.llm.common import in_small_batches, read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"  # stands for a blank in pieces
@@ -162,7 +162,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             if keys:
                 yield flush(keys, texts)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import attach, read_documents, saved
+from orderlake.llm.common import attach, in_small_batches, read_documents, saved
 from orderlake.llm.components import components, local_forest
 
 SHINGLE_WORDS = 3
@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],
                                              ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
 def variants(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

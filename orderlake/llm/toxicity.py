@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import read_documents
+from orderlake.llm.common import in_small_batches, read_documents
 from orderlake.llm.linear import fit_linear, margins, sigmoid
 
 SAMPLE = 4000  # labelled documents that training reads per value of the last category
@@ -140,7 +140,7 @@ def classify_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
                 chances = model.predict(features) if model else np.zeros((len(features), len(names)))
                 yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, chances.T)], ["doc_id", *names])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(run, "doc_id long" + "".join(f", `{n}` double" for n in names)))
 
 
