@@ -31,10 +31,10 @@ def missing_references(children: DataFrame, child_key: str, ref_column: str, par
                        parent_key: str, relation: str) -> DataFrame:
     """Children whose ``ref_column`` matches no parent key, as (relation, child, missing id).
 
-    Parent keys are de-duplicated before the anti join (a partial aggregate on the map side),
-    and the anti join reuses that partitioning.
+    Both sides reach the anti join straight from their shuffle, so that adaptive execution can
+    split a reference that very many children share.
     """
-    keys = parents.select(F.col(parent_key).alias(ref_column)).distinct()
+    keys = parents.select(F.col(parent_key).alias(ref_column))
     return (children.select(child_key, ref_column).join(keys, ref_column, "left_anti")
             .select(F.lit(relation).alias("relation"),
                     F.col(child_key).cast("bigint").alias("child_id"),
@@ -90,12 +90,10 @@ def missed_late_changes(rows: DataFrame, marks: DataFrame) -> DataFrame:
     candidates = rows.where(F.col("last_modified").isNotNull() & F.col("landed_at").isNotNull())
     day_cond = ((F.col("landed_at") > F.col("run_at")) & (F.col("landed_at") <= F.col("next_run"))
                 & (F.col("covered") >= F.col("last_modified")))
-    # The broadcast side has one row per table and calendar day of the load history, a size set
-    # by how long loads have run, not by the data volume.
     b = bounded.select(F.col("table_name").alias("_t"), F.col("day").alias("_d"), "run_at",
                        "next_run", "covered")
     keyed = candidates.withColumn("_day", F.to_date("landed_at"))
-    in_steps = keyed.join(F.broadcast(b), (F.col("table_name") == F.col("_t"))
+    in_steps = keyed.join(b, (F.col("table_name") == F.col("_t"))
                           & (F.col("_day") == F.col("_d")) & day_cond, "left_semi")
     l_steps = last.select(F.col("table_name").alias("_t"), F.col("run_at").alias("_r"),
                           F.col("covered").alias("_c"))

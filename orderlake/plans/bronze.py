@@ -28,6 +28,7 @@ BRONZE = "bronze"
 META = "meta"
 MARKS_TABLE = "load_marks"
 SCHEMA_LOG = "schema_validation_log"
+COMPACTED_LINES = "order_lines_compacted"
 SOURCE_SYSTEM = "order_system"
 SUMMARY_SCHEMA = ("table_name string, rows_extracted bigint, previous_watermark timestamp_ntz, "
                   "new_watermark timestamp_ntz, status string")
@@ -85,7 +86,7 @@ def ingest_feed(ctx: JobContext, feed: Feed, source: DataFrame, extracted_at: da
         new_mark = metrics["mark"] or previous
         status = "SUCCESS" if rows else "SKIPPED"
     mark_row = ctx.spark.createDataFrame(
-        [(feed.name, new_mark, extracted_at, rows, status, extracted_at)], marks_mod.MARKS_SCHEMA)
+        [(feed.name, new_mark, extracted_at, rows, status, utc_now())], marks_mod.MARKS_SCHEMA)
     ctx.lake.append(mark_row, META, MARKS_TABLE)
     return feed.name, rows, previous, new_mark, status
 
@@ -166,21 +167,21 @@ def schema_validation_log(spark: SparkSession, source_dir: str,
 
 def compact_bronze_files(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                          target_bytes: int | None = None) -> DataFrame:
-    """Land order lines in bronze by landing month, then rewrite them into few large files.
+    """Rewrite the stored order lines into few large files per landing month.
 
-    The compacted copy is a new version of the compacted table; it becomes visible only once
-    all of its files are written. Returns the compacted table as read back.
+    A lake without the table first gets it from the feed; later calls only rewrite what is
+    stored. The new files are the table's next state, which readers open once all of them are
+    written. Returns the table as read back.
     """
     ctx = JobContext.create(spark, source_dir, lake_root)
     landed = ctx.feed(ORDER_LINES.name).withColumns(
         {"_year": F.year("landed_at"), "_month": F.month("landed_at")})
-    raw_path = ctx.lake.path(BRONZE, ORDER_LINES.name)
-    rows = ctx.lake.append(landed, BRONZE, ORDER_LINES.name, partition_by=["_year", "_month"])
-    stored = ctx.lake.read(BRONZE, ORDER_LINES.name)
+    months = ["_year", "_month"]
+    if ctx.lake.current_version(BRONZE, COMPACTED_LINES) is None:
+        ctx.lake.write_snapshot(landed, BRONZE, COMPACTED_LINES, partition_by=months)
+    stored = ctx.lake.read_snapshot(BRONZE, COMPACTED_LINES, landed.schema)
+    row_bytes = estimated_row_bytes(spark, ctx.lake.snapshot_path(BRONZE, COMPACTED_LINES), stored.count())
     kwargs = {"target_bytes": target_bytes} if target_bytes else {}
-    layout = compaction_layout(spark, stored, ["_year", "_month"],
-                               estimated_row_bytes(spark, raw_path, rows),
-                               sort_columns=["line_id"], **kwargs)
-    ctx.lake.write_snapshot(layout, BRONZE, ORDER_LINES.name + "_compacted",
-                            partition_by=["_year", "_month"])
-    return ctx.lake.read_snapshot(BRONZE, ORDER_LINES.name + "_compacted").select(*stored.columns)
+    layout = compaction_layout(spark, stored, months, row_bytes, sort_columns=[*months, "line_id"], **kwargs)
+    ctx.lake.write_snapshot(layout, BRONZE, COMPACTED_LINES, partition_by=months)
+    return ctx.lake.read_snapshot(BRONZE, COMPACTED_LINES, landed.schema).select(*landed.columns)

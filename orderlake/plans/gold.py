@@ -74,7 +74,7 @@ def _gold_table(ctx: JobContext, table: str, rows: DataFrame, stamped: bool,
         # partition folder gets a few well-sized files instead of one file per task.
         rows = rows.hint("rebalance", *partition_by)
         ctx.lake.write_snapshot(rows, GOLD, table, partition_by=partition_by)
-        return ctx.lake.read_snapshot(GOLD, table).select(*columns)
+        return ctx.lake.read_snapshot(GOLD, table, rows.schema).select(*columns)
     return store_snapshot(ctx, GOLD, table, rows).select(*columns)
 
 
@@ -98,6 +98,15 @@ def gold_dim_store(spark: SparkSession, source_dir: str, lake_root: str | None =
     return _gold_table(ctx, "dim_store", star.dim_store(SilverFrames(ctx, use_stored=True).stores()), False)
 
 
+def date_dimension(ctx: JobContext, orders: DataFrame, holidays: Sequence[date] = (),
+                   today: date | None = None) -> DataFrame:
+    """One row per day of every calendar year that holds an order; without orders, today alone."""
+    today = today or ctx.as_of.date()
+    first, last = orders.agg(F.min("order_date"), F.max("order_date")).first()
+    span = (date(first.year, 1, 1), date(last.year, 12, 31)) if first else (today, today)
+    return star.dim_date(ctx.spark, *span, holidays, today)
+
+
 def gold_dim_date(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                   holidays: Sequence[date] = (), today: date | None = None) -> DataFrame:
     """Date dimension covering every calendar year that holds an order.
@@ -105,13 +114,7 @@ def gold_dim_date(spark: SparkSession, source_dir: str, lake_root: str | None =
     ``holidays`` are the days to flag, by default none. The year range is read from the orders (one small aggregate); one row per day.
     """
     ctx = JobContext.create(spark, source_dir, lake_root)
-    span = ctx.feed("order_headers").agg(F.min("order_date"), F.max("order_date")).first()
-    if span[0] is None:
-        start = end = ctx.as_of.date()
-    else:
-        start, end = date(span[0].year, 1, 1), date(span[1].year, 12, 31)
-    dim = star.dim_date(spark, start, end, holidays, today or ctx.as_of.date())
-    return _gold_table(ctx, "dim_date", dim, stamped=False)
+    return _gold_table(ctx, "dim_date", date_dimension(ctx, ctx.feed("order_headers"), holidays, today), stamped=False)
 
 
 def gold_fact_sales(spark: SparkSession, source_dir: str, lake_root: str | None = None,

@@ -23,7 +23,8 @@ def orphan_references(spark: SparkSession, source_dir: str,
     version of the parent feed contains."""
     ctx = JobContext.create(spark, source_dir, lake_root)
     frames = SilverFrames(ctx, use_stored=True)
-    orders, lines = materialized(frames.orders()), materialized(frames.order_lines())
+    orders = materialized(frames.orders().select("order_id", "customer_id", "store_id"))
+    lines = materialized(frames.order_lines().select("line_id", "order_id", "product_id"))
     return reconcile.union_all([
         reconcile.missing_references(orders, "order_id", "customer_id", ctx.feed(CUSTOMERS.name),
                                      CUSTOMERS.key, "order_headers.customer_id"),

@@ -23,6 +23,7 @@ from orderlake.operators.merge import scd2_merge
 from orderlake.plans.bronze import BRONZE, META, run_ingest
 from orderlake.plans.common import REPORT_AS_OF, JobContext, store_upsert
 from orderlake.plans.customers import HISTORY_TABLE, TRACKED
+from orderlake.plans.gold import date_dimension
 from orderlake.plans.quality import run_suite
 from orderlake.session import utc_now
 from orderlake.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, STORES
@@ -122,10 +123,11 @@ def gold_stage(ctx: JobContext) -> int:
             .hint("rebalance", "order_year", "order_month"))
     written = ctx.lake.write_snapshot(fact, GOLD, "fact_sales",
                                       partition_by=["order_year", "order_month"])
-    stored_fact = ctx.lake.read_snapshot(GOLD, "fact_sales")
+    stored_fact = ctx.lake.read_snapshot(GOLD, "fact_sales", fact.schema)
     booked = kpis.with_status(orders, kpis.BOOKED)
     stamp = ctx.gold_stamp()
     tables = {
+        "dim_date": date_dimension(ctx, orders),
         "dim_customer": star.dim_customer(customers).withColumns(stamp),
         "dim_product": star.dim_product(products),
         "dim_store": star.dim_store(silver["silver_stores"]),

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v"
 COMMIT_MARKER = "_SUCCESS"
@@ -101,12 +102,20 @@ class Lake:
                 return version
         return None
 
-    def read_snapshot(self, layer: str, table: str) -> DataFrame | None:
-        """The newest committed state of a snapshot table, or ``None`` before the first write."""
+    def snapshot_path(self, layer: str, table: str) -> str | None:
+        """The folder of the newest committed state, or ``None`` before the first write."""
         version = self.current_version(layer, table)
-        if version is None:
+        return None if version is None else _version_dir(self.path(layer, table), version)
+
+    def read_snapshot(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame | None:
+        """The newest committed state of a snapshot table, or ``None`` before the first write.
+
+        Partitioned tables need a ``schema``: an empty one holds no file to take it from.
+        """
+        path = self.snapshot_path(layer, table)
+        if path is None:
             return None
-        return self.spark.read.parquet(_version_dir(self.path(layer, table), version))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def write_snapshot(self, df: DataFrame, layer: str, table: str,
                        partition_by: list[str] | None = None) -> int:

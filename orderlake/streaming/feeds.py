@@ -5,8 +5,8 @@
 * ``stream_upsert_orders``  - merge each micro-batch into the silver order table; the newest
   version per order wins, so the final table equals a batch rebuild whatever the batch
   boundaries, and a replayed batch changes nothing.
-* ``stream_scd2_customers`` - apply each micro-batch to the type 2 customer table, using each
-  row's change time as its effective time and ignoring rows older than the current version.
+* ``stream_scd2_customers`` - apply each micro-batch to the type 2 customer table: every change
+  row counts at its own change time, late ones too, so batch boundaries never show in the result.
 
 All three run with ``trigger(availableNow=True)``: process everything available, then stop.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.cleanse import (CUSTOMER_COLUMNS, ORDER_COLUMNS, clean_customer_rows,
                                          clean_order_rows, newest_versions)
-from orderlake.operators.merge import SCD2_COLUMNS, scd2_merge
+from orderlake.operators.dedup import latest_per_key
+from orderlake.operators.merge import SCD2_COLUMNS, scd2_from_history
 from orderlake.plans.common import JobContext, store_upsert
 from orderlake.plans.customers import TRACKED
 from orderlake.sources.feeds import CUSTOMERS, FEEDS, ORDERS, table_path
@@ -26,6 +27,7 @@ from orderlake.sources.lake import path_exists
 
 BRONZE = "bronze"
 SILVER = "silver"
+CUSTOMER_CHANGES = "customer_changes"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -155,8 +157,10 @@ def stream_scd2_customers(spark: SparkSession, source_dir: str, lake_root: str |
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply each micro-batch of landed customer rows to the type 2 customer table.
 
-    Within a batch the newest row per customer is applied at its own change time; a row older
-    than the customer's current version is ignored, so late rows never roll history back.
+    The change rows are kept next to the table. A micro-batch adds its rows to them and rebuilds
+    the whole history of the customers it touches, at each row's own change time. So a late row
+    takes its place in the past, and a replayed one changes nothing. Rows without a customer id
+    have no history.
     """
     ctx = JobContext.create(spark, source_dir, lake_root)
     ledger = BatchLedger(ctx, "silver_customers_stream")
@@ -164,12 +168,17 @@ def stream_scd2_customers(spark: SparkSession, source_dir: str, lake_root: str |
     def apply(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        rows = clean_customer_rows(newest_versions(batch, CUSTOMERS), ctx.as_of)
+        ctx.lake.append(batch, SILVER, CUSTOMER_CHANGES)
+        touched = batch.select(CUSTOMERS.key).distinct()
+        changes = ctx.lake.read(SILVER, CUSTOMER_CHANGES).join(touched, CUSTOMERS.key, "left_semi")
+        # One row per change time: of rows that share it, the one that landed last.
+        changes = latest_per_key(changes, [CUSTOMERS.key, "last_modified"], ["landed_at"])
+        history = scd2_from_history(clean_customer_rows(changes, ctx.as_of).select(*CUSTOMER_COLUMNS),
+                                    CUSTOMERS.key, TRACKED, "last_modified", stamp=ctx.silver_stamp())
         stored = ctx.lake.read_snapshot(SILVER, "silver_customers")
-        merged = scd2_merge(stored, rows.select(*CUSTOMER_COLUMNS), "customer_id", TRACKED,
-                            F.col("last_modified"), stamp=ctx.silver_stamp(),
-                            version_column="last_modified", small_batch=stored is not None)
-        ctx.lake.write_snapshot(merged, SILVER, "silver_customers")
+        if stored is not None:
+            history = history.unionByName(stored.join(touched, CUSTOMERS.key, "left_anti"))
+        ctx.lake.write_snapshot(history, SILVER, "silver_customers")
         ledger.mark(batch_id)
 
     stream = read_feed_stream(spark, table_path(source_dir, CUSTOMERS.name), max_files_per_trigger)

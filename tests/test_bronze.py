@@ -1,6 +1,7 @@
 """Incremental landing, marks, schema checks and compaction."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,16 @@ def test_an_uncommitted_version_is_never_read_or_reused(spark, tmp_path):
     lake.write_snapshot(spark.createDataFrame([(2,)], "x int"), "silver", "t")
     assert lake.current_version("silver", "t") == 3
     assert [r.x for r in lake.read_snapshot("silver", "t").collect()] == [2]
+
+
+def test_compacting_again_adds_no_row(spark, sf0001, lake_root):
+    first = bronze.compact_bronze_files(spark, sf0001, lake_root).count()
+    again = bronze.compact_bronze_files(spark, sf0001, lake_root)
+    assert again.count() == first == spark.read.parquet(f"{sf0001}/order_lines.parquet").count()
+
+
+def test_a_backdated_ingest_lands_its_rows_once(spark, sf0001, lake_root):
+    day = datetime(2025, 12, 3)
+    first = bronze.bronze_ingest(spark, sf0001, lake_root, extracted_at=day).agg(F.sum("rows_extracted")).first()[0]
+    again = bronze.bronze_ingest(spark, sf0001, lake_root, extracted_at=day).agg(F.sum("rows_extracted")).first()[0]
+    assert first > 0 and again == 0

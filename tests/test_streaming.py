@@ -74,3 +74,17 @@ def test_stream_ingest_feeds_lands_every_feed_once(spark, sf0001, tmp_path):
         source = spark.read.parquet(f"{sf0001}/{name}.parquet")
         assert row.rows_landed == source.count()
         assert again[name].rows_landed == row.rows_landed
+
+
+def test_stream_scd2_history_does_not_depend_on_the_batches(spark, sf0001, tmp_path):
+    columns = [*CUSTOMER_COLUMNS, "effective_start_date", "effective_end_date", "is_current", "scd_version"]
+    whole = streams.stream_scd2_customers(spark, sf0001, str(tmp_path / "whole")).select(*columns)
+    assert whole.agg(F.max("scd_version")).first()[0] > 1
+    source = tmp_path / "late"  # newest changes first, so that nearly every later row is late
+    rows = spark.read.parquet(f"{sf0001}/crm_customers.parquet")
+    middle = rows.agg(F.percentile_approx("last_modified", 0.5)).first()[0]
+    target, parts = str(source / "crm_customers.parquet"), str(tmp_path / "lake")
+    for part in (rows.where(F.col("last_modified") > middle), rows.where(F.col("last_modified") <= middle)):
+        part.coalesce(1).write.mode("append").parquet(target)
+        split = streams.stream_scd2_customers(spark, str(source), parts).select(*columns)
+    assert multiset(split) == multiset(whole)
