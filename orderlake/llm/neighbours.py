@@ -30,11 +30,11 @@ def _nearest(x: np.ndarray, k: int, rows: np.ndarray | None = None) -> np.ndarra
     """The k nearest others of each of the unit vectors ``x`` (or of its ``rows``)."""
     rows = np.arange(len(x)) if rows is None else rows
     found = []
-    for start in range(0, len(rows), 1024):
-        own = rows[start:start + 1024]
+    for start in range(0, len(rows), 256):
+        own = rows[start:start + 256]
         near = x[own] @ x.T
         near[np.arange(len(own)), own] = -np.inf
-        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())  # a view would keep the whole block
     return np.concatenate(found)
 
 
