@@ -5,6 +5,7 @@ the lake and return the result.
 * ``silver``     - current cleaned state per feed, upserted into silver tables.
 * ``customers``  - type 2 customer history, replay and change log.
 * ``gold``       - star schema, KPIs, cohorts, RFM and dashboard views.
+* ``sales``      - sales by store and category, and by the customer's tier.
 * ``quality``    - the rule suite, active rules and the gate.
 * ``ops``        - run, error, metric and quality-log reports and the overview.
 * ``reconcile``  - cross-table checks.

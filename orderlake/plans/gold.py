@@ -7,7 +7,7 @@ return the stored rows; the dashboard views are computed on the fly from the sam
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +19,7 @@ from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized, store
 from orderlake.plans.silver import SilverFrames
 
 GOLD = "gold"
+LOOKUPS = "lookups"
 
 
 class GoldFrames:
@@ -38,9 +39,18 @@ class GoldFrames:
         """
         return self.silver.customers()
 
+    def lookup(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` (one per key) stored in the lake and read back.
+
+        Joined to a plain scan, a hot key's rows can be split by adaptive execution; they cannot
+        where the other side comes from a window or an aggregation.
+        """
+        return store_snapshot(self.ctx, LOOKUPS, name, rows)
+
     def fact_sales(self) -> DataFrame:
-        return star.fact_sales(self.silver.order_lines(), self.silver.orders(),
-                               self.current_customers(), self.silver.products())
+        keys = self.lookup("customer_keys", self.current_customers().select("customer_id", "customer_sk"))
+        costs = self.lookup("product_costs", self.silver.products().select("product_id", "cost_price"))
+        return star.fact_sales(self.silver.order_lines(), self.silver.orders(), keys, costs)
 
     def booked_orders(self) -> DataFrame:
         return kpis.with_status(self.silver.orders(), kpis.BOOKED)
@@ -146,7 +156,21 @@ def gold_customer_segments(spark: SparkSession, source_dir: str, lake_root: str
     return _gold_table(ctx, "customer_segments", GoldFrames(ctx).segments(), stamped=True)
 
 
-# Views computed on the fly -------------------------------------------------------------------
+# Dashboard views -----------------------------------------------------------------------------
+
+def stored_or_built(ctx: JobContext, table: str, build: Callable[[GoldFrames], DataFrame]) -> DataFrame:
+    """A gold table as the lake holds it, or built from silver where it does not."""
+    stored = ctx.lake.read_snapshot(GOLD, table)
+    return build(GoldFrames(ctx)) if stored is None else stored.drop("_gold_created_at")
+
+
+def _retention(ctx: JobContext) -> DataFrame:
+    return stored_or_built(ctx, "cohort_analysis", GoldFrames.cohort_retention)
+
+
+def _segments(ctx: JobContext) -> DataFrame:
+    return stored_or_built(ctx, "customer_segments", GoldFrames.segments)
+
 
 def acquisition_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's acquisition month, first order date and booked order count."""
@@ -154,26 +178,26 @@ def acquisition_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.acquisition_cohorts(GoldFrames(ctx).booked_orders())
 
 
-def cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_matrix(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Cohort-by-offset grid of retention rates (columns M0, M1, ...)."""
-    ctx = JobContext.create(spark, source_dir)
+    ctx = JobContext.create(spark, source_dir, lake_root)
     # The grid's columns depend on the greatest offset, so the small retention table is read
     # twice; it is computed once.
-    return cohorts.cohort_matrix(spark, materialized(GoldFrames(ctx).cohort_retention()))
+    return cohorts.cohort_matrix(spark, materialized(_retention(ctx)))
 
 
-def segment_distribution(spark: SparkSession, source_dir: str,
+def segment_distribution(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                          as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Customers per RFM segment with mean spend, frequency and recency."""
-    ctx = JobContext.create(spark, source_dir, as_of=as_of)
-    return rfm.segment_distribution(GoldFrames(ctx).segments())
+    ctx = JobContext.create(spark, source_dir, lake_root, as_of=as_of)
+    return rfm.segment_distribution(_segments(ctx))
 
 
-def customer_scores(spark: SparkSession, source_dir: str,
+def customer_scores(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                     as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Per-customer RFM listing with spend rounded to cents."""
-    ctx = JobContext.create(spark, source_dir, as_of=as_of)
-    return rfm.customer_scores(GoldFrames(ctx).segments())
+    ctx = JobContext.create(spark, source_dir, lake_root, as_of=as_of)
+    return rfm.customer_scores(_segments(ctx))
 
 
 def rfm_quantile_scores(spark: SparkSession, source_dir: str,
@@ -189,16 +213,16 @@ def customer_ltv_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.customer_ltv_approx(SilverFrames(ctx).orders())
 
 
-def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Revenue, orders, customers and mean order value of the latest booked month."""
-    ctx = JobContext.create(spark, source_dir)
-    return kpis.headline_kpis(GoldFrames(ctx).monthly_order_metrics())
+    ctx = JobContext.create(spark, source_dir, lake_root)
+    return kpis.headline_kpis(stored_or_built(ctx, "agg_monthly_kpis", GoldFrames.monthly_order_metrics))
 
 
-def kpi_series(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_series(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Monthly KPI series for charts, rounded to 2 places."""
-    ctx = JobContext.create(spark, source_dir)
-    return kpis.kpi_series(GoldFrames(ctx).monthly_kpis())
+    ctx = JobContext.create(spark, source_dir, lake_root)
+    return kpis.kpi_series(stored_or_built(ctx, "agg_monthly_kpis", GoldFrames.monthly_kpis))
 
 
 def top_margin_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -212,8 +236,8 @@ def top_margin_products(spark: SparkSession, source_dir: str, k: int = 10) -> Da
                       "product_name", "category", "margin_pct")
 
 
-def cohort_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_listing(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Cohort retention rows in cohort and offset order, for the cohort page."""
-    ctx = JobContext.create(spark, source_dir)
-    return (GoldFrames(ctx).cohort_retention()
+    ctx = JobContext.create(spark, source_dir, lake_root)
+    return (_retention(ctx)
             .orderBy("cohort_year", "cohort_month", "order_period_months"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import kpis, runs
 from orderlake.operators.frames import attach_one_row
 from orderlake.plans.common import REPORT_AS_OF, JobContext
-from orderlake.plans.gold import GoldFrames
+from orderlake.plans.gold import GoldFrames, stored_or_built
 
 
 def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,15 +100,15 @@ def watermark_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs.watermark_status(JobContext.create(spark, source_dir).table("load_marks"))
 
 
-def dashboard_overview(spark: SparkSession, source_dir: str,
+def dashboard_overview(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                        now: datetime = REPORT_AS_OF) -> DataFrame:
     """Exactly one row: latest month's KPIs, last week's runs, latest quality pass percent.
 
     Each part is a one-row global aggregate (NULL when its source is empty), attached to the
     others as single rows.
     """
-    ctx = JobContext.create(spark, source_dir, as_of=now)
-    headline = kpis.headline_kpis(GoldFrames(ctx).monthly_order_metrics())
+    ctx = JobContext.create(spark, source_dir, lake_root, as_of=now)
+    headline = kpis.headline_kpis(stored_or_built(ctx, "agg_monthly_kpis", GoldFrames.monthly_order_metrics))
     month = headline.agg(*[F.first(c).alias(c) for c in headline.columns])
     ledger = runs.run_ledger(ctx.table("run_log"))
     week = F.col("started_at") >= F.lit(now).cast("timestamp_ntz") - F.expr("INTERVAL 7 DAYS")

@@ -56,3 +56,21 @@ def test_fact_resolves_customers_on_orders_before_meeting_lines(spark, sf001):
 
     # the customer join sits inside the order side of the line join, i.e. deeper in the tree
     assert depth("Join LeftOuter, (customer_id#") > depth("Join Inner, (order_id#")
+
+
+def test_hot_customers_and_products_can_be_split_in_the_fact(spark, sf001):
+    """Adaptive execution splits a key only if both sides of its join come straight from a shuffle."""
+    import re
+    from orderlake.plans.common import JobContext
+    from orderlake.plans.gold import GoldFrames
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = executed(GoldFrames(JobContext.create(spark, sf001)).fact_sales())
+    finally:
+        spark.conf.set(setting, before)
+    lines = [re.sub(r"^[\s:+*-]*(\(\d+\) )?", "", line) for line in plan.split("\n")]
+    for key in ("customer_id", "product_id"):
+        sorts = [i for i, line in enumerate(lines) if re.match(rf"Sort \[{key}#\d+L ASC NULLS FIRST\]", line)]
+        assert len(sorts) == 2 and all(lines[i + 1].startswith("Exchange") for i in sorts)

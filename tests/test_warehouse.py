@@ -117,3 +117,15 @@ def test_a_voided_line_leaves_silver(spark, sf0001, tmp_path):
     silver.silver_order_lines(spark, sf0001, root)
     found = silver.silver_order_lines(spark, changed, root)
     assert found.count() == lines.count() - 1 and found.where(F.col("line_id") == line).count() == 0
+
+
+def test_dashboard_views_read_stored_gold(spark, sf0001, lake_root):
+    from orderlake.plans import gold, ops
+    built = [tuple(r) for r in gold.headline_kpis(spark, sf0001).collect()]
+    gold.gold_monthly_kpis(spark, sf0001, lake_root)
+    gold.gold_customer_segments(spark, sf0001, lake_root)
+    stored = gold.headline_kpis(spark, sf0001, lake_root)
+    assert [tuple(r) for r in stored.collect()] == built
+    assert all("/gold/agg_monthly_kpis/" in f for f in stored.inputFiles())
+    assert all("/gold/customer_segments/" in f for f in gold.customer_scores(spark, sf0001, lake_root).inputFiles())
+    assert ops.dashboard_overview(spark, sf0001, lake_root).collect() == ops.dashboard_overview(spark, sf0001).collect()
