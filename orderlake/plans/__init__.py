@@ -9,6 +9,7 @@ the lake and return the result.
 * ``quality``    - the rule suite, active rules and the gate.
 * ``ops``        - run, error, metric and quality-log reports and the overview.
 * ``reconcile``  - cross-table checks.
+* ``runlog``     - the log that warehouse runs keep in their lake.
 * ``warehouse``  - every layer in order.
 * ``evolve``     - appends that add columns.
 

@@ -15,15 +15,16 @@ from orderlake.operators import kpis, runs
 from orderlake.operators.frames import attach_one_row
 from orderlake.plans.common import REPORT_AS_OF, JobContext
 from orderlake.plans.gold import GoldFrames, stored_or_built
+from orderlake.plans.runlog import ERRORS, RUN_LOG, read_log
 
 
-def _ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return runs.run_ledger(JobContext.create(spark, source_dir).table("run_log"))
+def _ledger(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    return runs.run_ledger(read_log(JobContext.create(spark, source_dir, lake_root), RUN_LOG))
 
 
-def run_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_ledger(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """One row per pipeline run with final status, counters and duration."""
-    return _ledger(spark, source_dir).select(*runs.LEDGER_COLUMNS)
+    return _ledger(spark, source_dir, lake_root).select(*runs.LEDGER_COLUMNS)
 
 
 def recent_executions(spark: SparkSession, source_dir: str, limit: int = 50) -> DataFrame:
@@ -59,14 +60,16 @@ def run_duration_series(spark: SparkSession, source_dir: str,
     return runs.run_duration_series(_ledger(spark, source_dir), now)
 
 
-def sla_breaches(spark: SparkSession, source_dir: str, now: datetime = REPORT_AS_OF) -> DataFrame:
+def sla_breaches(spark: SparkSession, source_dir: str, now: datetime = REPORT_AS_OF,
+                 lake_root: str | None = None) -> DataFrame:
     """Runs over the six-hour service level, finished or still running."""
-    return runs.sla_breaches(_ledger(spark, source_dir), now)
+    return runs.sla_breaches(_ledger(spark, source_dir, lake_root), now)
 
 
-def recent_errors(spark: SparkSession, source_dir: str, limit: int = 50) -> DataFrame:
+def recent_errors(spark: SparkSession, source_dir: str, limit: int = 50,
+                  lake_root: str | None = None) -> DataFrame:
     """The newest logged errors with short messages."""
-    return runs.recent_errors(JobContext.create(spark, source_dir).table("error_entries"), limit)
+    return runs.recent_errors(read_log(JobContext.create(spark, source_dir, lake_root), ERRORS), limit)
 
 
 def row_metric_series(spark: SparkSession, source_dir: str,

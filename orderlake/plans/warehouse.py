@@ -25,6 +25,7 @@ from orderlake.plans.common import REPORT_AS_OF, JobContext, store_upsert
 from orderlake.plans.customers import HISTORY_TABLE, TRACKED
 from orderlake.plans.gold import date_dimension
 from orderlake.plans.quality import run_suite
+from orderlake.plans.runlog import log_error, log_stage
 from orderlake.session import utc_now
 from orderlake.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, STORES
 
@@ -152,7 +153,8 @@ def warehouse_run(spark: SparkSession, source_dir: str, lake_root: str | None =
 
     A lake without marks starts with a full load and keeps its own marks from then on, so later
     runs are incremental. ``seed_marks`` instead starts from the source folder's stored marks,
-    for a lake that already holds the earlier history.
+    for a lake that already holds the earlier history. Start, end and errors of every stage are
+    appended to the lake's log, which the run and error reports read when given the lake.
     """
     ctx = JobContext.create(spark, source_dir, lake_root, as_of=as_of)
 
@@ -173,11 +175,14 @@ def warehouse_run(spark: SparkSession, source_dir: str, lake_root: str | None =
         if failed:
             report.append((name, "SKIPPED", None, "an earlier stage failed", started, started))
             continue
+        log_stage(ctx, name, started)
+        rows, message, status = None, None, "SUCCESS"
         try:
-            rows = stage()
-            report.append((name, "SUCCESS", int(rows or 0), None, started, utc_now()))
+            rows = int(stage() or 0)
         except Exception as exc:  # the run records the failure and skips later stages
-            failed = True
-            report.append((name, "FAILED", None, f"{type(exc).__name__}: {exc}",
-                           started, utc_now()))
+            failed, status, message = True, "FAILED", f"{type(exc).__name__}: {exc}"
+            log_error(ctx, name, exc, utc_now())
+        finished = utc_now()
+        log_stage(ctx, name, started, status, finished, rows, message)
+        report.append((name, status, rows, message, started, finished))
     return spark.createDataFrame(report, STAGE_SCHEMA)

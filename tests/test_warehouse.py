@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from orderlake.plans import warehouse
+from orderlake.plans import ops, warehouse
 from orderlake.sources.feeds import FEEDS
 from orderlake.sources.lake import Lake
 
@@ -29,6 +29,8 @@ def test_run_builds_every_layer_and_rerun_adds_nothing(spark, sf0001, lake_root)
     assert lake.read_snapshot("silver", "silver_sales_orders").count() == orders_before
     log = lake.read("meta", "data_quality_log")
     assert log.select("run_id", "layer").distinct().count() == 4
+    ledger = ops.run_ledger(spark, sf0001, lake_root).collect()
+    assert len(ledger) == 10 and all(r.status == "SUCCESS" and r.completed_at for r in ledger)
 
 
 def test_a_failing_stage_skips_the_later_ones(spark, sf0001, tmp_path):
@@ -42,6 +44,10 @@ def test_a_failing_stage_skips_the_later_ones(spark, sf0001, tmp_path):
         spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(source / f"{name}.parquet"))
     report = stages(warehouse.warehouse_run(spark, str(source), str(tmp_path / "lake")))
     assert report["bronze"].status == "FAILED" and "email" in report["bronze"].message
+    ledger = ops.run_ledger(spark, str(source), str(tmp_path / "lake")).collect()
+    assert [(r.pipeline_name, r.status) for r in ledger] == [("bronze", "FAILED")]
+    errors = ops.recent_errors(spark, str(source), lake_root=str(tmp_path / "lake")).collect()
+    assert [r.run_id for r in errors] == [ledger[0].run_id]
     assert all(report[s].status == "SKIPPED" for s in ("silver", "quality_silver", "gold",
                                                        "quality_gold"))
 
@@ -120,7 +126,7 @@ def test_a_voided_line_leaves_silver(spark, sf0001, tmp_path):
 
 
 def test_dashboard_views_read_stored_gold(spark, sf0001, lake_root):
-    from orderlake.plans import gold, ops
+    from orderlake.plans import gold
     built = [tuple(r) for r in gold.headline_kpis(spark, sf0001).collect()]
     gold.gold_monthly_kpis(spark, sf0001, lake_root)
     gold.gold_customer_segments(spark, sf0001, lake_root)
