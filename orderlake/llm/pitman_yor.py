@@ -1,15 +1,16 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Every context is a restaurant where words sit at tables. A context is the ending of the word before:
-its last three bytes, whose parent is the restaurant of its last two bytes, whose parent in turn is
-that of all words. Each table is a customer of the parent restaurant, so contexts that share a parent
-share what they know of rare words. Seatings are sampled by Gibbs sweeps in which all customers of a
-word leave and sit down again, given the other words' tables; scores use the predictive probabilities
-averaged over several seatings.
+Every context is a restaurant where words sit at tables. A context is the whole word before. Its
+parent is the restaurant of that word's last three bytes, whose parent is that of its last two bytes,
+whose parent in turn is that of all words. Each table is a customer of the parent restaurant, so
+contexts that share a parent share what they know of rare words. Seatings are sampled by Gibbs sweeps
+in which all customers of a word leave and sit down again, given the other words' tables; scores use
+the predictive probabilities averaged over several seatings.
 
 The work is spread by word. Blocks of texts send their distinct pairs of word and context to the
 word's bucket, which counts, seats and answers them, and each block adds up its texts' scores. No word
-and no context gathers more than one entry per block.
+and no context gathers more than one entry per block. Contexts grow with the vocabulary, so each has a
+home bucket that adds up its tables over all words and tells the buckets that need them.
 """
 
 from __future__ import annotations
@@ -33,8 +34,7 @@ BLOCK_TOKENS = 1_500_000
 BUCKET_DOCUMENTS = 4_000  # documents of the table per bucket of words
 SWEEPS, SAMPLES = 2, 3  # Gibbs sweeps over all words, and seatings that scores average over
 DISCOUNT, STRENGTH = 0.8, 1.0
-_BITS = 7  # restaurants of two-byte endings, and of three-byte endings below each
-_CONTEXTS = 1 << 2 * _BITS
+ENDINGS = 3, 2, 0  # bytes of the word before that the parents of its restaurant go by, up to the root
 _END = b""  # no word is empty, so this stands for the end of a text
 
 
@@ -50,24 +50,34 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
 
-def _contexts(words: list[bytes]) -> np.ndarray:
-    """The restaurant that each word opens for the word after it."""
-    two, three = (_hashes([w[-n:] for w in words]) & np.uint64((1 << _BITS) - 1) for n in (2, 3))
-    return (two << np.uint64(_BITS) | three).astype(np.uint16)
+def _contexts(words: list[bytes], hashes: np.ndarray) -> np.ndarray:
+    """The restaurant that each word opens for the word after it: 40 bits of hash, then its ending."""
+    endings = np.array([int.from_bytes(w[-3:], "big") for w in words], np.uint64)
+    return hashes >> np.uint64(24) << np.uint64(24) | endings
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    """Counts or places in as few bytes each as the largest needs; see ``_wide``."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _wide(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // size}").astype(np.int64) if size else np.zeros(0, np.int64)
 
 
 def _block_rows(keys: list, learned: list[bool], tokens: np.ndarray, sizes: list[int], words: list[bytes],
                 buckets: int) -> list[dict]:
     """A block's texts (bucket -1) and its messages: one row per bucket of words that it needs."""
-    hashes, context = _hashes(words), _contexts(words)
+    hashes = _hashes(words)
+    contexts, context = np.unique(_contexts(words, hashes), return_inverse=True)
     home = (hashes % np.uint64(buckets)).astype(np.int64)
     rank = np.empty(len(words), np.int64)  # words ordered by bucket and hash
     order = np.lexsort((hashes, home))
     rank[order] = np.arange(len(words))
     first = np.cumsum([0, *sizes[:-1]])
-    before = np.r_[np.uint16(0), context[tokens[:-1]]]
+    before = np.r_[0, context[tokens[:-1]]]
     before[first] = context[words.index(_END)]
-    pairs, which = np.unique(rank[tokens] * _CONTEXTS + before, return_inverse=True)
+    pairs, which = np.unique(rank[tokens] * len(contexts) + before, return_inverse=True)
     seen = np.bincount(which[np.repeat(np.array(learned), sizes)], minlength=len(pairs)).astype(np.uint32)
     text = np.repeat(np.arange(len(sizes)), sizes)
     steps = np.diff(np.sort(text * len(pairs) + which), prepend=0)  # small numbers, stored in two halves
@@ -75,25 +85,26 @@ def _block_rows(keys: list, learned: list[bool], tokens: np.ndarray, sizes: list
     rows = [{"block": block, "bucket": -1, "ids": np.array(keys, np.int64).tobytes(),
              "sizes": np.array(sizes, np.int64).tobytes(), "low": (steps & 0xFFFF).astype(np.uint16).tobytes(),
              "high": (steps >> 16).astype(np.uint32).tobytes()}]
-    word = order[pairs // _CONTEXTS]
+    word = order[pairs // len(contexts)]
     ends = np.searchsorted(home[word], np.arange(buckets + 1))
     for bucket in np.flatnonzero(np.diff(ends)).tolist():
         own = slice(ends[bucket], ends[bucket + 1])
-        names, size = np.unique(pairs[own] // _CONTEXTS, return_counts=True)
+        names, size = np.unique(pairs[own] // len(contexts), return_counts=True)
+        there, place = np.unique(pairs[own] % len(contexts), return_inverse=True)
         rows.append({"block": block, "bucket": bucket, "words": hashes[order[names]].tobytes(),
-                     "repeats": size.astype(np.uint16).tobytes(), "seen": seen[own].tobytes(),
-                     "contexts": (pairs[own] % _CONTEXTS).astype(np.uint16).tobytes()})
+                     "repeats": size.astype(np.uint32).tobytes(), "seen": seen[own].tobytes(),
+                     "contexts": contexts[there].tobytes(), "places": _narrow(place)})
     return rows
 
 
 _BLOCK_SCHEMA = ("block long, bucket int, ids binary, sizes binary, low binary, high binary, "
-                 "words binary, repeats binary, contexts binary, seen binary")
+                 "words binary, repeats binary, contexts binary, places binary, seen binary")
 
 
 def split_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     """``docs`` (doc_id, text, learn) as blocks and messages; see ``_block_rows``."""
     names = [c.split()[0] for c in _BLOCK_SCHEMA.split(", ")]
-    kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 8]
+    kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 9]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def start():
@@ -128,20 +139,30 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _pairs(row, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a message's pairs, and the places of their contexts in ``contexts``."""
+    word = np.repeat(np.frombuffer(row.words, np.uint64), np.frombuffer(row.repeats, np.uint32))
+    there = np.searchsorted(contexts, np.frombuffer(row.contexts, np.uint64))
+    return word, there[_wide(row.places, len(word))]
+
+
 def count_words(messages: DataFrame) -> DataFrame:
-    """Per bucket: its distinct training words, and their contexts and counts, in order of the words."""
+    """Per bucket: its distinct training words, all contexts that blocks ask about, and the training
+    pairs of both with their counts, in order of the words."""
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        contexts = np.unique(_joined(rows["contexts"], np.uint64))
+        word, context = map(np.concatenate, zip(*(_pairs(row, contexts) for row in rows.itertuples())))
         seen = _joined(rows["seen"], np.uint32)
-        word = np.repeat(_joined(rows["words"], np.uint64), _joined(rows["repeats"], np.uint16))[seen > 0]
-        context = _joined(rows["contexts"], np.uint16)[seen > 0]
-        names, which = np.unique(word, return_inverse=True)
-        pairs, place = np.unique(which * _CONTEXTS + context, return_inverse=True)
+        names, which = np.unique(word[seen > 0], return_inverse=True)
+        pairs, place = np.unique(which * len(contexts) + context[seen > 0], return_inverse=True)
         total = np.bincount(place, seen[seen > 0], minlength=len(pairs)).astype(np.int64)
+        repeats = np.bincount(pairs // len(contexts), minlength=len(names)).astype(np.uint32)
         return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "names": [names.tobytes()],
-                             "pairs": [pairs.astype(np.int64).tobytes()], "total": [total.tobytes()]})
+                             "repeats": [repeats.tobytes()], "contexts": [contexts.tobytes()],
+                             "places": [_narrow(pairs % len(contexts))], "total": [_narrow(total)]})
 
-    return (messages.select("bucket", "words", "repeats", "contexts", "seen").groupBy("bucket")
-            .applyInPandas(merge, "bucket int, names binary, pairs binary, total binary"))
+    return (messages.select("bucket", "words", "repeats", "contexts", "places", "seen").groupBy("bucket")
+            .applyInPandas(merge, "bucket int, names binary, repeats binary, contexts binary, places binary, total binary"))
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -164,104 +185,156 @@ def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -
 
 @dataclass
 class Totals:
-    """Customers and tables of every restaurant: endings of three bytes, of two bytes, and the root."""
-    customers: list[np.ndarray]
-    tables: list[np.ndarray]
+    """Training tokens and distinct words, and the restaurants of each of ``ENDINGS``: their endings
+    in order, customers and tables."""
+    tokens: int
     words: int
+    parents: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-    def new_table(self, level: int, at=slice(None)) -> np.ndarray:
-        return STRENGTH + DISCOUNT * self.tables[level][at]
-
-    def room(self, level: int, at=slice(None)) -> np.ndarray:
-        return STRENGTH + self.customers[level][at]
+    def find(self, level: int, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Customers and tables of the restaurants of ``endings``; unknown ones are empty."""
+        known, customers, tables = self.parents[level]
+        if not len(known):
+            return np.zeros(len(endings)), np.zeros(len(endings))
+        at = np.minimum(np.searchsorted(known, endings), len(known) - 1)
+        return customers[at] * (known[at] == endings), tables[at] * (known[at] == endings)
 
 
 class Seating:
-    """The tables of one bucket's words in all restaurants, and the probabilities that follow."""
-
-    def __init__(self, names: np.ndarray, pairs: np.ndarray, total: np.ndarray, totals: Totals, seed: int):
-        self.rng, self.totals, self.pairs, self.total = np.random.default_rng(seed), totals, pairs, total
-        self.context = pairs % _CONTEXTS
-        self.group_keys, self.group = np.unique(pairs >> _BITS, return_inverse=True)  # word and two-byte ending
-        self.parent, self.word = self.group_keys % (1 << _BITS), self.group_keys >> _BITS
-        self.size = len(names)
+    """The tables of one bucket's words in all restaurants, and the probabilities that follow.
+
+    Lists go from the contexts up to the root. ``rows`` are the bucket's counts and, once there are
+    ``totals``, the answers of its contexts' homes.
+    """
+
+    def __init__(self, rows: pd.DataFrame, totals: Totals | None, seed: int):
+        row = next(rows[rows["total"].notna()].itertuples())
+        self.rng = np.random.default_rng(seed + row.bucket)
+        repeats = np.frombuffer(row.repeats, np.uint32)
+        word = np.repeat(np.arange(len(repeats)), repeats)
+        self.words = len(repeats)
+        self.total = _wide(row.total, len(word))
+        self.restaurants = [np.frombuffer(row.contexts, np.uint64)]
+        self.up = []  # the place of each restaurant's parent
+        for size in ENDINGS:
+            endings, up = np.unique(self.restaurants[-1] & np.uint64((1 << 8 * size) - 1), return_inverse=True)
+            self.restaurants.append(endings)
+            self.up.append(up)
+        self.keys = [word * len(self.restaurants[0]) + _wide(row.places, len(word))]
+        self.group = []  # the place of each pair's word in the parent restaurant
+        for up, below, above in zip(self.up, self.restaurants, self.restaurants[1:]):
+            word, place = np.divmod(self.keys[-1], len(below))
+            keys, group = np.unique(word * len(above) + up[place], return_inverse=True)
+            self.keys.append(keys)
+            self.group.append(group)
+        self.place = [keys % len(r) for keys, r in zip(self.keys, self.restaurants)]
         # To begin with, every word has one table wherever it occurs.
-        self.tables = [np.ones(len(pairs)), np.ones(len(self.group_keys)), np.ones(self.size)]
-        self._predict()
+        self.tables = [np.ones(len(keys), np.int64) for keys in self.keys]
+        if totals:
+            homes = rows[rows["total"].isna()].sort_values("home")
+            sums = [(_joined(homes["customers"], np.uint32), _joined(homes["tables"], np.uint32)),
+                    *(totals.find(level, r) for level, r in enumerate(self.restaurants[1:]))]
+            self.room = [STRENGTH + customers for customers, _ in sums]
+            self.new_table = [STRENGTH + DISCOUNT * tables for _, tables in sums]
+            self.any_word = 1 / (totals.words + 1)
+            self._predict()
+
+    def guests(self, level: int) -> np.ndarray:
+        """Customers of each word in each restaurant: its tokens, or its tables one level below."""
+        if level == 0:
+            return self.total
+        return np.bincount(self.group[level - 1], self.tables[level - 1], len(self.keys[level])).astype(np.int64)
+
+    def _above(self, level: int) -> np.ndarray | float:
+        return self.chance[level + 1][self.group[level]] if level < len(ENDINGS) else self.any_word
 
     def _predict(self) -> None:
-        t, totals = self.tables, self.totals
-        guests = [self.total, np.bincount(self.group, t[0], len(self.group_keys)), np.bincount(self.word, t[1], self.size)]
-        self.guests = guests
-        self.root = (guests[2] - DISCOUNT * t[2] + totals.new_table(2, 0) / (totals.words + 1)) / totals.room(2, 0)
-        self.middle = ((guests[1] - DISCOUNT * t[1] + totals.new_table(1, self.parent) * self.root[self.word])
-                       / totals.room(1, self.parent))
-        self.leaf = ((guests[0] - DISCOUNT * t[0] + totals.new_table(0, self.context) * self.middle[self.group])
-                     / totals.room(0, self.context))
+        self.chance = [np.zeros(0)] * len(self.keys)
+        for level in reversed(range(len(self.keys))):
+            place = self.place[level]
+            self.chance[level] = ((self.guests(level) - DISCOUNT * self.tables[level]
+                                   + self.new_table[level][place] * self._above(level)) / self.room[level][place])
 
     def sweep(self) -> None:
         """All customers leave and sit down again, from the narrowest contexts up to the root."""
-        totals = self.totals
-        self.tables[0] = seat(self.total, totals.new_table(0, self.context) * self.middle[self.group], self.rng)
-        guests = np.bincount(self.group, self.tables[0], len(self.group_keys)).astype(np.int64)
-        self.tables[1] = seat(guests, totals.new_table(1, self.parent) * self.root[self.word], self.rng)
-        guests = np.bincount(self.word, self.tables[1], self.size).astype(np.int64)
-        self.tables[2] = seat(guests, np.full(self.size, totals.new_table(2, 0) / (totals.words + 1)), self.rng)
+        for level, place in enumerate(self.place):
+            self.tables[level] = seat(self.guests(level), self.new_table[level][place] * self._above(level), self.rng)
         self._predict()
 
     def probability(self, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Of words (their places here, -1 if unknown) after contexts."""
-        def known(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-            return at, (keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool))
-
-        totals, parent = self.totals, context >> _BITS
-        chance = np.full(len(word), totals.new_table(2, 0) / (totals.words + 1) / totals.room(2, 0))
-        chance[word >= 0] = self.root[word[word >= 0]]
-        for level, keys, value, place, key in (
-                (1, self.group_keys, self.middle, parent, word << _BITS | parent),
-                (0, self.pairs, self.leaf, context, word * _CONTEXTS + context)):
-            chance = chance * totals.new_table(level, place) / totals.room(level, place)
-            at, hit = known(keys, key)
-            chance[hit] = value[at[hit]]
+        """Of words (their places here, -1 if unknown) after contexts (their places here)."""
+        places = [context]
+        for up in self.up:
+            places.append(up[places[-1]])
+        chance = np.full(len(word), self.any_word)
+        for level in reversed(range(len(self.keys))):
+            place, keys = places[level], self.keys[level]
+            chance = chance * self.new_table[level][place] / self.room[level][place]
+            if len(keys):
+                wanted = word * len(self.restaurants[level]) + place
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                chance = np.where(keys[at] == wanted, self.chance[level][at], chance)
         return chance
 
 
-def _open(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return (np.frombuffer(row.names, np.uint64), np.frombuffer(row.pairs, np.int64), np.frombuffer(row.total, np.int64))
-
-
-def _sum_tables(counts: DataFrame, totals: Totals | None, seed: int) -> Totals:
-    """Totals over all buckets after one sweep, or at the start if there are none yet.
-
-    Every restaurant has one number per bucket, and Spark adds them up before the driver sees them.
-    """
-    spread = (_CONTEXTS, 1 << _BITS, 1)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = [np.zeros(n) for n in spread]
-        guests, words = np.zeros(_CONTEXTS), 0
-        for rows in batches:
-            for row in rows.itertuples():
-                names, pairs, total = _open(row)
-                start = Totals([np.zeros(n) for n in spread], [np.zeros(n) for n in spread], 1)
-                own = Seating(names, pairs, total, totals or start, seed + row.bucket)
-                if totals:
-                    own.sweep()
-                for level, place in enumerate((own.context, own.parent, np.zeros(len(names), np.int64))):
-                    sums[level] += np.bincount(place, own.tables[level], spread[level])
-                guests += np.bincount(own.context, total, _CONTEXTS)
-                words += len(names)
-        for level, found in enumerate([*sums, guests, np.array([words])]):
-            at = np.flatnonzero(found)
-            yield pd.DataFrame({"level": level, "place": at, "n": found[at].astype(np.int64)})
-
-    found = (counts.mapInPandas(run, "level int, place int, n long").groupBy("level", "place")
-             .agg(F.sum("n").alias("n")).toPandas())
-    read = lambda level, size: np.bincount(found["place"][found["level"] == level], found["n"][found["level"] == level], size)
-    tables = [read(level, n) for level, n in enumerate(spread)]
-    guests = [read(3, _CONTEXTS), tables[0].reshape(-1, 1 << _BITS).sum(axis=1), tables[1].sum(keepdims=True)]
-    return Totals(guests, tables, int(read(4, 1)[0]))
+_SUMS_SCHEMA = ("bucket int, home int, contexts binary, level int, ending long, "
+                "customers binary, tables binary, guests long, taken long")
+
+
+def _sums(seating: Seating, bucket: int, buckets: int) -> pd.DataFrame:
+    """One bucket's customers and tables: those of contexts for their homes, of endings one by one."""
+    size = [len(r) for r in seating.restaurants]
+    taken = [np.bincount(p, t, n).astype(np.int64) for p, t, n in zip(seating.place, seating.tables, size)]
+    guests = [np.bincount(p, seating.guests(level), n).astype(np.int64)
+              for level, (p, n) in enumerate(zip(seating.place, size))]
+    contexts = seating.restaurants[0]
+    home = (contexts >> np.uint64(24)) * np.uint64(buckets) >> np.uint64(40)  # rises with the context
+    ends = np.searchsorted(home, np.arange(buckets + 1).astype(np.uint64))
+    parts = [(k, slice(ends[k], ends[k + 1])) for k in np.flatnonzero(np.diff(ends)).tolist()]
+    found = [pd.DataFrame({"home": [k for k, _ in parts], "contexts": [contexts[own].tobytes() for _, own in parts],
+                           "customers": [_narrow(guests[0][own]) for _, own in parts],
+                           "tables": [_narrow(taken[0][own]) for _, own in parts]}),
+             pd.DataFrame({"level": [-1], "ending": [0], "guests": [seating.total.sum()], "taken": [seating.words]})]
+    found += [pd.DataFrame({"level": level, "ending": seating.restaurants[level + 1].astype(np.int64),
+                            "guests": guests[level + 1], "taken": taken[level + 1]}) for level in range(len(ENDINGS))]
+    whole = pd.concat(found).assign(bucket=bucket)
+    kinds = {c: "Int64" for c in ("home", "level", "ending", "guests", "taken")}
+    return whole.astype(kinds)[[c.split()[0] for c in _SUMS_SCHEMA.split(", ")]]
+
+
+def _add_contexts(rows: pd.DataFrame) -> pd.DataFrame:
+    """At the home of contexts: their sums over all buckets, for each bucket in its own order."""
+    asked = [np.frombuffer(c, np.uint64) for c in rows["contexts"]]
+    contexts, place = np.unique(np.concatenate(asked), return_inverse=True)
+    ends = np.cumsum([len(a) for a in asked])[:-1]
+    answer = {"bucket": rows["bucket"], "home": rows["home"]}
+    for name in ("customers", "tables"):
+        own = np.concatenate([_wide(data, len(a)) for data, a in zip(rows[name], asked)])
+        total = np.bincount(place, own, len(contexts)).astype(np.uint32)
+        answer[name] = [part.tobytes() for part in np.split(total[place], ends)]
+    return pd.DataFrame(answer)
+
+
+def _sum_tables(sums: DataFrame) -> tuple[Totals, DataFrame]:
+    """Totals over all buckets: endings, which are few, for the driver, and contexts for the buckets."""
+    found = (sums.where("home is null").groupBy("level", "ending")
+             .agg(F.sum("guests").alias("guests"), F.sum("taken").alias("taken")).orderBy("level", "ending").toPandas())
+    level = lambda n: found[found["level"] == n]
+    parents = [(level(n)["ending"].to_numpy(np.uint64), level(n)["guests"].to_numpy(), level(n)["taken"].to_numpy())
+               for n in range(len(ENDINGS))]
+    contexts = (sums.where("home is not null").select("bucket", "home", "contexts", "customers", "tables")
+                .groupBy("home").applyInPandas(_add_contexts, "bucket int, home int, customers binary, tables binary"))
+    return Totals(int(level(-1)["guests"].sum()), int(level(-1)["taken"].sum()), parents), contexts
+
+
+def _swept(state: DataFrame, totals: Totals, seed: int, buckets: int) -> DataFrame:
+    """The sums of every bucket after one more sweep."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        seating = Seating(rows, totals, seed)
+        seating.sweep()
+        return _sums(seating, rows["bucket"].iloc[0], buckets)
+
+    return state.groupBy("bucket").applyInPandas(run, _SUMS_SCHEMA)
 
 
 def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
@@ -276,25 +349,31 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
     buckets = docs.count() // BUCKET_DOCUMENTS + 8
     rows = _stored(split_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False))
                                             .alias("learn")), buckets))
-    messages = rows.where("bucket >= 0").select("block", "bucket", "words", "repeats", "contexts", "seen")
+    messages = rows.where("bucket >= 0").select("block", "bucket", "words", "repeats", "contexts", "places", "seen")
     counts = _stored(count_words(messages))
-    totals = _sum_tables(counts, None, seed)
-    for sweep in range(SWEEPS):
-        totals = _sum_tables(counts, totals, seed + 7919 * (sweep + 1))
-    tokens = int(totals.customers[0].sum())
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for i, bucket in enumerate(rows["bucket"]):
+                yield _sums(Seating(rows.iloc[i:i + 1], None, seed), bucket, buckets)
+
+    totals, contexts = _sum_tables(_stored(counts.drop("names").mapInPandas(begin, _SUMS_SCHEMA)))
+    for number in range(1, SWEEPS + 1):
+        state = counts.drop("names").unionByName(contexts, allowMissingColumns=True)
+        totals, contexts = _sum_tables(_stored(_swept(state, totals, seed + 7919 * number, buckets)))
+    tokens = totals.tokens
 
     def answer(asked: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
         """For every pair that a block asked about: its log10 probability and the word's count."""
-        names, pairs, total = _open(next(counted.itertuples()))
-        seating = Seating(names, pairs, total, totals, seed + int(counted["bucket"].iloc[0]))
-        known = np.r_[np.bincount(pairs // _CONTEXTS, total, len(names)), 0].astype(np.uint32)
+        row = next(counted[counted["total"].notna()].itertuples())
+        names, contexts = np.frombuffer(row.names, np.uint64), np.frombuffer(row.contexts, np.uint64)
+        seating = Seating(counted, totals, seed)
+        known = np.r_[np.bincount(seating.keys[0] // len(contexts), seating.total, len(names)), 0].astype(np.uint32)
         wanted = []
         for row in asked.itertuples():
-            word = np.frombuffer(row.words, np.uint64)
+            word, context = _pairs(row, contexts)
             at = np.minimum(np.searchsorted(names, word), max(len(names) - 1, 0))
-            at = np.where(names[at] == word, at, -1) if len(names) else np.full(len(word), -1)
-            wanted.append((np.repeat(at, np.frombuffer(row.repeats, np.uint16)),
-                           np.frombuffer(row.contexts, np.uint16).astype(np.int64)))
+            wanted.append((np.where(names[at] == word, at, -1) if len(names) else np.full(len(word), -1), context))
         chances = [np.zeros(len(w)) for w, _ in wanted]
         for _ in range(SAMPLES):
             seating.sweep()
@@ -304,7 +383,8 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
                              "chance": [np.log10(c).astype(np.float32).tobytes() for c in chances],
                              "count": [known[w].tobytes() for w, _ in wanted]})
 
-    answers = (messages.drop("seen").groupBy("bucket").cogroup(counts.groupBy("bucket"))
+    state = counts.unionByName(contexts, allowMissingColumns=True)
+    answers = (messages.drop("seen").groupBy("bucket").cogroup(state.groupBy("bucket"))
                .applyInPandas(answer, "block long, bucket int, chance binary, count binary"))
 
     def add_up(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:

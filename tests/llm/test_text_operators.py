@@ -237,3 +237,14 @@ def test_language_model_probabilities_sum_to_one(spark):
     scores = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs.union(after), F.col("doc_id") < 100).collect()}
     assert 0 < 10 ** scores[100] < 1
     assert sum(10 ** scores[i] for i in range(100, 105)) < 1  # longer texts have the rest
+
+
+def test_language_model_tells_words_with_one_ending_apart(spark):
+    # Made-up words: all first words end alike, and each has its own second word.
+    texts = [f"{i:03}same next{i:03}" for i in range(300)]
+    rows = [(n * 300 + i, t) for n in range(10) for i, t in enumerate(texts)]
+    rows += [(3000 + i, t) for i, t in enumerate(texts)]
+    rows += [(4000 + i, f"{i:03}same next{(i + 1) % 300:03}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs, F.col("doc_id") < 3000).collect()}
+    assert all(scores[3000 + i] > scores[4000 + i] + 1 for i in range(300))
