@@ -193,11 +193,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
             c, q = _matrix(there["embedding"]), _matrix(asked["embedding"])
             length, own = np.linalg.norm(c, axis=1), np.linalg.norm(q, axis=1)
             ids = there["ids"].to_numpy()
-            few = min(len(c), 2 * k + 2)
+            few = min(len(c), k + 1)
             for start in range(0, len(q), 256):
-                near = q[start:start + 256] @ c.T / length
-                best = np.argpartition(-near, few - 1, axis=1)[:, :few]
-                for i, rows in enumerate(best, start):
+                far = -(q[start:start + 256] @ c.T / length)
+                # All that tie with the last place stay, within rounding: exact scores and ids decide below.
+                most = np.partition(far, few - 1, axis=1)[:, few - 1] + 1e-12 * own[start:start + 256]
+                for i, rows in enumerate(map(np.flatnonzero, far <= most[:, None]), start):
                     # Summed in the same order for every pair, so equal vectors have equal scores.
                     score = (q[i] * c[rows]).sum(axis=1) / (own[i] * length[rows])
                     pairs = sorted((-s, v) for s, r in zip(score.tolist(), rows) for v in ids[r])[:k + 1]

@@ -40,3 +40,9 @@ def test_odd_vectors(spark):
                6: [float("inf"), 1.0], 7: [0.0, 2.0], 10: None}
     assert _found(spark, vectors) == {0: [(1, 1, 1.0), (2, 7, 0.0)]}
     assert _found(spark, {0: None}) == {}
+
+
+def test_ties_of_many_different_vectors_go_to_the_smallest_ids(spark):
+    vectors = {0: [1.0, 0.0]} | {i: [2.0 ** (i * 7 % 41 - 20)] * 2 for i in range(101, 142)}
+    found = _found(spark, vectors)
+    assert [v for _, v, _ in found[0]] == [101, 102, 103, 104, 105]
