@@ -220,10 +220,8 @@ def near_words(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.
 # Variants and their forms --------------------------------------------------------------------
 
 def _learn_cells(words: DataFrame, number: int) -> dict[int, Cells]:
-    """By length, the cells of the ``number`` words, learned from at most ``SAMPLE`` of them."""
-    sample = words.select("word")
-    if number > SAMPLE:
-        sample = sample.orderBy(F.xxhash64("word")).limit(SAMPLE)
+    """By length, the cells of the ``number`` words, learned from about ``SAMPLE`` of them, by hash."""
+    sample = words.where(F.pmod(F.xxhash64("word"), F.lit(-(-number // SAMPLE) or 1)) == 0).select("word")
     found = sample.toPandas()["word"]
     most = CELL_WORDS * min(1.0, SAMPLE / max(number, 1))
     return {length: Cells.learn(letter_counts(own.to_numpy()), most) for length, own in found.groupby(found.str.len())}

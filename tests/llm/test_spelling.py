@@ -75,9 +75,10 @@ def plain(texts: dict[int, str | None]) -> dict[str, tuple]:
     return result
 
 
-@pytest.mark.parametrize("cell_words", [30, 20_000])
-def test_groups_equal_a_plain_version(spark, monkeypatch, cell_words):
+@pytest.mark.parametrize("cell_words, sample", [(30, 100), (20_000, 200_000)])
+def test_groups_equal_a_plain_version(spark, monkeypatch, cell_words, sample):
     monkeypatch.setattr(spelling, "CELL_WORDS", cell_words)  # small cells exercise the upper tree
+    monkeypatch.setattr(spelling, "SAMPLE", sample)
     texts = {1: None, 2: "", 3: "12 34", 4: "short a b", 5: "Êtreîntê " * 3}
     words = family(350)
     chain = ["kettles", "kettlez", "kettlzz", "kettzzz"]
