@@ -57,15 +57,18 @@ def cohort_retention(booked_orders: DataFrame) -> DataFrame:
                     percent("active_customers", "cohort_size", 2).alias("retention_rate")))
 
 
+MATRIX_MONTHS = 36  # offsets that the grid always has
+
+
 def cohort_matrix(spark: SparkSession, retention: DataFrame) -> DataFrame:
     """Cohort-by-offset grid: one row per cohort, column ``Mk`` = retention at offset k.
 
-    Columns run from M0 to the greatest offset present; gaps are NULL. The column list depends
-    on the data, so the greatest offset is read first (one small aggregate over the cohort
-    table, which has at most cohorts x offsets rows).
+    Columns run from M0 to M35, or to the greatest offset present if that is greater; gaps are NULL.
+    That offset is read first (one small aggregate over the cohort table, which has at most
+    cohorts x offsets rows).
     """
     top = retention.agg(F.max("order_period_months")).first()[0]
-    offsets = list(range(0, (top if top is not None else -1) + 1))
+    offsets = list(range(max(MATRIX_MONTHS, (top or 0) + 1)))
     grid = (retention.groupBy("cohort_label")
             .pivot("order_period_months", offsets)
             .agg(F.first("retention_rate")))

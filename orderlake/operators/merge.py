@@ -75,7 +75,7 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
                small_batch: bool = False) -> DataFrame:
     """Apply one batch (one row per key) to a type 2 table.
 
-    * A new key opens version 1 at ``effective_at``.
+    * A new key opens version 1 at ``effective_at``; one with closed versions only opens the next.
     * A key whose tracked columns differ (NULL-safely) from its current version closes that
       version at ``effective_at`` and opens version + 1 with the batch values, in the same pass.
     * Otherwise the current version takes every batch value in place, keeping its version number
@@ -120,6 +120,9 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
             history = history.withColumn(name, F.lit(None).cast("string"))
     closed = history.where(~F.col("is_current")).select(*out_columns)
     current = history.where(F.col("is_current")).select(*out_columns)
+    closed_versions = (closed.select(key, "scd_version").join(batch.select(key), key, "left_semi")
+                       .groupBy(key).agg(F.max("scd_version").alias("_closed_version")))
+    batch = batch.join(closed_versions, key, "left")
 
     cur = current.select([F.col(c).alias(f"c_{c}") for c in out_columns])
     new = batch.select([F.col(c).alias(f"b_{c}") for c in batch.columns])
@@ -154,7 +157,7 @@ def scd2_merge(history: DataFrame | None, batch: DataFrame, key: str, tracked: S
         *[col.alias(name) for name, col in stamp.items()])
     update_in_place = opened("b_", F.col("c_scd_version"), F.col("c_effective_start_date"))
     open_next = opened("b_", F.col("c_scd_version") + 1, F.col("b__effective_at"))
-    open_first = opened("b_", F.lit(1), F.col("b__effective_at"))
+    open_first = opened("b_", F.coalesce("b__closed_version", F.lit(0)) + 1, F.col("b__effective_at"))
 
     is_deleted = F.col("b__deleted")
     nothing = F.filter(F.array(open_first), lambda _: F.lit(False))

@@ -72,10 +72,10 @@ def mark_steps(marks: DataFrame) -> DataFrame:
             .drop("wm"))
 
 
-def missed_late_changes(rows: DataFrame, marks: DataFrame) -> DataFrame:
+def behind_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows that landed after a load whose stored mark already covered their change time.
 
-    ``rows`` has ``table_name, key_id, last_modified, landed_at``. A row is missed when some
+    ``rows`` has ``table_name``, ``last_modified``, ``landed_at`` and any other columns. A row is missed when some
     mark of its table has ``last_watermark >= last_modified`` and ``last_run_at < landed_at``,
     that is, when the greatest mark of the loads that ran before the row landed is at least its
     change time. That is an as-of lookup into the small step table of ``mark_steps``: each step
@@ -100,12 +100,48 @@ def missed_late_changes(rows: DataFrame, marks: DataFrame) -> DataFrame:
     after_last = keyed.join(F.broadcast(l_steps), (F.col("table_name") == F.col("_t"))
                             & (F.col("landed_at") > F.col("_r"))
                             & (F.col("_c") >= F.col("last_modified")), "left_semi")
-    missed = in_steps.unionByName(after_last)
+    return in_steps.unionByName(after_last).drop("_day")
+
+
+def missed_late_changes(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows (``table_name, key_id, last_modified, landed_at``) ``behind_marks``, with their delay."""
+    missed = behind_marks(rows, marks)
     micros = F.timestamp_diff("MICROSECOND", F.col("last_modified"), F.col("landed_at"))
     return missed.select("table_name", "key_id", "last_modified", "landed_at",
                          F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))
 
 
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """``key``, ``effect`` for every key whose row differs between two states of a table.
+
+    Both have the same columns and one row per key. ``added``: only ``after`` has the key;
+    ``removed``: only ``before`` has it; ``changed``: any other column differs, where two NULLs are equal.
+    """
+    values = [c for c in after.columns if c != key]
+    old = before.select(key, F.struct(*values).alias("_old"))
+    new = after.select(key, F.struct(*values).alias("_new"))
+    effect = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(~F.col("_old").eqNullSafe(F.col("_new")), "changed"))
+    return old.join(new, key, "full_outer").select(key, effect.alias("effect")).where("effect is not null")
+
+
+def lacking_copies(wanted: DataFrame, present: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` that ``present`` lacks, each as often as it lacks it.
+
+    Equal rows are counted, not matched one by one, so a row repeated very often is one row before it
+    is shuffled. Rows are compared by a SHA-256 digest of all columns of ``wanted``; ``wanted`` is read
+    twice and should be small next to ``present``.
+    """
+    columns = wanted.columns
+    digest = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    counted = wanted.groupBy(*columns).agg(F.count(F.lit(1)).alias("_wanted")).withColumn("_digest", digest)
+    found = (present.select(digest.alias("_digest")).join(counted.select("_digest"), "_digest", "left_semi")
+             .groupBy("_digest").agg(F.count(F.lit(1)).alias("_present")))
+    missing = F.col("_wanted") - F.coalesce("_present", F.lit(0))
+    return (counted.join(found, "_digest", "left").where(missing > 0)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), missing.cast("int")))).select(*columns))
+
+
 def landing_history(rows: DataFrame) -> DataFrame:
     """Per feed and landing day: rows, distinct keys, first and last landing time.
 

@@ -29,7 +29,7 @@ rates AS (
 ), grid AS (
   SELECT l.cohort_label, g.k, c.r
   FROM (SELECT DISTINCT cohort_label FROM rates) l
-  CROSS JOIN (SELECT unnest(generate_series(0, (SELECT max(k) FROM rates))) AS k) g
+  CROSS JOIN (SELECT unnest(generate_series(0, (SELECT greatest(35, max(k)) FROM rates))) AS k) g
   LEFT JOIN rates c ON c.cohort_label = l.cohort_label AND c.k = g.k
 )
 SELECT cohort_label, COLUMNS('^0*([0-9]+)$')::DOUBLE AS 'M\1'

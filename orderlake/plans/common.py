@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from orderlake.functions import ts_literal
 from orderlake.operators.merge import upsert, upsert_newest
 from orderlake.session import apply_session_defaults, fresh_lake_root, new_run_id, utc_now
-from orderlake.sources.feeds import read_feed, read_table
-from orderlake.sources.lake import Lake
+from orderlake.sources.feeds import read_feed, read_table, table_path
+from orderlake.sources.lake import Lake, path_exists
 
 # Instant the reports are computed for. Every job takes ``as_of`` / ``now`` so that another
 # instant can be used; these defaults are the end of the data set's business period.
@@ -43,6 +43,9 @@ class JobContext:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
+    def has_table(self, name: str) -> bool:
+        return path_exists(self.spark, table_path(self.source_dir, name))
+
     def silver_stamp(self) -> dict:
         return {"_run_id": F.lit(self.run_id),
                 "_silver_created_at": ts_literal(self.started_at)}

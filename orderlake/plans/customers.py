@@ -15,7 +15,7 @@ from orderlake.functions import ts_literal
 from orderlake.operators.cleanse import CUSTOMER_COLUMNS, clean_customer_rows, newest_versions
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.merge import SCD2_COLUMNS, change_log, scd2_from_history, scd2_merge
-from orderlake.plans.common import REPORT_AS_OF, JobContext
+from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized
 from orderlake.sources.feeds import CUSTOMERS
 
 SILVER = "silver"
@@ -69,7 +69,8 @@ def silver_customers_scd2(spark: SparkSession, source_dir: str, lake_root: str |
     ctx = JobContext.create(spark, source_dir, lake_root, as_of=as_of)
     first, second = two_load_batches(ctx, first_at, second_at)
     merge_load(ctx, first, first_at)
-    return merge_load(ctx, second, second_at, incremental=True).select(*SCD2_OUTPUT)
+    # Stored first, as the merge meets the history with it in several joins.
+    return merge_load(ctx, materialized(second), second_at, incremental=True).select(*SCD2_OUTPUT)
 
 
 def scd2_history_replay(spark: SparkSession, source_dir: str,

@@ -35,7 +35,7 @@ STAGE_SCHEMA = ("stage string, status string, rows bigint, message string, "
                 "started_at timestamp_ntz, finished_at timestamp_ntz")
 
 
-def _unmerged(ctx: JobContext, feed) -> tuple[DataFrame, list[str]] | None:
+def unmerged_rows(ctx: JobContext, feed) -> tuple[DataFrame, list[str]] | None:
     """The bronze rows that silver has not merged yet, and the runs that landed them.
 
     Runs count as merged once silver has stored them, so what an earlier run landed before it
@@ -74,7 +74,7 @@ def silver_stage(ctx: JobContext) -> int:
         (ORDER_LINES, clean_order_line_rows, ORDER_LINE_COLUMNS),
     ]
     for feed, clean, columns in plans:
-        found = _unmerged(ctx, feed)
+        found = unmerged_rows(ctx, feed)
         if found is None:
             continue
         landed, runs = found
@@ -84,7 +84,7 @@ def silver_stage(ctx: JobContext) -> int:
                               version_order=list(feed.version_order), small_batch=True)
         written += stored.count()
         _mark_merged(ctx, feed, runs)
-    found = _unmerged(ctx, CUSTOMERS)
+    found = unmerged_rows(ctx, CUSTOMERS)
     if found is not None:
         landed, runs = found
         batch = clean_customer_rows(newest_versions(landed, CUSTOMERS), ctx.as_of)

@@ -107,6 +107,12 @@ class Lake:
         version = self.current_version(layer, table)
         return None if version is None else _version_dir(self.path(layer, table), version)
 
+    def superseded_paths(self, layer: str, table: str) -> list[str]:
+        """Folders of all states before the newest committed one. Nothing reads them any more."""
+        current = self.current_version(layer, table)
+        table_path = self.path(layer, table)
+        return [_version_dir(table_path, v) for v in self._versions(table_path) if current is not None and v < current]
+
     def read_snapshot(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The newest committed state of a snapshot table, or ``None`` before the first write.
 

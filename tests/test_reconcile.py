@@ -62,3 +62,19 @@ def test_order_totals_and_missing_references(spark):
     missing = reconcile.missing_references(lines.withColumn("line_id", lines.order_id * 10),
                                            "line_id", "order_id", orders, "order_id", "x")
     assert [(r.child_id, r.missing_id) for r in missing.collect()] == [(50, 5)]
+
+
+def test_lacking_copies_are_counted(spark):
+    schema = "id int, name string"
+    wanted = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "a"), (3, ""), (3, None)], schema)
+    present = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (3, None), (9, "z")], schema)
+    found = reconcile.lacking_copies(wanted, present)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, None), (1, None), (3, "")]
+
+
+def test_table_changes_compare_nulls_safely(spark):
+    schema = "id int, name string, n int"
+    before = spark.createDataFrame([(1, None, 1), (2, "a", None), (3, "b", 3), (4, "c", 4)], schema)
+    after = spark.createDataFrame([(1, None, 1), (2, "a", 2), (3, None, 3), (5, None, None)], schema)
+    found = {r.id: r.effect for r in reconcile.table_changes(before, after, "id").collect()}
+    assert found == {2: "changed", 3: "changed", 4: "removed", 5: "added"}
