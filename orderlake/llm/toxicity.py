@@ -1,6 +1,6 @@
 """Toxicity by a chain of classifiers: each category's model sees the earlier categories' results.
 
-A document's features are the beginnings of its words, hashed. For each category the features that
+A document's features are its words and their beginnings, hashed. For each category the features that
 tell its examples apart are picked and a logistic model is fitted. What earlier models say is an
 input of later ones; for training these inputs are predicted out of fold, so that later models learn
 from predictions as uncertain as those they will meet.
@@ -20,28 +20,41 @@ from orderlake.llm.common import in_small_batches, read_documents
 from orderlake.llm.linear import fit_linear, margins, sigmoid
 
 SAMPLE = 4000  # labelled documents that training reads per value of the last category
-MOST_FEATURES = 1500  # per category
+MOST_FEATURES = 600  # per category
 FOLDS = 3
 _BITS = 20
-_LENGTHS = (4, 5, 8)  # bytes of a word's beginning
-_PIECE = 1_000_000
-
-
-def word_features(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the beginnings of all words of the whole text."""
-    found = [np.zeros(0, np.int64)]
-    text = text or ""
-    for start in range(0, len(text), _PIECE):  # bounds the memory of very long texts
-        data = np.frombuffer(text[start:start + _PIECE].lower().encode() + b" " * 8, np.uint8)
-        letter = (data >= 128) | ((data >= 97) & (data <= 122))
-        first = np.flatnonzero(letter & ~np.r_[False, letter[:-1]])
-        length = np.flatnonzero(letter & ~np.r_[letter[1:], False]) - first + 1
-        eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[first]
-        for size in _LENGTHS:
-            bits = (64 - 8 * np.minimum(length, size)).astype(np.uint64)
-            head = (eight << bits) * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(size)
-            found.append(np.unique((head * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - _BITS)).astype(np.int64))
-    return np.unique(np.concatenate(found))
+_LENGTHS = (4, 5, 6, 7, 8)  # bytes of a word's beginnings
+_BASE = 0x9E3779B97F4A7C15
+_PIECE = 250_000  # characters
+
+
+class WordFeatures:
+    """Sorted distinct hashes of all words of a whole text, and of their beginnings.
+
+    A word's hash is the sum of its bytes times the powers of their places, moved to place 0; such sums
+    over all words of a text are differences of one running sum.
+    """
+
+    def __init__(self):
+        powers = lambda base: np.r_[np.uint64(1), np.cumprod(np.full(4 * _PIECE, base, np.uint64))]
+        self.up, self.down = powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        found = [np.zeros(0, np.int64)]
+        text = text or ""
+        for start in range(0, len(text), _PIECE):  # bounds the memory of very long texts
+            data = np.frombuffer(text[start:start + _PIECE].lower().encode(), np.uint8)
+            running = np.r_[np.uint64(0), np.cumsum(data * self.up[:len(data)], dtype=np.uint64)]
+            letter = (data >= 128) | ((data >= 97) & (data <= 122))
+            first = np.flatnonzero(letter & ~np.r_[False, letter[:-1]])
+            end = np.flatnonzero(letter & ~np.r_[letter[1:], False]) + 1
+            for size in (0, *_LENGTHS):  # 0: the whole word; a beginning is shorter than its word
+                own = slice(None) if size == 0 else end - first > size
+                begin, stop = first[own], end[own] if size == 0 else first[own] + size
+                value = (running[stop] - running[begin]) * self.down[begin] + np.uint64(size)
+                value = (value ^ value >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+                found.append(np.unique(value >> np.uint64(64 - _BITS)).astype(np.int64))
+        return np.unique(np.concatenate(found))
 
 
 @dataclass
@@ -107,6 +120,7 @@ def _train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample
     chosen = labels.where(last).orderBy(order).limit(sample).union(labels.where(~last).orderBy(order).limit(sample))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_features = WordFeatures()
         for batch in batches:
             found = [word_features(t.as_py()).astype(np.int32).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), *batch.columns[1:]], ["x", *categories])
@@ -133,6 +147,7 @@ def classify_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     names = [f"p_{c}" for c in categories]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_features = WordFeatures()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
