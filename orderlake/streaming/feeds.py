@@ -2,10 +2,10 @@
 
 * ``stream_ingest_orders``  - append landed order rows to bronze exactly once (file sink plus
   checkpoint: a restart neither loses nor repeats a micro-batch).
-* ``stream_upsert_orders``  - merge each micro-batch into the silver order table; the newest
+* ``stream_upsert_orders``  - merge the micro-batches into the silver order table; the newest
   version per order wins, so the final table equals a batch rebuild whatever the batch
   boundaries, and a replayed batch changes nothing.
-* ``stream_scd2_customers`` - apply each micro-batch to the type 2 customer table: every change
+* ``stream_scd2_customers`` - apply the micro-batches to the type 2 customer table: every change
   row counts at its own change time, late ones too, so batch boundaries never show in the result.
 
 All three run with ``trigger(availableNow=True)``: process everything available, then stop.
@@ -20,14 +20,13 @@ from orderlake.operators.cleanse import (CUSTOMER_COLUMNS, ORDER_COLUMNS, clean_
                                          clean_order_rows, newest_versions)
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.merge import SCD2_COLUMNS, scd2_from_history
-from orderlake.plans.common import JobContext, store_upsert
+from orderlake.plans.common import JobContext
 from orderlake.plans.customers import TRACKED
+from orderlake.plans.parts import ChangeParts
 from orderlake.sources.feeds import CUSTOMERS, FEEDS, ORDERS, table_path
-from orderlake.sources.lake import path_exists
 
 BRONZE = "bronze"
 SILVER = "silver"
-CUSTOMER_CHANGES = "customer_changes"
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -113,76 +112,64 @@ def stream_ingest_feeds(spark: SparkSession, source_dir: str, lake_root: str | N
     return out
 
 
-class BatchLedger:
-    """Batch ids already applied to a table, kept next to it, to skip replays cheaply."""
-
-    def __init__(self, ctx: JobContext, name: str):
-        self.ctx = ctx
-        self.root = f"{ctx.lake.root}/_applied/{name}"
-
-    def done(self, batch_id: int) -> bool:
-        return path_exists(self.ctx.spark, f"{self.root}/{batch_id}/_SUCCESS")
-
-    def mark(self, batch_id: int) -> None:
-        (self.ctx.spark.range(1).select(F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{self.root}/{batch_id}"))
-
-
 def stream_upsert_orders(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each micro-batch of landed order rows into silver; returns the silver orders."""
+    """Merge landed order rows into silver as they stream in; returns the silver orders.
+
+    Each micro-batch adds its rows as a change part. Once the available input is drained, all parts are
+    folded into the stored table together, so it is written once per run.
+    """
     ctx = JobContext.create(spark, source_dir, lake_root)
-    ledger = BatchLedger(ctx, "silver_orders_stream")
-    order = list(ORDERS.version_order)
+    parts = ChangeParts(ctx, SILVER, ORDERS.silver_table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
         cleaned = clean_order_rows(newest_versions(batch, ORDERS))
-        rows = cleaned.select(*ORDER_COLUMNS, "landed_at").withColumns(ctx.silver_stamp())
-        store_upsert(ctx, SILVER, "silver_sales_orders", rows, [ORDERS.key], version_order=order,
-                     small_batch=True)
-        ledger.mark(batch_id)
+        parts.add(batch_id, cleaned.select(*ORDER_COLUMNS, "landed_at").withColumns(ctx.silver_stamp()), ORDERS.key)
 
     stream = read_feed_stream(spark, table_path(source_dir, ORDERS.name), max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(apply)
                   .option("checkpointLocation", _checkpoint(ctx, "upsert_orders")))
-    stored = ctx.lake.read_snapshot(SILVER, "silver_sales_orders")
+    parts.fold(parts.read([ORDERS.key], ORDERS.version_order), parts.pending())
+    stored = ctx.lake.read_snapshot(SILVER, ORDERS.silver_table)
     if stored is None:
         return spark.createDataFrame([], clean_order_rows(stream).select(*ORDER_COLUMNS).schema)
     return stored.select(*ORDER_COLUMNS)
 
 
+def customer_history(ctx: JobContext, parts: ChangeParts, pending: list[str]) -> DataFrame | None:
+    """The stored history with that of every customer in the ``pending`` parts built anew from all
+    change rows, each at its own change time."""
+    batch = parts.rows(pending)
+    stored = ctx.lake.read_snapshot(SILVER, CUSTOMERS.silver_table)
+    if batch is None:
+        return stored
+    touched = batch.select(CUSTOMERS.key).distinct()
+    changes = parts.rows().join(touched, CUSTOMERS.key, "left_semi")
+    # One row per change time: of rows that share it, the one that landed last.
+    changes = latest_per_key(changes, [CUSTOMERS.key, "last_modified"], ["landed_at"])
+    history = scd2_from_history(clean_customer_rows(changes, ctx.as_of).select(*CUSTOMER_COLUMNS),
+                                CUSTOMERS.key, TRACKED, "last_modified", stamp=ctx.silver_stamp())
+    return history if stored is None else history.unionByName(stored.join(touched, CUSTOMERS.key, "left_anti"))
+
+
 def stream_scd2_customers(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply each micro-batch of landed customer rows to the type 2 customer table.
+    """Apply landed customer rows to the type 2 customer table as they stream in.
 
-    The change rows are kept next to the table. A micro-batch adds its rows to them and rebuilds
-    the whole history of the customers it touches, at each row's own change time. So a late row
-    takes its place in the past, and a replayed one changes nothing. Rows without a customer id
-    have no history.
+    The change rows are kept as parts next to the table, one per micro-batch. Once the available input
+    is drained, the history of all customers in new parts is built anew, at each row's own change time.
+    So a late row takes its place in the past, and a replayed one changes nothing. Rows without a
+    customer id have no history.
     """
     ctx = JobContext.create(spark, source_dir, lake_root)
-    ledger = BatchLedger(ctx, "silver_customers_stream")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
-        ctx.lake.append(batch, SILVER, CUSTOMER_CHANGES)
-        touched = batch.select(CUSTOMERS.key).distinct()
-        changes = ctx.lake.read(SILVER, CUSTOMER_CHANGES).join(touched, CUSTOMERS.key, "left_semi")
-        # One row per change time: of rows that share it, the one that landed last.
-        changes = latest_per_key(changes, [CUSTOMERS.key, "last_modified"], ["landed_at"])
-        history = scd2_from_history(clean_customer_rows(changes, ctx.as_of).select(*CUSTOMER_COLUMNS),
-                                    CUSTOMERS.key, TRACKED, "last_modified", stamp=ctx.silver_stamp())
-        stored = ctx.lake.read_snapshot(SILVER, "silver_customers")
-        if stored is not None:
-            history = history.unionByName(stored.join(touched, CUSTOMERS.key, "left_anti"))
-        ctx.lake.write_snapshot(history, SILVER, "silver_customers")
-        ledger.mark(batch_id)
-
+    parts = ChangeParts(ctx, SILVER, CUSTOMERS.silver_table)
     stream = read_feed_stream(spark, table_path(source_dir, CUSTOMERS.name), max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(apply)
+    run_available(stream.writeStream.foreachBatch(lambda batch, batch_id: parts.add(batch_id, batch, CUSTOMERS.key))
                   .option("checkpointLocation", _checkpoint(ctx, "scd2_customers")))
-    stored = ctx.lake.read_snapshot(SILVER, "silver_customers")
+    pending = parts.pending()
+    parts.fold(customer_history(ctx, parts, pending), pending)
+    stored = ctx.lake.read_snapshot(SILVER, CUSTOMERS.silver_table)
+    if stored is None:
+        stored = scd2_from_history(clean_customer_rows(ctx.feed(CUSTOMERS.name).where("false"), ctx.as_of)
+                                   .select(*CUSTOMER_COLUMNS), CUSTOMERS.key, TRACKED, "last_modified")
     return stored.select(*CUSTOMER_COLUMNS, *SCD2_COLUMNS)

@@ -1,9 +1,12 @@
 """Streaming jobs against their batch equivalents, across restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleanse import CUSTOMER_COLUMNS
 from orderlake.plans import silver
+from orderlake.plans.parts import ChangeParts
+from orderlake.sources.lake import Lake
 from orderlake.streaming import feeds as streams
 
 
@@ -88,3 +91,40 @@ def test_stream_scd2_history_does_not_depend_on_the_batches(spark, sf0001, tmp_p
         part.coalesce(1).write.mode("append").parquet(target)
         split = streams.stream_scd2_customers(spark, str(source), parts).select(*columns)
     assert multiset(split) == multiset(whole)
+
+
+@pytest.mark.parametrize("step", ["add", "fold"])
+def test_a_run_stopped_part_way_loses_nothing(spark, sf0001, tmp_path, monkeypatch, step):
+    source = landed_in_files(spark, sf0001, tmp_path, "order_headers", 4)
+    lake_root = str(tmp_path / "lake")
+    whole, calls = getattr(ChangeParts, step), []
+
+    def stopped(self, *args):
+        calls.append(args)
+        if len(calls) == (3 if step == "add" else 1):
+            raise RuntimeError("stopped for the test")
+        return whole(self, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ChangeParts, step, stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
+            streams.stream_upsert_orders(spark, source, lake_root, max_files_per_trigger=1)
+    lake = Lake(spark, lake_root)
+    assert lake.current_version("silver", "silver_sales_orders") is None
+    streamed = streams.stream_upsert_orders(spark, source, lake_root, max_files_per_trigger=1)
+    assert multiset(streamed) == multiset(silver.silver_orders(spark, source, str(tmp_path / "batch")))
+    assert lake.current_version("silver", "silver_sales_orders") == 1  # four files, one write
+
+
+def test_pending_parts_are_merged_on_reading(spark, sf0001, lake_root):
+    from orderlake.plans.common import JobContext
+    parts = ChangeParts(JobContext.create(spark, sf0001, lake_root), "silver", "t")
+    frame = lambda *rows: spark.createDataFrame(rows, "id int, v int, at int")
+    assert parts.read(["id"], ["at"]) is None
+    parts.add(0, frame((1, 1, 1), (2, 1, 1)), "id")
+    parts.fold(parts.read(["id"], ["at"]), parts.pending())
+    parts.add(1, frame((1, 2, 2), (3, 1, 1)), "id")
+    parts.add(1, frame((9, 9, 9)), "id")  # a replayed batch is not stored again
+    parts.add(2, frame((1, 0, 0)), "id")  # an older version changes nothing
+    assert multiset(parts.read(["id"], ["at"])) == [(1, 2, 2), (2, 1, 1), (3, 1, 1)]
+    assert len(parts.pending()) == 2
