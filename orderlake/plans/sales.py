@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import kpis
-from orderlake.plans.common import REPORT_AS_OF, JobContext
+from orderlake.operators.baskets import bought_together
+from orderlake.operators.churn import churn_scores as score_churn
+from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized
 from orderlake.plans.customers import scd2_history_replay
 from orderlake.plans.gold import GoldFrames
+from orderlake.plans.silver import SilverFrames
+
+CHURN_CUTOFF = datetime(2025, 10, 1)  # scores are as of then; what followed shows how good they are
 
 # What is totalled over, as bits: 1 the category, 2 the store.
 LEVELS = {0: "store_category", 1: "store", 2: "category", 3: "month"}
@@ -63,3 +68,19 @@ def sales_by_tier_at_order(spark: SparkSession, source_dir: str, lake_root: str
     return (orders.groupBy("order_year", "order_month", "loyalty_tier")
             .agg(F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
                  F.sum("total_amount").alias("revenue"), F.count_if(moved).alias("moved_orders")))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Pairs of products that share at least three orders, with confidence both ways and lift."""
+    silver = SilverFrames(JobContext.create(spark, source_dir, lake_root), use_stored=True)
+    items = (silver.order_lines().select("order_id", "product_id")
+             .join(silver.order_ids(), "order_id", "left_semi").distinct())
+    return bought_together(materialized(items))
+
+
+def churn_scores(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                 cutoff: datetime = CHURN_CUTOFF, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Every customer's predicted chance to order nothing from ``cutoff`` to ``as_of``, and what they did."""
+    silver = SilverFrames(JobContext.create(spark, source_dir, lake_root, as_of=as_of), use_stored=True)
+    booked = kpis.with_status(silver.orders(), kpis.BOOKED).select("customer_id", "order_date", "total_amount")
+    return score_churn(materialized(booked), cutoff, as_of)

@@ -63,6 +63,11 @@ class SilverFrames:
         stored = self._stored(ORDERS, ORDER_COLUMNS)
         return stored if stored is not None else orders_current(self.ctx.feed(ORDERS.name))
 
+    def order_ids(self) -> DataFrame:
+        """The ids of all orders, possibly repeated. No order is ever dropped, so the feed's ids do."""
+        stored = self._stored(ORDERS, [ORDERS.key])
+        return stored if stored is not None else self.ctx.feed(ORDERS.name).select(ORDERS.key)
+
     def order_lines(self) -> DataFrame:
         stored = self._stored(ORDER_LINES, ORDER_LINE_COLUMNS)
         if stored is not None:
