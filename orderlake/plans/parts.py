@@ -28,27 +28,28 @@ class ChangeParts:
         self.folder = ctx.lake.path(layer, f"{table}_parts")
         self.folded_table = f"{table}_folded"
 
-    def _committed(self) -> list[str]:
+    def committed(self) -> list[str]:
+        """Names of all complete parts, in the order of their batches."""
         return [name for name in list_children(self.ctx.spark, self.folder)
                 if path_exists(self.ctx.spark, f"{self.folder}/{name}/{COMMIT_MARKER}")]
 
     def pending(self) -> list[str]:
         """Names of the parts that no snapshot holds yet."""
         if not self.ctx.lake.has_table(self.layer, self.folded_table):
-            return self._committed()
+            return self.committed()
         folded = {r.part for r in self.ctx.lake.read(self.layer, self.folded_table).collect()}
-        return [name for name in self._committed() if name not in folded]
+        return [name for name in self.committed() if name not in folded]
 
     def add(self, batch_id: int, rows: DataFrame, key: str) -> None:
         """Store a batch, sorted by ``key``. A batch that is already there is not stored again; what an
         interrupted write left behind is never read."""
         prefix = f"{batch_id:012d}-"
-        if not any(name.startswith(prefix) for name in self._committed()):
+        if not any(name.startswith(prefix) for name in self.committed()):
             rows.sortWithinPartitions(key).write.parquet(f"{self.folder}/{prefix}{new_run_id()}")
 
     def rows(self, parts: Sequence[str] | None = None) -> DataFrame | None:
         """All rows of the named parts (default: of every part)."""
-        parts = self._committed() if parts is None else parts
+        parts = self.committed() if parts is None else parts
         if not parts:
             return None
         return self.ctx.spark.read.option("mergeSchema", "true").parquet(*[f"{self.folder}/{name}" for name in parts])

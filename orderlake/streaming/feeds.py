@@ -54,7 +54,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(stream_source_path(spark, path))
 
 
-def _checkpoint(ctx: JobContext, name: str) -> str:
+def stream_checkpoint(ctx: JobContext, name: str) -> str:
     return f"{ctx.lake.root}/_checkpoints/{name}"
 
 
@@ -73,7 +73,7 @@ def ingest_stream(ctx: JobContext, stream: DataFrame, feed_name: str) -> str:
     out = out.withColumns({"_year": F.year("_extracted_at"), "_month": F.month("_extracted_at")})
     target = ctx.lake.path(BRONZE, feed_name + "_stream")
     run_available(out.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", _checkpoint(ctx, "ingest_" + feed_name))
+                  .option("checkpointLocation", stream_checkpoint(ctx, "ingest_" + feed_name))
                   .option("path", target).partitionBy("_year", "_month"))
     return target
 
@@ -128,7 +128,7 @@ def stream_upsert_orders(spark: SparkSession, source_dir: str, lake_root: str |
 
     stream = read_feed_stream(spark, table_path(source_dir, ORDERS.name), max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(apply)
-                  .option("checkpointLocation", _checkpoint(ctx, "upsert_orders")))
+                  .option("checkpointLocation", stream_checkpoint(ctx, "upsert_orders")))
     parts.fold(parts.read([ORDERS.key], ORDERS.version_order), parts.pending())
     stored = ctx.lake.read_snapshot(SILVER, ORDERS.silver_table)
     if stored is None:
@@ -165,7 +165,7 @@ def stream_scd2_customers(spark: SparkSession, source_dir: str, lake_root: str |
     parts = ChangeParts(ctx, SILVER, CUSTOMERS.silver_table)
     stream = read_feed_stream(spark, table_path(source_dir, CUSTOMERS.name), max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(lambda batch, batch_id: parts.add(batch_id, batch, CUSTOMERS.key))
-                  .option("checkpointLocation", _checkpoint(ctx, "scd2_customers")))
+                  .option("checkpointLocation", stream_checkpoint(ctx, "scd2_customers")))
     pending = parts.pending()
     parts.fold(customer_history(ctx, parts, pending), pending)
     stored = ctx.lake.read_snapshot(SILVER, CUSTOMERS.silver_table)
