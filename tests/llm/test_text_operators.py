@@ -223,11 +223,11 @@ def test_language_model(spark, data_root):
     assert sum(r["score"] for r in held) > 0.95 * sum(r["base_score"] for r in held)  # both are negative
     text = {r["doc_id"]: (r["text"] or "").encode().lower().split() + [b""] for r in docs.collect()}
     seen = Counter(w for i, words in text.items() if i % 5 for w in words)
+    total = sum(seen.values())
     for r in rows:
         words = text[r["doc_id"]]
-        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (
-            len(words), sum(w in seen for w in words), sum(seen.values()))
-        base = sum(np.log10((seen[w] + 1) / (sum(seen.values()) + len(seen) + 1)) for w in words)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(w in seen for w in words), total)
+        base = sum(np.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in words)
         assert r["base_score"] == pytest.approx(base)
 
 
