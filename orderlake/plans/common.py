@@ -67,13 +67,15 @@ def materialized(df: DataFrame) -> DataFrame:
 def store_upsert(ctx: JobContext, layer: str, table: str, rows: DataFrame,
                  keys: Sequence[str], version_order: Sequence[str] | None = None,
                  small_batch: bool = False) -> DataFrame:
-    """Merge ``rows`` into a stored snapshot table by key and return the new stored state.
+    """Merge ``rows``, one per key, into a stored snapshot table and return the new stored state.
 
     With ``version_order`` the newest version wins; ``small_batch`` marks an incremental batch
     (see ``upsert_newest``).
     """
     stored = ctx.lake.read_snapshot(layer, table)
-    if version_order:
+    if stored is None:
+        merged = rows
+    elif version_order:
         merged = upsert_newest(stored, rows, keys, version_order, small_batch=small_batch)
     else:
         merged = upsert(stored, rows, keys)

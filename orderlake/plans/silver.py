@@ -76,8 +76,9 @@ class SilverFrames:
 
 
 def _stored(ctx: JobContext, feed, rows: DataFrame, columns: list[str]) -> DataFrame:
-    stamped = rows.select(*columns).withColumns(ctx.silver_stamp())
-    stored = store_upsert(ctx, SILVER, feed.silver_table, stamped, [feed.key])
+    """Merge current rows into the stored table, where a newer stored version stays, and read it back."""
+    stamped = rows.select(*columns, "landed_at").withColumns(ctx.silver_stamp())
+    stored = store_upsert(ctx, SILVER, feed.silver_table, stamped, [feed.key], version_order=feed.version_order)
     return valid_rows(stored, feed).select(*columns)
 
 

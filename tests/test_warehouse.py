@@ -135,3 +135,10 @@ def test_dashboard_views_read_stored_gold(spark, sf0001, lake_root):
     assert all("/gold/agg_monthly_kpis/" in f for f in stored.inputFiles())
     assert all("/gold/customer_segments/" in f for f in gold.customer_scores(spark, sf0001, lake_root).inputFiles())
     assert ops.dashboard_overview(spark, sf0001, lake_root).collect() == ops.dashboard_overview(spark, sf0001).collect()
+
+
+def test_an_older_feed_does_not_replace_newer_silver_rows(spark, sf0001, lake_root, tmp_path):
+    from orderlake.plans import silver
+    newest = silver.silver_orders(spark, sf0001, lake_root).collect()
+    old = _source(spark, sf0001, tmp_path / "old", lambda feed, df: df.where("landed_at < '2025-06-01'"))
+    assert sorted(map(str, silver.silver_orders(spark, old, lake_root).collect())) == sorted(map(str, newest))
