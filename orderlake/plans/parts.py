@@ -43,9 +43,11 @@ class ChangeParts:
     def add(self, batch_id: int, rows: DataFrame, key: str) -> None:
         """Store a batch, sorted by ``key``. A batch that is already there is not stored again; what an
         interrupted write left behind is never read."""
-        prefix = f"{batch_id:012d}-"
-        if not any(name.startswith(prefix) for name in self.committed()):
-            rows.sortWithinPartitions(key).write.parquet(f"{self.folder}/{prefix}{new_run_id()}")
+        if not self.has(batch_id):
+            rows.sortWithinPartitions(key).write.parquet(f"{self.folder}/{batch_id:012d}-{new_run_id()}")
+
+    def has(self, batch_id: int) -> bool:
+        return any(name.startswith(f"{batch_id:012d}-") for name in self.committed())
 
     def rows(self, parts: Sequence[str] | None = None) -> DataFrame | None:
         """All rows of the named parts (default: of every part)."""
@@ -54,6 +56,14 @@ class ChangeParts:
             return None
         return self.ctx.spark.read.option("mergeSchema", "true").parquet(*[f"{self.folder}/{name}" for name in parts])
 
+    def unmerged(self) -> DataFrame | None:
+        """The rows of the snapshot and of the pending parts, with older versions among them."""
+        snapshot = self.ctx.lake.read_snapshot(self.layer, self.table)
+        changes = self.rows(self.pending())
+        if snapshot is None or changes is None:
+            return changes if snapshot is None else snapshot
+        return snapshot.unionByName(changes, allowMissingColumns=True)
+
     def read(self, keys: Sequence[str], version_order: Sequence[str]) -> DataFrame | None:
         """The current rows: of each key, the newest version in the snapshot and the pending parts."""
         snapshot = self.ctx.lake.read_snapshot(self.layer, self.table)

@@ -1,33 +1,28 @@
 """Monthly sales kept up to date while order changes stream in.
 
-The state of the stream is the newest version of every order. A change first takes back what the
-order's older version contributed, then adds what the new one does, so figures stay right when an order
-leaves the booked statuses, changes its amount or moves to another month. Versions are compared by their
-own times, never by arrival: there is no watermark, and no row is too late to count.
+The newest version of every order is kept beside the figures. A change first takes back what the order's
+older version contributed, then adds what the new one does, so figures stay right when an order leaves
+the booked statuses, changes its amount or moves to another month. Versions are compared by their own
+times, never by arrival: there is no watermark, and no row is too late to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlake.functions import sortable_text
 from orderlake.operators.cleanse import clean_order_rows
 from orderlake.operators.kpis import BOOKED
-from orderlake.plans.common import JobContext
+from orderlake.plans.common import JobContext, materialized
 from orderlake.plans.parts import ChangeParts
 from orderlake.sources.feeds import ORDERS, table_path
 from orderlake.streaming.feeds import read_feed_stream, run_available, stream_checkpoint
 
-GOLD, CUSTOMER_MONTHS = "gold", "customer_months"
+GOLD, CUSTOMER_MONTHS, ORDER_VERSIONS = "gold", "customer_months", "order_versions"
 MONTH = ["order_year", "order_month"]
 SUMS = ["orders", "amounts", "cents"]
-VERSION_SCHEMA = "version string, booked boolean, order_year int, order_month int, customer_id long, cents long"
-CHANGE_SCHEMA = "order_year int, order_month int, customer_id long, orders long, amounts long, cents long"
+SUMS_SCHEMA = "order_year int, order_month int, customer_id bigint, orders bigint, amounts bigint, cents bigint"
 
 
 def order_versions(rows: DataFrame) -> DataFrame:
@@ -35,51 +30,63 @@ def order_versions(rows: DataFrame) -> DataFrame:
     ranking = [*ORDERS.version_order, *[c for c in rows.columns if c not in (ORDERS.key, *ORDERS.version_order)]]
     cleaned = clean_order_rows(rows.withColumn("version", sortable_text(rows, ranking)))
     return cleaned.select("order_id", "version", F.col("status").isin(*BOOKED).alias("booked"), *MONTH, "customer_id",
-                          (F.col("total_amount") * 100).cast("long").alias("cents"))
+                          (F.col("total_amount") * 100).cast("bigint").alias("cents"))
 
 
-def _contribution(version: tuple, sign: int) -> tuple:
-    _, _, year, month, customer, cents = version
-    return year, month, customer, sign, sign * (cents is not None), sign * (cents or 0)
+def newest(versions: DataFrame) -> DataFrame:
+    """``order_id`` and its newest version as a struct, reduced to one per order before the shuffle."""
+    values = [c for c in versions.columns if c != "order_id"]
+    return versions.groupBy("order_id").agg(F.max(F.struct("version", *[c for c in values if c != "version"])).alias("new"))
 
 
-def replace_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an order's newest version as its state; give the change of the monthly sums, if any."""
-    old = tuple(state.get) if state.exists else None
-    new = old
-    for batch in batches:
-        for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
-            if new is None or row.version > new[0]:
-                cents = None if row.cents is None else int(row.cents)
-                new = (row.version, bool(row.booked), int(row.order_year), int(row.order_month), int(row.customer_id), cents)
-    if new is old:
-        return
-    state.update(new)
-    changes = [_contribution(version, sign) for version, sign in ((old, -1), (new, 1)) if version and version[1]]
-    if changes:
-        yield pd.DataFrame(changes, columns=[*MONTH, "customer_id", *SUMS])
+def _contribution(version: str, sign: int) -> Column:
+    """What an order adds to the sums of its month and customer, or takes from them; NULL if nothing."""
+    value = F.col(version)
+    return F.when(value["booked"], F.struct(
+        *[value[c].alias(c) for c in (*MONTH, "customer_id")], F.lit(sign).cast("bigint").alias("orders"),
+        F.when(value["cents"].isNull(), 0).otherwise(sign).cast("bigint").alias("amounts"),
+        (sign * F.coalesce(value["cents"], F.lit(0))).cast("bigint").alias("cents")))
 
 
 class MonthlySales:
-    """Stored sums per month and customer: a table, and a part for every micro-batch since.
+    """Stored sums per month and customer, and the order versions behind them: two tables, each with a
+    part for every micro-batch since.
 
-    Sums must not be added twice, so the table itself names the last part that it covers.
+    Sums must not be added twice, so their table itself names the last part that it covers.
     """
 
     def __init__(self, ctx: JobContext):
         self.ctx = ctx
         self.parts = ChangeParts(ctx, GOLD, CUSTOMER_MONTHS)
+        self.versions = ChangeParts(ctx, GOLD, ORDER_VERSIONS)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*MONTH, "customer_id").agg(*[F.sum(c).alias(c) for c in SUMS])
+        """Store what a micro-batch changes. Its order versions are stored last: until they are, a
+        repeated batch finds the same older versions and gives the same changes."""
+        if self.versions.has(batch_id):
+            return
+        found = newest(batch)
+        known = self.versions.unmerged()
+        if known is None:
+            changed = found.withColumn("old", F.lit(None).cast(found.schema["new"].dataType))
+        else:
+            # The batch is small next to the known orders and can be broadcast to them.
+            found = materialized(found)
+            old = newest(known.join(found.select("order_id"), "order_id", "left_semi")).withColumnRenamed("new", "old")
+            changed = found.join(old, "order_id", "left").where("old is null or new.version > old.version")
+        changed = materialized(changed)
+        changes = F.filter(F.array(_contribution("old", -1), _contribution("new", 1)), lambda c: c.isNotNull())
+        sums = (changed.select(F.inline(changes)).groupBy(*MONTH, "customer_id")
+                .agg(*[F.sum(c).alias(c) for c in SUMS]))
         self.parts.add(batch_id, sums, "order_month")
+        self.versions.add(batch_id, changed.select("order_id", "new.*"), "order_id")
 
     def _state(self) -> tuple[DataFrame, list[str]]:
         """The current sums, and the parts that the table doesn't cover yet."""
         stored = self.ctx.lake.read_snapshot(GOLD, CUSTOMER_MONTHS)
         last = stored.agg(F.max("covers")).first()[0] if stored is not None else None
         pending = [name for name in self.parts.committed() if last is None or name > last]
-        rows = self.ctx.spark.createDataFrame([], CHANGE_SCHEMA)
+        rows = self.ctx.spark.createDataFrame([], SUMS_SCHEMA)
         if last is not None:
             rows = rows.unionByName(stored.drop("covers"))
         if pending:
@@ -87,7 +94,8 @@ class MonthlySales:
         return rows.groupBy(*MONTH, "customer_id").agg(*[F.sum(c).alias(c) for c in SUMS]), pending
 
     def fold(self) -> None:
-        """Write the table anew, so that later readers need no parts."""
+        """Write both tables anew, so that later readers need no parts."""
+        self.versions.fold(self.versions.read(["order_id"], ["version"]), self.versions.pending())
         state, pending = self._state()
         if pending:
             self.ctx.lake.write_snapshot(state.withColumn("covers", F.lit(pending[-1])), GOLD, CUSTOMER_MONTHS)
@@ -111,9 +119,7 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str, lake_root: str |
     ctx = JobContext.create(spark, source_dir, lake_root)
     sales = MonthlySales(ctx)
     stream = read_feed_stream(spark, table_path(source_dir, ORDERS.name), max_files_per_trigger)
-    changes = order_versions(stream).groupBy("order_id").applyInPandasWithState(
-        replace_version, CHANGE_SCHEMA, VERSION_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    run_available(changes.writeStream.outputMode("update").foreachBatch(sales.add)
+    run_available(order_versions(stream).writeStream.foreachBatch(sales.add)
                   .option("checkpointLocation", stream_checkpoint(ctx, "monthly_sales")))
     sales.fold()
     return sales.figures()

@@ -59,3 +59,19 @@ def test_sortable_text_sorts_like_its_columns(spark):
     found = df.withColumn("key", sortable_text(df, df.columns)).collect()
     by_text = [tuple(r)[:4] for r in sorted(found, key=lambda r: r.key)]
     assert by_text == sorted(rows, key=lambda r: [(v is not None, v) if v is not None else (False,) for v in r])
+
+
+def test_a_batch_stopped_between_its_two_writes_counts_once(spark, data_root, tmp_path, monkeypatch):
+    from orderlake.plans.parts import ChangeParts
+    whole, lake_root, source = ChangeParts.add, str(tmp_path / "lake"), f"{data_root}/sf0.001"
+
+    def stopped(self, *args):
+        if self.table == "order_versions":
+            raise RuntimeError("stopped for the test")
+        return whole(self, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ChangeParts, "add", stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
+            stream_monthly_sales(spark, source, lake_root)
+    assert rows_of(stream_monthly_sales(spark, source, lake_root)) == rows_of(gold.gold_monthly_kpis(spark, source))
