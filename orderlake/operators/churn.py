@@ -11,7 +11,6 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +57,12 @@ def churn_scores(orders: DataFrame, cutoff: datetime, until: datetime) -> DataFr
     past = orders.where(F.col("order_date") < ts_literal(cutoff))
     examples = vectors.transform(features_at(past, cutoff - (until - cutoff), cutoff)
                                  .withColumn("label", F.col("churned").cast("double")))
-    scored = vectors.transform(features_at(orders, cutoff, until))
+    scored = features_at(orders, cutoff, until)
     classes = examples.select("label").distinct().count()
     if classes == 2:
         model = LogisticRegression(regParam=0.001, maxIter=50).fit(examples)
-        score = vector_to_array("probability")[1]
-        scored = model.transform(scored)
+        weighted = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
+        score = 1 / (1 + F.exp(-sum(weighted, F.lit(float(model.intercept)))))
     else:  # nobody to learn from, or everybody did the same
         share = examples.agg(F.avg("label")).first()[0]
         score = F.lit(0.5 if share is None else float(share))
