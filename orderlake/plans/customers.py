@@ -11,9 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions import ts_literal
+from orderlake.functions import email_is_valid, trimmed_lower, ts_literal
 from orderlake.operators.cleanse import CUSTOMER_COLUMNS, clean_customer_rows, newest_versions
 from orderlake.operators.dedup import latest_per_key
+from orderlake.operators.identities import persons
 from orderlake.operators.merge import SCD2_COLUMNS, change_log, scd2_from_history, scd2_merge
 from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized
 from orderlake.sources.feeds import CUSTOMERS
@@ -101,3 +102,11 @@ def customer_change_log(spark: SparkSession, source_dir: str, lake_root: str | N
     ctx.lake.append(changes.withColumn("_run_id", F.lit(ctx.run_id)), SILVER, CHANGE_LOG_TABLE)
     return (ctx.lake.read(SILVER, CHANGE_LOG_TABLE).where(F.col("_run_id") == ctx.run_id)
             .drop("_run_id"))
+
+
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer account with its person: accounts that ever shared a valid email, over any number of steps."""
+    rows = JobContext.create(spark, source_dir).feed(CUSTOMERS.name)
+    email = trimmed_lower("email")
+    accounts = rows.select("customer_id", F.when(email_is_valid(email), email).alias("email"))
+    return persons(accounts, "customer_id", "email", materialized)

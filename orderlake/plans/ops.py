@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import kpis, runs
 from orderlake.operators.frames import attach_one_row
-from orderlake.plans.common import REPORT_AS_OF, JobContext
+from orderlake.operators.outages import outages
+from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized
 from orderlake.plans.gold import GoldFrames, stored_or_built
 from orderlake.plans.runlog import ERRORS, RUN_LOG, read_log
 
@@ -72,6 +73,12 @@ def recent_errors(spark: SparkSession, source_dir: str, limit: int = 50,
     return runs.recent_errors(read_log(JobContext.create(spark, source_dir, lake_root), ERRORS), limit)
 
 
+def pipeline_outages(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Each stretch of failed runs of a pipeline, when it recovered and which errors were logged."""
+    errors = read_log(JobContext.create(spark, source_dir, lake_root), ERRORS)
+    return outages(materialized(_ledger(spark, source_dir, lake_root)), errors)
+
+
 def row_metric_series(spark: SparkSession, source_dir: str,
                       now: datetime = REPORT_AS_OF) -> DataFrame:
     """Row-count metrics of the last seven days."""

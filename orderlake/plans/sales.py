@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from orderlake.operators import kpis
 from orderlake.operators.baskets import bought_together
 from orderlake.operators.churn import churn_scores as score_churn
+from orderlake.operators.forecast import store_forecast, weekly_counts
+from orderlake.operators.prices import price_changes, sales_around
 from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized
 from orderlake.plans.customers import scd2_history_replay
 from orderlake.plans.gold import GoldFrames
 from orderlake.plans.silver import SilverFrames
+from orderlake.sources.feeds import PRODUCTS
 
 CHURN_CUTOFF = datetime(2025, 10, 1)  # scores are as of then; what followed shows how good they are
+FORECAST_CUTOFF, FORECAST_WEEKS = datetime(2025, 10, 1), 13
 
 # What is totalled over, as bits: 1 the category, 2 the store.
 LEVELS = {0: "store_category", 1: "store", 2: "category", 3: "month"}
@@ -84,3 +88,18 @@ def churn_scores(spark: SparkSession, source_dir: str, lake_root: str | None = N
     silver = SilverFrames(JobContext.create(spark, source_dir, lake_root, as_of=as_of), use_stored=True)
     booked = kpis.with_status(silver.orders(), kpis.BOOKED).select("customer_id", "order_date", "total_amount")
     return score_churn(materialized(booked), cutoff, as_of)
+
+
+def store_order_forecast(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                         cutoff: datetime = FORECAST_CUTOFF, weeks: int = FORECAST_WEEKS) -> DataFrame:
+    """Expected orders of every store in each week after ``cutoff``, beside those that came."""
+    silver = SilverFrames(JobContext.create(spark, source_dir, lake_root), use_stored=True)
+    return store_forecast(materialized(weekly_counts(silver.orders(), cutoff)), cutoff, weeks)
+
+
+def price_change_effects(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                         days: int = 90, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Units, revenue and gross profit in the ``days`` before and after each price change of a product."""
+    frames = GoldFrames(JobContext.create(spark, source_dir, lake_root, as_of=as_of))
+    changes = materialized(price_changes(frames.ctx.feed(PRODUCTS.name)))
+    return sales_around(changes, kpis.with_status(frames.fact_sales(), kpis.FULFILLED), days, as_of)
