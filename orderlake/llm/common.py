@@ -29,6 +29,11 @@ def full_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def row_id() -> Column:
+    """The id of a row for the pipeline's stages: a null id counts as the least of all."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept under the session's shared checkpoint folder.
 

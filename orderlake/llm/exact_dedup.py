@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import attach, full_text, read_documents, saved
+from orderlake.llm.common import attach, full_text, read_documents, row_id, saved
 from orderlake.llm.fuse_filter import build_filter, filter_contains
 
 # Digests that one bucket, and so one filter, holds on average.
@@ -58,7 +58,7 @@ def duplicate_groups(docs: DataFrame, in_snapshot: Column | None = None,
                      digest: Column | None = None) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
-    ``docs`` needs doc_id (unique, not null) and text; other columns are ignored. Rows for which
+    ``docs`` needs doc_id (not null) and text; other columns are ignored. Rows for which
     ``in_snapshot`` holds form the stored snapshot (default: half of the ids, by hash), the others
     are the incoming batch; the groups are the same however they are dealt. Equal texts form a
     group, and its greatest doc_id stays. A null text counts as empty, and empty texts equal each
@@ -66,9 +66,8 @@ def duplicate_groups(docs: DataFrame, in_snapshot: Column | None = None,
     """
     in_snapshot = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0 if in_snapshot is None else in_snapshot
     texts = docs.select("doc_id", full_text().alias("text"), F.coalesce(in_snapshot, F.lit(False)).alias("old"))
-    digest = F.xxhash64("text") if digest is None else digest
-    keyed = saved(texts.select("doc_id", "old", digest.cast("long").alias("digest"),
-                               F.sha2("text", 256).alias("text_sha256")))
+    texts = texts.withColumn("digest", (F.xxhash64("text") if digest is None else digest).cast("long"))
+    keyed = saved(texts.select("doc_id", "old", "digest", F.sha2("text", 256).alias("text_sha256")))
     buckets = keyed.count() // BUCKET_DIGESTS + 8
     counts = saved(keyed.groupBy("old", "digest").agg(F.count("*").alias("copies"))
                    .withColumn("bucket", F.pmod("digest", F.lit(buckets))))
@@ -77,9 +76,9 @@ def duplicate_groups(docs: DataFrame, in_snapshot: Column | None = None,
     known = known_digests(incoming, snapshot).select("digest")
     repeated = saved(known.union(counts.where("copies > 1").select("digest")).distinct()
                      .join(counts, "digest").groupBy("digest").agg(F.sum("copies").alias("copies")))
-    suspects = attach(keyed, repeated, "digest", "copies").select("doc_id", "digest")
+    suspects = attach(keyed, repeated, "digest", "copies").select("doc_id", "digest").distinct()
     # Grouping by the text itself compares bytes; each task first merges the copies it has seen.
-    groups = saved(texts.join(suspects, "doc_id").groupBy("digest", "text")
+    groups = saved(texts.join(suspects, ["doc_id", "digest"]).groupBy("digest", "text")
                    .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                    .where("group_size > 1")
                    .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
@@ -96,6 +95,17 @@ def documents_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` without all but one document of each group of equal texts."""
-    gone = duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, that of the greatest doc_id.
+
+    Null texts count as empty, and empty texts equal each other. A null id counts as the least. Of rows with
+    the same id and text one stays. An empty table stays empty; further columns may have any names.
+    """
+    rows = docs.select(F.struct("*").alias("row"), row_id().alias("doc_id"), full_text().alias("text"))
+    groups = saved(duplicate_groups(rows).where("group_size > 1").select("doc_id", "text_sha256", "kept"))
+    gone = groups.where("not kept").select("doc_id", "text_sha256")
+    repeated = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count")
+    key = ["doc_id", "text_sha256"]
+    left = rows.withColumn("text_sha256", F.sha2("text", 256)).drop("text").join(gone, key, "left_anti")
+    # Rows that are there more than once are rare, so only they are grouped.
+    return (left.join(repeated, key, "left_anti").select("row")
+            .union(left.join(repeated, key, "left_semi").dropDuplicates(key).select("row")).select("row.*"))

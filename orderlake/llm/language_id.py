@@ -118,6 +118,23 @@ def _train(labelled: DataFrame, per_language: int) -> LanguageModel | None:
     return fit_languages(x, np.array(sample["lang"].to_pylist(), object))
 
 
+def _predict(texts: pa.Array, model) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text; without a ``model`` all are unknown."""
+    found = [letter_features(t.as_py()) for t in texts]
+    rows = [i for i, x in enumerate(found) if x is not None]
+    language, score = np.full(len(found), UNKNOWN, object), np.ones(len(found))
+    if model is None:
+        score[rows] = 0
+    elif rows:
+        language[rows], score[rows] = model.predict(np.stack([found[i] for i in rows]))
+    return language, score
+
+
+def _learned(docs: DataFrame, learn_from: Column | None, per_language: int):
+    known = F.col("text").isNotNull() & F.col("lang").isNotNull()
+    return _train(docs.where(known if learn_from is None else known & learn_from).select("doc_id", "text", "lang"), per_language)
+
+
 def identify_languages(docs: DataFrame, learn_from: Column | None = None,
                        per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """One row per row of ``docs``: doc_id, lang_pred, score (0 to 1).
@@ -127,21 +144,13 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None,
     has no letter is ``und`` with score 1, and so is every text, with score 0, if there is nothing
     to learn from. An empty table gives no rows; other columns are ignored.
     """
-    known = F.col("text").isNotNull() & F.col("lang").isNotNull()
-    labelled = docs.where(known if learn_from is None else known & learn_from).select("doc_id", "text", "lang")
-    model = _train(labelled, per_language)
+    model = _learned(docs, learn_from, per_language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [letter_features(t.as_py()) for t in part.column(1)]
-                rows = [i for i, x in enumerate(found) if x is not None]
-                language, score = np.full(len(found), UNKNOWN, object), np.ones(len(found))
-                if model is None:
-                    score[rows] = 0
-                elif rows:
-                    language[rows], score[rows] = model.predict(np.stack([found[i] for i in rows]))
+                language, score = _predict(part.column(1), model)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(language, pa.string()), pa.array(score)],
                                                  ["doc_id", "lang_pred", "score"])
 
@@ -156,6 +165,21 @@ def documents_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` whose language could be told, with that language in ``lang``."""
-    found = identify_languages(docs).where(F.col("lang_pred") != UNKNOWN).select("doc_id", "lang_pred")
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """``docs`` whose language could be told, with that language in ``lang``.
+
+    Every row is judged by itself, so null and repeated ids and any further columns stay as they are. Texts
+    that are null or have no letter go. An empty table stays empty; without a single labelled text nothing can be told.
+    """
+    model = _learned(docs, None, SAMPLE_PER_LANGUAGE)
+    names = docs.columns
+    text, lang = names.index("text"), names.index("lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                language, _ = _predict(part.column(text), model)
+                columns = [*part.columns[:lang], pa.array(language, pa.string()), *part.columns[lang + 1:]]
+                yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(language != UNKNOWN, pa.bool_()))
+
+    return in_small_batches(docs).mapInArrow(run, docs.schema)

@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import WORD, attach, full_text, read_documents, saved
+from orderlake.llm.common import WORD, attach, full_text, read_documents, row_id, saved
 
 WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCKS = 1024
 LEVELS = 4  # of the splitting tree: 16 shards
+PART_ROWS = 65_536  # rows of a shard that one task shuffles, in large corpora
 
 
 def source_targets(sizes: DataFrame, share: float = MIX_SHARE, repeats: float = MOST_REPEATS) -> DataFrame:
@@ -161,8 +162,16 @@ def documents_mixed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The mixture itself: every document as often as it is taken, shuffled within its shard."""
-    copies = plan_mixture(docs).select("doc_id", F.posexplode("shards").alias("_copy", "_shard"))
-    turn = F.xxhash64("doc_id", "_copy")
-    return (docs.join(copies, "doc_id").repartition("_shard", F.pmod(turn, F.lit(64)))
-            .sortWithinPartitions("_shard", turn).select(*docs.columns))
+    """The mixture itself: every document as often as it is taken, shuffled within its shard.
+
+    Each shard is spread over more tasks the more rows there are. A null text has size 0, and a null source is
+    a source of its own. A null id counts as the least, and rows with the same id are taken equally often.
+    An empty table stays empty; further columns may have any names.
+    """
+    plan = plan_mixture(docs.select(row_id().alias("doc_id"), "text", "source"))
+    copies = (plan.groupBy("doc_id").agg(F.max("shards").alias("shards"))
+              .select("doc_id", F.posexplode("shards").alias("copy", "shard")))
+    parts = docs.count() // (PART_ROWS << LEVELS) + 64
+    turn = F.xxhash64("doc_id", "copy")
+    return (docs.select(F.struct("*").alias("row"), row_id().alias("doc_id")).join(copies, "doc_id")
+            .repartition("shard", F.pmod(turn, F.lit(parts))).sortWithinPartitions("shard", turn).select("row.*"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import attach, in_small_batches, read_documents, saved
+from orderlake.llm.common import attach, in_small_batches, read_documents, row_id, saved
 from orderlake.llm.components import components, local_forest
 
 SHINGLE_WORDS = 3
@@ -174,6 +174,11 @@ def documents_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` with one document, that of the least id, of each near-duplicate group."""
-    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document, that of the least id, of each near-duplicate group.
+
+    Null and blank texts are near each other. A null id counts as the least. Rows with the same id are one
+    document: they stay or go together. An empty table stays empty; further columns may have any names.
+    """
+    rows = docs.select(F.struct("*").alias("row"), row_id().alias("doc_id"))
+    gone = near_duplicates(docs.select(row_id().alias("doc_id"), "text")).where("doc_id != component_id").select("doc_id")
+    return rows.join(gone, "doc_id", "left_anti").select("row.*")
