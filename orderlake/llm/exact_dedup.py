@@ -103,9 +103,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     rows = docs.select(F.struct("*").alias("row"), row_id().alias("doc_id"), full_text().alias("text"))
     groups = saved(duplicate_groups(rows).where("group_size > 1").select("doc_id", "text_sha256", "kept"))
     gone = groups.where("not kept").select("doc_id", "text_sha256")
-    repeated = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count")
+    repeated = saved(groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count"))
     key = ["doc_id", "text_sha256"]
     left = rows.withColumn("text_sha256", F.sha2("text", 256)).drop("text").join(gone, key, "left_anti")
+    if repeated.isEmpty():
+        return left.select("row.*")
     # Rows that are there more than once are rare, so only they are grouped.
     return (left.join(repeated, key, "left_anti").select("row")
             .union(left.join(repeated, key, "left_semi").dropDuplicates(key).select("row")).select("row.*"))
