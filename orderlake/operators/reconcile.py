@@ -72,6 +72,25 @@ def mark_steps(marks: DataFrame) -> DataFrame:
             .drop("wm"))
 
 
+def _mark_lookups(marks: DataFrame) -> list[tuple[DataFrame, Column]]:
+    """The steps of ``mark_steps`` by landing day and the last, open-ended ones, each with the condition
+    under which a row (with its landing ``_day``) is behind them. No row is behind steps of both kinds."""
+    steps = mark_steps(marks)
+    bounded = steps.where(F.col("next_run").isNotNull()).withColumn(
+        "day", F.explode(F.sequence(F.to_date("run_at"), F.to_date("next_run"))))
+    last = steps.where(F.col("next_run").isNull())
+    b = bounded.select(F.col("table_name").alias("_t"), F.col("day").alias("_d"), "run_at",
+                       "next_run", "covered")
+    in_step = ((F.col("table_name") == F.col("_t")) & (F.col("_day") == F.col("_d"))
+               & (F.col("landed_at") > F.col("run_at")) & (F.col("landed_at") <= F.col("next_run"))
+               & (F.col("covered") >= F.col("last_modified")))
+    l_steps = last.select(F.col("table_name").alias("_t"), F.col("run_at").alias("_r"),
+                          F.col("covered").alias("_c"))
+    after_last = ((F.col("table_name") == F.col("_t")) & (F.col("landed_at") > F.col("_r"))
+                  & (F.col("_c") >= F.col("last_modified")))
+    return [(b, in_step), (F.broadcast(l_steps), after_last)]
+
+
 def behind_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows that landed after a load whose stored mark already covered their change time.
 
@@ -83,24 +102,18 @@ def behind_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     only the one or two steps of its day instead of the whole mark history. The last step per
     table, open-ended, is joined on the table alone. Every input row is kept once per occurrence.
     """
-    steps = mark_steps(marks)
-    bounded = steps.where(F.col("next_run").isNotNull()).withColumn(
-        "day", F.explode(F.sequence(F.to_date("run_at"), F.to_date("next_run"))))
-    last = steps.where(F.col("next_run").isNull())
     candidates = rows.where(F.col("last_modified").isNotNull() & F.col("landed_at").isNotNull())
-    day_cond = ((F.col("landed_at") > F.col("run_at")) & (F.col("landed_at") <= F.col("next_run"))
-                & (F.col("covered") >= F.col("last_modified")))
-    b = bounded.select(F.col("table_name").alias("_t"), F.col("day").alias("_d"), "run_at",
-                       "next_run", "covered")
     keyed = candidates.withColumn("_day", F.to_date("landed_at"))
-    in_steps = keyed.join(b, (F.col("table_name") == F.col("_t"))
-                          & (F.col("_day") == F.col("_d")) & day_cond, "left_semi")
-    l_steps = last.select(F.col("table_name").alias("_t"), F.col("run_at").alias("_r"),
-                          F.col("covered").alias("_c"))
-    after_last = keyed.join(F.broadcast(l_steps), (F.col("table_name") == F.col("_t"))
-                            & (F.col("landed_at") > F.col("_r"))
-                            & (F.col("_c") >= F.col("last_modified")), "left_semi")
-    return in_steps.unionByName(after_last).drop("_day")
+    return union_all([keyed.join(steps, behind, "left_semi") for steps, behind in _mark_lookups(marks)]).drop("_day")
+
+
+def ahead_of_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """All rows that are not ``behind_marks``, which loads did take, also those without a change or landing
+    time. The rows stay where they are: nothing but the steps is moved."""
+    kept = rows.withColumn("_day", F.to_date("landed_at"))
+    for steps, behind in _mark_lookups(marks):
+        kept = kept.join(steps, behind, "left_anti")
+    return kept.drop("_day")
 
 
 def missed_late_changes(rows: DataFrame, marks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import ts_literal
@@ -48,6 +48,17 @@ def audit_stamp(df: DataFrame, feed_name: str, run_id: str, extracted_at: dateti
     })
 
 
+def land_rows(ctx: JobContext, feed_name: str, rows: DataFrame, extracted_at: datetime, *metrics: Column) -> dict:
+    """Append ``rows`` with their audit columns to the feed's bronze table; returns ``metrics`` of the rows
+    written and their number as ``rows``. All go to the partition of the extraction's year and month."""
+    obs = Observation()
+    stamped = (audit_stamp(rows, feed_name, ctx.run_id, extracted_at)
+               .observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).drop("_year", "_month"))
+    stamped.write.mode("append").parquet(ctx.lake.partition_path(
+        BRONZE, feed_name, {"_year": extracted_at.year, "_month": extracted_at.month}))
+    return obs.get
+
+
 def stored_marks(ctx: JobContext, seed: bool = True) -> DataFrame:
     """The lake's mark history.
 
@@ -76,12 +87,7 @@ def ingest_feed(ctx: JobContext, feed: Feed, source: DataFrame, extracted_at: da
     has_rows = batch.select(feed.change_column).limit(1).count() > 0
     rows, new_mark, status = 0, previous, "SKIPPED"
     if has_rows:
-        obs = Observation()
-        stamped = audit_stamp(batch, feed.name, ctx.run_id, extracted_at).observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.max(feed.change_column).alias("mark"))
-        (stamped.write.mode("append").partitionBy("_year", "_month")
-         .parquet(ctx.lake.path(BRONZE, feed.name)))
-        metrics = obs.get
+        metrics = land_rows(ctx, feed.name, batch, extracted_at, F.max(feed.change_column).alias("mark"))
         rows = int(metrics["rows"])
         new_mark = metrics["mark"] or previous
         status = "SUCCESS" if rows else "SKIPPED"

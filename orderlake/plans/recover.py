@@ -16,7 +16,7 @@ from orderlake.functions import ts_literal
 from orderlake.operators.cleanse import (CUSTOMER_COLUMNS, ORDER_COLUMNS, ORDER_LINE_COLUMNS,
                                          PRODUCT_COLUMNS)
 from orderlake.operators.reconcile import behind_marks, lacking_copies, table_changes, union_all
-from orderlake.plans.bronze import BRONZE, audit_stamp, stored_marks
+from orderlake.plans.bronze import BRONZE, land_rows, stored_marks
 from orderlake.plans.common import REPORT_AS_OF, JobContext, materialized
 from orderlake.plans.warehouse import silver_stage, stored_silver, unmerged_rows
 from orderlake.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed
@@ -48,8 +48,7 @@ def land_missed(ctx: JobContext, feed: Feed) -> int:
         missed = materialized(lacking_copies(missed, present))
     if missed.isEmpty():
         return 0
-    stamped = audit_stamp(missed, feed.name, ctx.run_id, ctx.started_at)
-    return ctx.lake.append(stamped, BRONZE, feed.name, partition_by=["_year", "_month"])
+    return int(land_rows(ctx, feed.name, missed, ctx.started_at)["rows"])
 
 
 def recover_missed_changes(spark: SparkSession, source_dir: str, lake_root: str,

@@ -46,6 +46,9 @@ def test_missed_changes_match_brute_force(spark):
     got = reconcile.missed_late_changes(spark.createDataFrame(rows, ROWS),
                                         spark.createDataFrame(marks, MARKS))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == brute_missed(rows, marks)
+    taken = reconcile.ahead_of_marks(spark.createDataFrame(rows, ROWS), spark.createDataFrame(marks, MARKS))
+    missed = [row[:4] for row in brute_missed(rows, marks)]
+    assert sorted([*map(tuple, taken.collect()), *missed], key=repr) == sorted(rows, key=repr)
 
 
 def test_order_totals_and_missing_references(spark):
