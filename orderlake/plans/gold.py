@@ -47,10 +47,11 @@ class GoldFrames:
         """
         return store_snapshot(self.ctx, LOOKUPS, name, rows)
 
-    def fact_sales(self) -> DataFrame:
+    def fact_sales(self, product_columns: Sequence[str] = ()) -> DataFrame:
+        """The sales fact, with ``product_columns`` of each line's product if wanted."""
         keys = self.lookup("customer_keys", self.current_customers().select("customer_id", "customer_sk"))
-        costs = self.lookup("product_costs", self.silver.products().select("product_id", "cost_price"))
-        return star.fact_sales(self.silver.order_lines(), self.silver.orders(), keys, costs)
+        costs = self.lookup("product_costs", self.silver.products().select("product_id", "cost_price", *product_columns))
+        return star.fact_sales(self.silver.order_lines(), self.silver.orders(), keys, costs, product_columns)
 
     def booked_orders(self) -> DataFrame:
         return kpis.with_status(self.silver.orders(), kpis.BOOKED)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators import kpis
@@ -25,30 +25,53 @@ FORECAST_CUTOFF, FORECAST_WEEKS = datetime(2025, 10, 1), 13
 LEVELS = {0: "store_category", 1: "store", 2: "category", 3: "month"}
 
 
+def sales_by_level(fact: DataFrame) -> DataFrame:
+    """Sums and distinct orders and customers of ``fact`` (sales with their category) per month, at each
+    of the four ``LEVELS`` of store and category.
+
+    Each order and customer is marked on the first of its rows within every group it can be counted in, so
+    the levels only sum marks. Lines are summed per customer, store and category first; what a guest
+    account bought is few rows from then on. An order belongs to one store, customer and month.
+    """
+    month, sums = ["order_year", "order_month"], ["quantity", "revenue", "gross_profit"]
+    in_order = Window.partitionBy("order_id").orderBy("category")
+    line = F.row_number().over(in_order)
+    lines = fact.select(*month, "customer_id", "store_id", "category", *sums, (line == 1).cast("int").alias("_order"),
+                        (line == F.rank().over(in_order)).cast("int").alias("_order_category"))
+    per_customer = (lines.groupBy(*month, "customer_id", "store_id", "category")
+                    .agg(*[F.sum(c).alias(c) for c in ("_order", "_order_category", *sums)]))
+    by_store = Window.partitionBy(*month, "customer_id").orderBy("store_id")
+    by_category = Window.partitionBy(*month, "customer_id", "category").orderBy("store_id")
+    row, known = F.row_number().over(by_store), F.col("customer_id").isNotNull()
+    marked = per_customer.withColumns({
+        "_customer": (known & (row == 1)).cast("int"),
+        "_customer_store": (known & (row == F.rank().over(by_store))).cast("int"),
+        "_customer_category": (known & (F.row_number().over(by_category) == 1)).cast("int"),
+        "_customer_both": known.cast("int")})
+    totalled = F.grouping_id().cast("int")
+    at_level = lambda *marks: F.array(*[F.sum(m) for m in marks])[totalled]  # in the order of LEVELS
+    sets = [[*month, "store_id", "category"], [*month, "store_id"], [*month, "category"], month]
+    return (marked.groupingSets(sets, *month, "store_id", "category")
+            .agg(totalled.alias("_totalled"),
+                 at_level("_order_category", "_order", "_order_category", "_order").alias("orders"),
+                 at_level("_customer_both", "_customer_store", "_customer_category", "_customer").alias("customers"),
+                 F.sum("quantity").alias("units"), F.sum("revenue").cast("decimal(32,2)").alias("revenue"),
+                 F.sum("gross_profit").cast("decimal(34,2)").alias("gross_profit")))
+
+
 def sales_by_store_and_category(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                                 as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Fulfilled sales per month by store and product category, with subtotals and month totals.
 
-    Orders and customers are distinct counts, so they do not add up across rows. Lines are summed
-    per order and category before they are multiplied by the four levels.
+    Orders and customers are distinct counts, so they do not add up across rows.
     """
     frames = GoldFrames(JobContext.create(spark, source_dir, lake_root, as_of=as_of))
-    categories = frames.lookup("product_categories", frames.silver.products().select("product_id", "category"))
     stores = frames.silver.stores().select("store_id", "store_name")
-    month = ["order_year", "order_month"]
-    per_order = (kpis.with_status(frames.fact_sales(), kpis.FULFILLED).join(categories, "product_id", "left")
-                 .groupBy(*month, "store_id", "category", "order_id", "customer_id")
-                 .agg(*[F.sum(c).alias(c) for c in ("quantity", "revenue", "gross_profit")]))
-    sets = [[*month, "store_id", "category"], [*month, "store_id"], [*month, "category"], month]
     level = F.create_map(*[F.lit(x) for pair in LEVELS.items() for x in pair])
-    return (per_order.groupingSets(sets, *month, "store_id", "category")
-            .agg(F.grouping_id().cast("int").alias("_totalled"),
-                 F.count_distinct("order_id").alias("orders"), F.count_distinct("customer_id").alias("customers"),
-                 F.sum("quantity").alias("units"), F.sum("revenue").cast("decimal(32,2)").alias("revenue"),
-                 F.sum("gross_profit").cast("decimal(34,2)").alias("gross_profit"))
+    return (sales_by_level(kpis.with_status(frames.fact_sales(["category"]), kpis.FULFILLED))
             .join(stores, "store_id", "left")
-            .select(*month, level[F.col("_totalled")].alias("level"), "store_id", "store_name", "category",
-                    "orders", "customers", "units", "revenue", "gross_profit"))
+            .select("order_year", "order_month", level[F.col("_totalled")].alias("level"), "store_id", "store_name",
+                    "category", "orders", "customers", "units", "revenue", "gross_profit"))
 
 
 def sales_by_tier_at_order(spark: SparkSession, source_dir: str, lake_root: str | None = None,

@@ -62,3 +62,27 @@ def test_churn_without_history(spark):
     found = churn_scores(spark.createDataFrame(rows, schema), CUTOFF, UNTIL).collect()
     assert [tuple(r) for r in found] == [(1, 1, 1, None, False, 0.5)]
     assert churn_scores(spark.createDataFrame([], schema), CUTOFF, UNTIL).count() == 0
+
+
+def test_sales_report_looks_up_products_once(spark, sf0001):
+    # Only the first of several joins by product can split the lines of a product that is on very many.
+    plan = sales.sales_by_store_and_category(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join" in line and "product_id" in line for line in plan.splitlines()) == 1
+    assert "distinct" not in plan
+
+
+def test_sales_levels_count_orders_and_customers_once(spark):
+    # Made-up lines: orders over several categories, customers in several stores, and nulls of each.
+    orders = [(o, 2025, o % 2 + 1, [None, 1, 2, 3][o % 4], [None, 7, 8][o // 4 % 3]) for o in range(60)]
+    rows = [(*order, [None, "a", "b", "c"][(order[0] * n) % 4], 1, n, n) for order in orders for n in range(1, 5)]
+    fact = spark.createDataFrame(rows, "order_id long, order_year int, order_month int, customer_id long, store_id long, "
+                                       "category string, quantity int, revenue int, gross_profit int")
+    groups = {}
+    for order, year, month, customer, store, category, quantity, revenue, _ in rows:
+        for totalled in sales.LEVELS:
+            key = year, month, None if totalled & 2 else store, None if totalled & 1 else category, totalled
+            groups.setdefault(key, []).append((order, customer, quantity, revenue))
+    expected = {key: (len({r[0] for r in found}), len({r[1] for r in found} - {None}), sum(r[2] for r in found),
+                      sum(r[3] for r in found)) for key, found in groups.items()}
+    found = sales.sales_by_level(fact).collect()
+    assert {tuple(r)[:5]: tuple(r)[5:9] for r in found} == expected and len(found) == len(expected)
