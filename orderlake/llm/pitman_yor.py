@@ -8,9 +8,10 @@ in which all customers of a word leave and sit down again, given the other words
 the predictive probabilities averaged over several seatings.
 
 The work is spread by word. Blocks of texts send their distinct pairs of word and context to the
-word's bucket, which counts, seats and answers them, and each block adds up its texts' scores. No word
-and no context gathers more than one entry per block. Contexts grow with the vocabulary, so each has a
-home bucket that adds up its tables over all words and tells the buckets that need them.
+word's bucket. It merges them once, and keeps for every block only which of the merged pairs it asked
+about. From then on the bucket seats its words and answers the blocks, which add up their texts' scores.
+No word and no context gathers more than one entry per block. Contexts grow with the vocabulary, so each
+has a home bucket that adds up its tables over all words and tells the buckets that need them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,19 @@ _END = b""  # no word is empty, so this stands for the end of a text
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder; later reads load only the columns they use."""
+    """``df`` written to the shared checkpoint folder; later reads load only the columns they use.
+
+    What was shuffled for it is as large as the result, so it is removed once the result is written.
+    """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/orderlake/language-model-{new_run_id()}"
-    df.write.parquet(path)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -56,18 +67,31 @@ def _contexts(words: list[bytes], hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(24) << np.uint64(24) | endings
 
 
-def _narrow(values: np.ndarray) -> bytes:
-    """Counts or places in as few bytes each as the largest needs; see ``_wide``."""
-    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0, compressed: rising ones as steps, and all with their high bytes apart."""
+    values = np.asarray(values).astype(np.uint64)
+    rising = bool((values[1:] >= values[:-1]).all())
+    if rising:
+        values = np.diff(values, prepend=np.uint64(0))
+    values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return bytes([rising, values.itemsize]) + len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
+
 
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    rising, width, size = data[0], data[1], int.from_bytes(data[2:6], "little")
+    places = np.frombuffer(pa.decompress(data[6:], size, "zstd"), np.uint8).reshape(width, size // width)
+    values = np.ascontiguousarray(places.T).view(f"u{width}").ravel()
+    return (np.cumsum(values, dtype=np.uint64) if rising else values).astype(kind)
 
-def _wide(data: bytes, size: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // size}").astype(np.int64) if size else np.zeros(0, np.int64)
 
+def _joined(column: pd.Series, kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(data, kind) for data in column)])
 
-def _block_rows(keys: list, learned: list[bool], tokens: np.ndarray, sizes: list[int], words: list[bytes],
-                buckets: int) -> list[dict]:
-    """A block's texts (bucket -1) and its messages: one row per bucket of words that it needs."""
+
+def _block_rows(block: int, keys: list, learned: list[bool], tokens: np.ndarray, sizes: list[int],
+                words: list[bytes], buckets: int) -> list[dict]:
+    """A block's texts (bucket below 0) and its messages: one row per bucket of words that it needs."""
     hashes = _hashes(words)
     contexts, context = np.unique(_contexts(words, hashes), return_inverse=True)
     home = (hashes % np.uint64(buckets)).astype(np.int64)
@@ -78,42 +102,40 @@ def _block_rows(keys: list, learned: list[bool], tokens: np.ndarray, sizes: list
     before = np.r_[0, context[tokens[:-1]]]
     before[first] = context[words.index(_END)]
     pairs, which = np.unique(rank[tokens] * len(contexts) + before, return_inverse=True)
-    seen = np.bincount(which[np.repeat(np.array(learned), sizes)], minlength=len(pairs)).astype(np.uint32)
+    seen = np.bincount(which[np.repeat(np.array(learned), sizes)], minlength=len(pairs))
     text = np.repeat(np.arange(len(sizes)), sizes)
-    steps = np.diff(np.sort(text * len(pairs) + which), prepend=0)  # small numbers, stored in two halves
-    block = keys[0]
-    rows = [{"block": block, "bucket": -1, "ids": np.array(keys, np.int64).tobytes(),
-             "sizes": np.array(sizes, np.int64).tobytes(), "low": (steps & 0xFFFF).astype(np.uint16).tobytes(),
-             "high": (steps >> 16).astype(np.uint32).tobytes()}]
-    word = order[pairs // len(contexts)]
-    ends = np.searchsorted(home[word], np.arange(buckets + 1))
+    rows = [{"block": block, "bucket": -1 - block % buckets, "ids": np.array(keys, np.int64).tobytes(),
+             "sizes": _packed(sizes), "tokens": _packed(np.sort(text * len(pairs) + which))}]
+    word, before = np.divmod(pairs, len(contexts))
+    ends = np.searchsorted(home[order[word]], np.arange(buckets + 1))
     for bucket in np.flatnonzero(np.diff(ends)).tolist():
         own = slice(ends[bucket], ends[bucket + 1])
-        names, size = np.unique(pairs[own] // len(contexts), return_counts=True)
-        there, place = np.unique(pairs[own] % len(contexts), return_inverse=True)
-        rows.append({"block": block, "bucket": bucket, "words": hashes[order[names]].tobytes(),
-                     "repeats": size.astype(np.uint32).tobytes(), "seen": seen[own].tobytes(),
-                     "contexts": contexts[there].tobytes(), "places": _narrow(place)})
+        names, name = np.unique(word[own], return_inverse=True)
+        there, place = np.unique(before[own], return_inverse=True)
+        rows.append({"block": block, "bucket": bucket, "words": _packed(hashes[order[names]]),
+                     "contexts": _packed(contexts[there]), "pairs": _packed(name * len(there) + place),
+                     "seen": _packed(seen[own])})
     return rows
 
 
-_BLOCK_SCHEMA = ("block long, bucket int, ids binary, sizes binary, low binary, high binary, "
-                 "words binary, repeats binary, contexts binary, places binary, seen binary")
+_BLOCK_SCHEMA = ("block long, bucket int, ids binary, sizes binary, tokens binary, "
+                 "words binary, contexts binary, pairs binary, seen binary")
 
 
 def split_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     """``docs`` (doc_id, text, learn) as blocks and messages; see ``_block_rows``."""
     names = [c.split()[0] for c in _BLOCK_SCHEMA.split(", ")]
-    kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 9]
+    kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 7]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def start():
             return [], [], [], [], defaultdict(count().__next__)
 
         def flush() -> Iterator[pa.RecordBatch]:
-            rows = _block_rows(keys, learned, np.concatenate(tokens), sizes, list(number), buckets)
+            rows = _block_rows(next(blocks), keys, learned, np.concatenate(tokens), sizes, list(number), buckets)
             yield pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], k) for n, k in zip(names, kinds)], names)
 
+        blocks = count(TaskContext.get().partitionId() * ((1 << 20) + 1))  # no two tasks share a number
         keys, learned, tokens, sizes, number = start()
         total = 0
         for batch in batches:
@@ -135,34 +157,37 @@ def split_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     return in_small_batches(docs).select("doc_id", "text", "learn").mapInArrow(run, _BLOCK_SCHEMA)
 
 
-def _joined(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
-
+_MERGED_SCHEMA = ("block long, bucket int, ids binary, sizes binary, tokens binary, "
+                  "contexts binary, pairs binary, total binary, asked binary")
 
-def _pairs(row, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of a message's pairs, and the places of their contexts in ``contexts``."""
-    word = np.repeat(np.frombuffer(row.words, np.uint64), np.frombuffer(row.repeats, np.uint32))
-    there = np.searchsorted(contexts, np.frombuffer(row.contexts, np.uint64))
-    return word, there[_wide(row.places, len(word))]
 
+def merge_messages(rows: DataFrame) -> DataFrame:
+    """Per bucket one row with its contexts, its distinct pairs and how often training texts have them,
+    and one row per block with the places of the pairs that it asked about. Texts stay as they are."""
+    names = [c.split()[0] for c in _MERGED_SCHEMA.split(", ")]
 
-def count_words(messages: DataFrame) -> DataFrame:
-    """Per bucket: its distinct training words, all contexts that blocks ask about, and the training
-    pairs of both with their counts, in order of the words."""
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        contexts = np.unique(_joined(rows["contexts"], np.uint64))
-        word, context = map(np.concatenate, zip(*(_pairs(row, contexts) for row in rows.itertuples())))
-        seen = _joined(rows["seen"], np.uint32)
-        names, which = np.unique(word[seen > 0], return_inverse=True)
-        pairs, place = np.unique(which * len(contexts) + context[seen > 0], return_inverse=True)
-        total = np.bincount(place, seen[seen > 0], minlength=len(pairs)).astype(np.int64)
-        repeats = np.bincount(pairs // len(contexts), minlength=len(names)).astype(np.uint32)
-        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "names": [names.tobytes()],
-                             "repeats": [repeats.tobytes()], "contexts": [contexts.tobytes()],
-                             "places": [_narrow(pairs % len(contexts))], "total": [_narrow(total)]})
-
-    return (messages.select("bucket", "words", "repeats", "contexts", "places", "seen").groupBy("bucket")
-            .applyInPandas(merge, "bucket int, names binary, repeats binary, contexts binary, places binary, total binary"))
+        if rows["bucket"].iloc[0] < 0:
+            return rows.assign(total=None, asked=None)[names]
+        words, contexts = ([_unpacked(data, np.uint64) for data in rows[name]] for name in ("words", "contexts"))
+        word = np.unique(np.concatenate(words), return_inverse=True)[1]
+        known, context = np.unique(np.concatenate(contexts), return_inverse=True)
+        word, context = (np.split(of, np.cumsum([len(p) for p in parts])[:-1])
+                         for of, parts in ((word, words), (context, contexts)))
+        pairs = []
+        for data, w, c in zip(rows["pairs"], word, context):
+            name, place = np.divmod(_unpacked(data), len(c))
+            pairs.append(w[name] * len(known) + c[place])
+        merged, which = np.unique(np.concatenate(pairs), return_inverse=True)
+        total = np.bincount(which, _joined(rows["seen"]), len(merged))
+        asked = np.split(which, np.cumsum([len(p) for p in pairs])[:-1])
+        found = [{"bucket": rows["bucket"].iloc[0], "contexts": _packed(known), "pairs": _packed(merged),
+                  "total": _packed(total)}]
+        found += [{"block": block, "bucket": rows["bucket"].iloc[0], "asked": _packed(a)}
+                  for block, a in zip(rows["block"], asked)]
+        return pd.DataFrame([{n: row.get(n) for n in names} for row in found]).astype({"block": "Int64"})
+
+    return rows.groupBy("bucket").applyInPandas(merge, _MERGED_SCHEMA)
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -203,24 +228,23 @@ class Totals:
 class Seating:
     """The tables of one bucket's words in all restaurants, and the probabilities that follow.
 
-    Lists go from the contexts up to the root. ``rows`` are the bucket's counts and, once there are
+    Lists go from the contexts up to the root. ``rows`` are the bucket's merged pairs and, once there are
     ``totals``, the answers of its contexts' homes.
     """
 
     def __init__(self, rows: pd.DataFrame, totals: Totals | None, seed: int):
-        row = next(rows[rows["total"].notna()].itertuples())
+        row = next(rows[rows["pairs"].notna()].itertuples())
         self.rng = np.random.default_rng(seed + row.bucket)
-        repeats = np.frombuffer(row.repeats, np.uint32)
-        word = np.repeat(np.arange(len(repeats)), repeats)
-        self.words = len(repeats)
-        self.total = _wide(row.total, len(word))
-        self.restaurants = [np.frombuffer(row.contexts, np.uint64)]
+        self.restaurants = [_unpacked(row.contexts, np.uint64)]
+        self.pairs, self.seen = _unpacked(row.pairs), _unpacked(row.total)  # with those of no training text
+        self.total = self.seen[self.seen > 0]
+        self.keys = [self.pairs[self.seen > 0]]
+        self.words = np.count_nonzero(np.diff(self.keys[0] // len(self.restaurants[0]), prepend=-1))
         self.up = []  # the place of each restaurant's parent
         for size in ENDINGS:
             endings, up = np.unique(self.restaurants[-1] & np.uint64((1 << 8 * size) - 1), return_inverse=True)
             self.restaurants.append(endings)
             self.up.append(up)
-        self.keys = [word * len(self.restaurants[0]) + _wide(row.places, len(word))]
         self.group = []  # the place of each pair's word in the parent restaurant
         for up, below, above in zip(self.up, self.restaurants, self.restaurants[1:]):
             word, place = np.divmod(self.keys[-1], len(below))
@@ -231,8 +255,8 @@ class Seating:
         # To begin with, every word has one table wherever it occurs.
         self.tables = [np.ones(len(keys), np.int64) for keys in self.keys]
         if totals:
-            homes = rows[rows["total"].isna()].sort_values("home")
-            sums = [(_joined(homes["customers"], np.uint32), _joined(homes["tables"], np.uint32)),
+            homes = rows[rows["home"].notna()].sort_values("home")
+            sums = [(_joined(homes["customers"]), _joined(homes["tables"])),
                     *(totals.find(level, r) for level, r in enumerate(self.restaurants[1:]))]
             self.room = [STRENGTH + customers for customers, _ in sums]
             self.new_table = [STRENGTH + DISCOUNT * tables for _, tables in sums]
@@ -262,7 +286,7 @@ class Seating:
         self._predict()
 
     def probability(self, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Of words (their places here, -1 if unknown) after contexts (their places here)."""
+        """Of words after contexts, both by their places here; the words may be unknown."""
         places = [context]
         for up in self.up:
             places.append(up[places[-1]])
@@ -277,54 +301,53 @@ class Seating:
         return chance
 
 
-_SUMS_SCHEMA = ("bucket int, home int, contexts binary, level int, ending long, "
-                "customers binary, tables binary, guests long, taken long")
+_SUMS_SCHEMA = "bucket int, home int, level int, restaurants binary, customers binary, tables binary"
 
 
 def _sums(seating: Seating, bucket: int, buckets: int) -> pd.DataFrame:
-    """One bucket's customers and tables: those of contexts for their homes, of endings one by one."""
-    size = [len(r) for r in seating.restaurants]
-    taken = [np.bincount(p, t, n).astype(np.int64) for p, t, n in zip(seating.place, seating.tables, size)]
-    guests = [np.bincount(p, seating.guests(level), n).astype(np.int64)
-              for level, (p, n) in enumerate(zip(seating.place, size))]
-    contexts = seating.restaurants[0]
-    home = (contexts >> np.uint64(24)) * np.uint64(buckets) >> np.uint64(40)  # rises with the context
-    ends = np.searchsorted(home, np.arange(buckets + 1).astype(np.uint64))
-    parts = [(k, slice(ends[k], ends[k + 1])) for k in np.flatnonzero(np.diff(ends)).tolist()]
-    found = [pd.DataFrame({"home": [k for k, _ in parts], "contexts": [contexts[own].tobytes() for _, own in parts],
-                           "customers": [_narrow(guests[0][own]) for _, own in parts],
-                           "tables": [_narrow(taken[0][own]) for _, own in parts]}),
-             pd.DataFrame({"level": [-1], "ending": [0], "guests": [seating.total.sum()], "taken": [seating.words]})]
-    found += [pd.DataFrame({"level": level, "ending": seating.restaurants[level + 1].astype(np.int64),
-                            "guests": guests[level + 1], "taken": taken[level + 1]}) for level in range(len(ENDINGS))]
-    whole = pd.concat(found).assign(bucket=bucket)
-    kinds = {c: "Int64" for c in ("home", "level", "ending", "guests", "taken")}
-    return whole.astype(kinds)[[c.split()[0] for c in _SUMS_SCHEMA.split(", ")]]
-
-
-def _add_contexts(rows: pd.DataFrame) -> pd.DataFrame:
-    """At the home of contexts: their sums over all buckets, for each bucket in its own order."""
-    asked = [np.frombuffer(c, np.uint64) for c in rows["contexts"]]
-    contexts, place = np.unique(np.concatenate(asked), return_inverse=True)
-    ends = np.cumsum([len(a) for a in asked])[:-1]
-    answer = {"bucket": rows["bucket"], "home": rows["home"]}
-    for name in ("customers", "tables"):
-        own = np.concatenate([_wide(data, len(a)) for data, a in zip(rows[name], asked)])
-        total = np.bincount(place, own, len(contexts)).astype(np.uint32)
-        answer[name] = [part.tobytes() for part in np.split(total[place], ends)]
-    return pd.DataFrame(answer)
+    """One bucket's customers and tables in all restaurants, for the restaurants' homes.
+
+    The last level has the training tokens as customers and their distinct words as tables.
+    """
+    found = []
+    for level, (restaurants, place) in enumerate(zip(seating.restaurants, seating.place)):
+        customers = np.bincount(place, seating.guests(level), len(restaurants))
+        tables = np.bincount(place, seating.tables[level], len(restaurants))
+        start, bits = (restaurants, 8 * ENDINGS[level - 1]) if level else (restaurants >> np.uint64(24), 40)
+        home = start * np.uint64(buckets) >> np.uint64(bits)  # rises with the restaurant
+        ends = np.searchsorted(home, np.arange(buckets + 1).astype(np.uint64))
+        for k in np.flatnonzero(np.diff(ends)).tolist():
+            own = slice(ends[k], ends[k + 1])
+            found.append((bucket, k, level, _packed(restaurants[own]), _packed(customers[own]), _packed(tables[own])))
+    found.append((bucket, 0, len(ENDINGS) + 1, _packed([0]), _packed([seating.total.sum()]), _packed([seating.words])))
+    return pd.DataFrame(found, columns=[c.split()[0] for c in _SUMS_SCHEMA.split(", ")])
+
+
+def _add_tables(rows: pd.DataFrame) -> pd.DataFrame:
+    """At a home: sums over all buckets. Those of contexts are for each bucket in its own order."""
+    found = []
+    for level, own in rows.groupby("level"):
+        asked = [_unpacked(data, np.uint64) for data in own["restaurants"]]
+        restaurants, place = np.unique(np.concatenate(asked), return_inverse=True)
+        customers, tables = (np.bincount(place, _joined(own[name])).astype(np.int64) for name in ("customers", "tables"))
+        if level:
+            found.append((-1, own["home"].iloc[0], level, _packed(restaurants), _packed(customers), _packed(tables)))
+        else:
+            parts = np.split(place, np.cumsum([len(a) for a in asked])[:-1])
+            found += [(bucket, home, level, None, _packed(customers[p]), _packed(tables[p]))
+                      for bucket, home, p in zip(own["bucket"], own["home"], parts)]
+    return pd.DataFrame(found, columns=rows.columns)
 
 
 def _sum_tables(sums: DataFrame) -> tuple[Totals, DataFrame]:
     """Totals over all buckets: endings, which are few, for the driver, and contexts for the buckets."""
-    found = (sums.where("home is null").groupBy("level", "ending")
-             .agg(F.sum("guests").alias("guests"), F.sum("taken").alias("taken")).orderBy("level", "ending").toPandas())
-    level = lambda n: found[found["level"] == n]
-    parents = [(level(n)["ending"].to_numpy(np.uint64), level(n)["guests"].to_numpy(), level(n)["taken"].to_numpy())
-               for n in range(len(ENDINGS))]
-    contexts = (sums.where("home is not null").select("bucket", "home", "contexts", "customers", "tables")
-                .groupBy("home").applyInPandas(_add_contexts, "bucket int, home int, customers binary, tables binary"))
-    return Totals(int(level(-1)["guests"].sum()), int(level(-1)["taken"].sum()), parents), contexts
+    added = _stored(sums.groupBy("home").applyInPandas(_add_tables, _SUMS_SCHEMA))
+    found = added.where("level > 0").orderBy("level", "home").toPandas()
+    levels = [found[found["level"] == n] for n in range(1, len(ENDINGS) + 2)]
+    *parents, (_, tokens, words) = [(_joined(rows["restaurants"], np.uint64), _joined(rows["customers"]),
+                                     _joined(rows["tables"])) for rows in levels]
+    contexts = added.where("level = 0").select("bucket", "home", "customers", "tables")
+    return Totals(int(tokens.sum()), int(words.sum()), parents), contexts
 
 
 def _swept(state: DataFrame, totals: Totals, seed: int, buckets: int) -> DataFrame:
@@ -344,64 +367,62 @@ def score_texts(docs: DataFrame, learn: Column, seed: int = 0) -> DataFrame:
     The model learns from rows where ``learn`` holds. ``score`` is the text's log10 probability under
     the model, ``base_score`` that under add-one smoothed word counts, and ``n_known`` counts tokens
     seen in training. A null text counts as empty: only its end is scored. An empty table gives no
-    rows; other columns are ignored. With nothing to learn from, all scores are 0.
+    rows; other columns are ignored. With nothing to learn from, all scores are 0. Give ``docs`` that
+    have their rows in the same order whenever a task reads them again, such as stored ones.
     """
     buckets = docs.count() // BUCKET_DOCUMENTS + 8
-    rows = _stored(split_blocks(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False))
-                                            .alias("learn")), buckets))
-    messages = rows.where("bucket >= 0").select("block", "bucket", "words", "repeats", "contexts", "places", "seen")
-    counts = _stored(count_words(messages))
+    rows = _stored(merge_messages(split_blocks(docs.select(
+        F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn")), buckets)))
+    counts = rows.where("pairs is not null").select("bucket", "contexts", "pairs", "total")
 
     def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for i, bucket in enumerate(rows["bucket"]):
                 yield _sums(Seating(rows.iloc[i:i + 1], None, seed), bucket, buckets)
 
-    totals, contexts = _sum_tables(_stored(counts.drop("names").mapInPandas(begin, _SUMS_SCHEMA)))
+    totals, contexts = _sum_tables(counts.mapInPandas(begin, _SUMS_SCHEMA))
     for number in range(1, SWEEPS + 1):
-        state = counts.drop("names").unionByName(contexts, allowMissingColumns=True)
-        totals, contexts = _sum_tables(_stored(_swept(state, totals, seed + 7919 * number, buckets)))
+        state = counts.unionByName(contexts, allowMissingColumns=True)
+        totals, contexts = _sum_tables(_swept(state, totals, seed + 7919 * number, buckets))
     tokens = totals.tokens
 
-    def answer(asked: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
         """For every pair that a block asked about: its log10 probability and the word's count."""
-        row = next(counted[counted["total"].notna()].itertuples())
-        names, contexts = np.frombuffer(row.names, np.uint64), np.frombuffer(row.contexts, np.uint64)
-        seating = Seating(counted, totals, seed)
-        known = np.r_[np.bincount(seating.keys[0] // len(contexts), seating.total, len(names)), 0].astype(np.uint32)
-        wanted = []
-        for row in asked.itertuples():
-            word, context = _pairs(row, contexts)
-            at = np.minimum(np.searchsorted(names, word), max(len(names) - 1, 0))
-            wanted.append((np.where(names[at] == word, at, -1) if len(names) else np.full(len(word), -1), context))
-        chances = [np.zeros(len(w)) for w, _ in wanted]
+        seating = Seating(rows, totals, seed)
+        word, context = np.divmod(seating.pairs, len(seating.restaurants[0]))
+        known = np.bincount(word, seating.seen)
+        new = seating.seen == 0
+        chance = np.zeros(len(word))
         for _ in range(SAMPLES):
             seating.sweep()
-            for chance, pair in zip(chances, wanted):
-                chance += seating.probability(*pair) / SAMPLES
-        return pd.DataFrame({"block": asked["block"], "bucket": asked["bucket"],
-                             "chance": [np.log10(c).astype(np.float32).tobytes() for c in chances],
-                             "count": [known[w].tobytes() for w, _ in wanted]})
-
-    state = counts.unionByName(contexts, allowMissingColumns=True)
-    answers = (messages.drop("seen").groupBy("bucket").cogroup(state.groupBy("bucket"))
-               .applyInPandas(answer, "block long, bucket int, chance binary, count binary"))
+            chance[~new] += seating.chance[0] / SAMPLES
+            chance[new] += seating.probability(word[new], context[new]) / SAMPLES
+        chance = np.log10(chance).astype(np.float32).view(np.uint32)
+        blocks = rows[rows["asked"].notna()]
+        asked = [_unpacked(data) for data in blocks["asked"]]
+        return pd.DataFrame({"block": blocks["block"].astype("int64"), "bucket": blocks["bucket"],
+                             "chance": [_packed(chance[a]) for a in asked],
+                             "count": [_packed(known[word[a]]) for a in asked]})
+
+    state = (rows.where("bucket >= 0").select("block", "bucket", "contexts", "pairs", "total", "asked")
+             .unionByName(contexts, allowMissingColumns=True))
+    answers = _stored(state.groupBy("bucket")
+                      .applyInPandas(answer, "block long, bucket int, chance binary, count binary"))
 
     def add_up(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("bucket")
-        chance, seen = _joined(answers["chance"], np.float32), _joined(answers["count"], np.uint32)
+        chance, seen = _joined(answers["chance"], np.uint32).view(np.float32), _joined(answers["count"])
         row = next(block.itertuples())
-        steps = np.frombuffer(row.low, np.uint16) + (np.frombuffer(row.high, np.uint32).astype(np.int64) << 16)
-        text, pair = np.divmod(np.cumsum(steps), len(chance))
+        text, pair = np.divmod(_unpacked(row.tokens), len(chance))
         keys = np.frombuffer(row.ids, np.int64)
         add = lambda values: np.bincount(text, values[pair], len(keys))
         base = np.log10((seen + 1.0) / (tokens + totals.words + 1.0))
         learned = float(tokens > 0)
-        return pd.DataFrame({"doc_id": keys, "n_tokens": np.frombuffer(row.sizes, np.int64),
+        return pd.DataFrame({"doc_id": keys, "n_tokens": _unpacked(row.sizes),
                              "n_known": add((seen > 0).astype(float)).astype(np.int64), "train_tokens": tokens,
                              "base_score": add(base) * learned, "score": add(chance.astype(float)) * learned})
 
-    return (rows.where("bucket = -1").select("block", "ids", "sizes", "low", "high").groupBy("block")
+    return (rows.where("bucket < 0").select("block", "ids", "sizes", "tokens").groupBy("block")
             .cogroup(answers.groupBy("block"))
             .applyInPandas(add_up, "doc_id long, n_tokens long, n_known long, train_tokens long, "
                                    "base_score double, score double"))

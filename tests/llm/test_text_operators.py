@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import (exact_dedup, language_id, mixture, personal_data, pitman_yor,
                            sentencepiece_bpe, shards, simhash, toxicity)
+from orderlake.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, copies int, keep_id string"
 # Nulls, empty and blank texts, repeated texts, one very long text, and column names that the
@@ -248,3 +250,29 @@ def test_language_model_tells_words_with_one_ending_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     scores = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs, F.col("doc_id") < 3000).collect()}
     assert all(scores[3000 + i] > scores[4000 + i] + 1 for i in range(300))
+
+
+def test_language_model_stores_less_than_four_times_its_input(spark, data_root):
+    path = os.path.join(data_root, "sf0.01", "documents.parquet")
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "orderlake"
+    before = set(folder.glob("language-model-*"))
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    cleanup = spark.conf.get(setting)
+    assert pitman_yor.score_texts(spark.read.parquet(path), F.col("doc_id") % 5 > 0).count() == 1000
+    stored = [f for run in set(folder.glob("language-model-*")) - before for f in run.glob("*.parquet")]
+    assert 0 < sum(f.stat().st_size for f in stored) < 4 * os.path.getsize(path)
+    assert spark.conf.get(setting) == cleanup
+
+
+def test_language_model_takes_repeated_ids(spark):
+    # Both partitions begin with the same id.
+    rows = [(1, "a b"), (2, "a"), (1, "a b"), (3, "b b b")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    found = pitman_yor.score_texts(docs, F.lit(True)).collect()
+    assert sorted((r["doc_id"], r["n_tokens"], r["n_known"]) for r in found) == [(1, 3, 3), (1, 3, 3), (2, 2, 2), (3, 4, 4)]
+
+
+@pytest.mark.parametrize("values", [[], [0], [5, 5, 70_000], [3, 1, 300], [1, 2**64 - 1], [2**64 - 1, 7]])
+def test_language_model_packs_whole_numbers(values):
+    values = np.array(values, np.uint64)
+    assert pitman_yor._unpacked(pitman_yor._packed(values), np.uint64).tolist() == values.tolist()
